@@ -25,7 +25,8 @@ def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
 _CLEAN_SIDES = """
 o AS (SELECT tx_id, arg_min(order_id, (ts, order_id)) AS order_id, min(ts) AS order_ts
       FROM order_log WHERE tx_id IS NOT NULL AND tx_id <> '' GROUP BY tx_id),
-r AS (SELECT tx_id, arg_min(pay_channel, (ts, pay_channel IS NULL, pay_channel)) AS pay_channel, min(ts) AS receipt_ts
+r AS (SELECT tx_id, min({'t': ts, 'n': pay_channel IS NULL, 'c': pay_channel}).c AS pay_channel,
+             min(ts) AS receipt_ts
       FROM receipt_log WHERE tx_id IS NOT NULL AND tx_id <> '' GROUP BY tx_id)
 """
 
