@@ -44,6 +44,16 @@ def reconcile(orders: DataFrame, receipts: DataFrame, bound_s: int | None = None
     return joined.select("tx_id", "order_id", "order_ts", "pay_channel", "receipt_ts")
 
 
+def reconcile_pairs(pairs: DataFrame) -> DataFrame:
+    """One row per ``tx_id`` from matched pairs (for instance the output of a
+    stream-stream join), with the same tie rules as :func:`reconcile`."""
+    o = F.min(F.struct(F.col("order_ts"), F.col("order_id")))
+    r = F.min(F.struct(F.col("receipt_ts"), F.col("pay_channel").isNull(), F.col("pay_channel")))
+    g = pairs.groupBy("tx_id").agg(o.alias("__o"), r.alias("__r"))
+    return g.select("tx_id", F.col("__o.order_id").alias("order_id"), F.col("__o.order_ts").alias("order_ts"),
+                    F.col("__r.pay_channel").alias("pay_channel"), F.col("__r.receipt_ts").alias("receipt_ts"))
+
+
 def unmatched(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Ids present on one side only: ``tx_id, side, order_id, pay_channel, ts``."""
     o = paid_orders(orders).withColumn("__o", F.lit(True))
