@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.plans import feeds, payments, sensors, shop
+from sluice.plans import feeds, payments, sensors, shop, sinks, streams
 from tests.compare import as_bag, diff, duck
 
-MODULES = [feeds, payments, sensors, shop]
+MODULES = [feeds, payments, sensors, shop, sinks, streams]
 
 
 def _pairs():
