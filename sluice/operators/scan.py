@@ -91,7 +91,10 @@ def keyed_running(
     excl = local_w.rowsBetween(Window.unboundedPreceding, -1)
     agg_fn = {"sum": F.sum, "max": F.max, "min": F.min}
 
-    order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    # A single ordering column keeps the summary's buffers fixed-width, so it
+    # runs as a hash aggregate; several columns are compared as one struct.
+    order_struct = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
     first_flag = "__first_in_slice"
     local = df.withColumn(first_flag, F.row_number().over(local_w) == 1)
     summary_aggs = []
