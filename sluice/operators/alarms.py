@@ -12,75 +12,159 @@ Per key, in ``(ts, order)`` order, with state ``last`` (level) and
 
 At the end of the input a pending deadline fires.
 
-Each reading depends on the state left by the one before, so the rule runs as
-an ordered scan: rows are hash-partitioned by key and sorted within each
-partition, then ``mapInPandas`` walks the Arrow batches, carrying one key's
-state across batch boundaries.  Memory per task is one batch plus one key's
-state, whatever the size of a key.
+The rule is sequential, yet a key holding a large share of the rows is still
+split over many tasks.  Each key's rows are cut into slices along ``ts``
+(:func:`sluice.operators.scan.add_order_bucket`).  After a slice's first
+reading, ``last`` is that reading's level and the deadline is either unset or
+``t_first + k`` for ``k`` in ``0..delay`` (times are whole seconds): only
+``delay + 2`` states are possible.  So:
+
+* pass 1 runs every slice from its second reading for each of those states at
+  once (they merge quickly) and records the deadline each leaves behind;
+* a per-key pass over the slice summaries (a few rows per slice) walks the
+  slices in order, applies each slice's first reading, and picks the state the
+  slice really starts from; it also raises the alarms that fire at a slice's
+  first reading and at the end of the input;
+* pass 2 runs every slice once from its real state and raises its alarms.
+
+Slices are bounded in size, so memory per task is bounded too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_order_bucket
+from sluice.session import work_dir
 
-def _alarm_scan(key: str, mode: str, delay: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur_key = None
-        last = None
+
+def _step(deadline, last, t, v, cancel: bool, delay: int, alarms: list | None):
+    """Apply one reading; returns the new (deadline, last)."""
+    if deadline is not None and t > deadline:
+        if alarms is not None:
+            alarms.append(deadline)
+        deadline = None
+        if cancel:
+            last = None
+    if last is None or v > last:
+        if deadline is None:
+            deadline = t + delay
+    elif cancel:
         deadline = None
-        out_keys: list = []
-        out_ts: list = []
-        for pdf in batches:
-            keys = pdf[key].tolist()
-            tss = pdf["ts"].tolist()
-            vcs = pdf["vc"].tolist()
-            for k, t, v in zip(keys, tss, vcs):
-                if k != cur_key:
-                    if cur_key is not None and deadline is not None:
-                        out_keys.append(cur_key)
-                        out_ts.append(deadline)
-                    cur_key, last, deadline = k, None, None
-                if deadline is not None and t > deadline:
-                    out_keys.append(k)
-                    out_ts.append(deadline)
-                    deadline = None
-                    if mode == "cancel":
-                        last = None
-                if last is None or v > last:
-                    if deadline is None:
-                        deadline = t + delay
-                elif mode == "cancel":
-                    deadline = None
-                else:
-                    deadline = t + delay
-                last = v
-            if out_keys:
-                yield pd.DataFrame({key: out_keys, "alarm_ts": out_ts})
-                out_keys, out_ts = [], []
-        if cur_key is not None and deadline is not None:
-            out_keys.append(cur_key)
-            out_ts.append(deadline)
-        if out_keys:
-            yield pd.DataFrame({key: out_keys, "alarm_ts": out_ts})
+    else:
+        deadline = t + delay
+    return deadline, v
+
+
+def _exits(ts: list, vs: list, cancel: bool, delay: int) -> list:
+    """Deadline left after the slice, for each state after its first reading:
+    index 0 is 'unset', index k + 1 is ``t_first + k``."""
+    t0 = ts[0]
+    starts = [None] + [t0 + k for k in range(delay + 1)]
+    current = {s: s for s in set(starts)}  # start state -> current deadline
+    last = vs[0]
+    i = 1
+    n = len(ts)
+    while i < n and len(set(current.values())) > 1:
+        for s, d in current.items():
+            current[s] = _step(d, last, ts[i], vs[i], cancel, delay, None)[0]
+        last = vs[i]
+        i += 1
+    if i < n:
+        shared = next(iter(current.values()))
+        for j in range(i, n):
+            shared, last = _step(shared, last, ts[j], vs[j], cancel, delay, None)
+        current = {s: shared for s in current}
+    return [current[s] for s in starts]
+
+
+def _summarise(key: str, cancel: bool, delay: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["ts", "__order"])
+        ts, vs = pdf["ts"].tolist(), pdf["vc"].tolist()
+        return pd.DataFrame({key: [pdf[key].iloc[0]], BUCKET: [pdf[BUCKET].iloc[0]], "t_first": [ts[0]],
+                             "v_first": [vs[0]], "v_last": [vs[-1]], "exits": [_exits(ts, vs, cancel, delay)]})
+
+    return run
+
+
+def _deadline(x):
+    """An unset deadline may come back from Arrow as None or NaN."""
+    return None if x is None or x != x else int(x)
+
+
+def _stitch(key: str, cancel: bool, delay: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(BUCKET)
+        k = pdf[key].iloc[0]
+        deadline, last = None, None
+        buckets, starts, kinds, alarms = [], [], [], []
+        for b, t0, v0, v_last, exits in zip(pdf[BUCKET].tolist(), pdf["t_first"].tolist(), pdf["v_first"].tolist(),
+                                            pdf["v_last"].tolist(), pdf["exits"].tolist()):
+            fired: list = []
+            deadline, _ = _step(deadline, last, t0, v0, cancel, delay, fired)
+            for a in fired:
+                buckets.append(b), starts.append(None), kinds.append("alarm"), alarms.append(a)
+            buckets.append(b), starts.append(deadline), kinds.append("start"), alarms.append(None)
+            deadline = _deadline(exits[0 if deadline is None else deadline - t0 + 1])
+            last = v_last
+        if deadline is not None:
+            buckets.append(None), starts.append(None), kinds.append("alarm"), alarms.append(deadline)
+        return pd.DataFrame({key: [k] * len(kinds), BUCKET: buckets, "start": starts, "kind": kinds,
+                             "alarm_ts": alarms})
+
+    return run
+
+
+def _emit(key: str, cancel: bool, delay: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["ts", "__order"])
+        ts, vs = pdf["ts"].tolist(), pdf["vc"].tolist()
+        deadline = _deadline(pdf["start"].iloc[0])
+        last = vs[0]
+        alarms: list = []
+        for t, v in zip(ts[1:], vs[1:]):
+            deadline, last = _step(deadline, last, t, v, cancel, delay, alarms)
+        return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(alarms), dtype=object),
+                             "alarm_ts": pd.Series(alarms, dtype="int64")})
 
     return run
 
 
 def rising_alarms(df: DataFrame, mode: str = "cancel", delay: int = 5, key: str = "sensor_id",
-                  order: str = "seq", partitions: int | None = None) -> DataFrame:
+                  order: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Alarms ``(key, alarm_ts)`` of the rising-level rule; ``mode`` is
     ``cancel`` (a flat or falling level cancels the deadline) or ``restart``
-    (it restarts the deadline)."""
+    (it restarts the deadline).  ``ts`` must be whole seconds."""
     if mode not in ("cancel", "restart"):
         raise ValueError("mode must be 'cancel' or 'restart'")
-    rows = df.where(F.col("vc").isNotNull()).select(key, "ts", "vc", order)
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(n, key).sortWithinPartitions(key, "ts", order)
-    schema = T.StructType([df.schema[key], T.StructField("alarm_ts", T.LongType())])
-    return ordered.mapInPandas(_alarm_scan(key, mode, delay), schema)
+    cancel = mode == "cancel"
+    spark = df.sparkSession
+    key_field = df.schema[key]
+    rows = (df.where(F.col("vc").isNotNull() & F.col(key).isNotNull() & F.col("ts").isNotNull())
+            .select(key, F.col("ts").cast("long").alias("ts"), F.col(order).alias("__order"),
+                    F.col("vc").cast("long").alias("vc")))
+    rows = add_order_bucket(rows, F.col("ts"), rows_per_bucket)
+
+    summary_schema = T.StructType([key_field, T.StructField(BUCKET, T.LongType()),
+                                   T.StructField("t_first", T.LongType()), T.StructField("v_first", T.LongType()),
+                                   T.StructField("v_last", T.LongType()),
+                                   T.StructField("exits", T.ArrayType(T.LongType()))])
+    summary = rows.groupBy(key, BUCKET).applyInPandas(_summarise(key, cancel, delay), summary_schema)
+
+    plan_schema = T.StructType([key_field, T.StructField(BUCKET, T.LongType()), T.StructField("start", T.LongType()),
+                                T.StructField("kind", T.StringType()), T.StructField("alarm_ts", T.LongType())])
+    work_dir(spark)
+    # The per-slice plan is small (a row or two per slice); it is written to
+    # the checkpoint folder so pass 1 runs once for both uses below.
+    plan = summary.groupBy(key).applyInPandas(_stitch(key, cancel, delay), plan_schema).checkpoint()
+
+    starts = plan.where(F.col("kind") == "start").select(key, BUCKET, "start")
+    emit_schema = T.StructType([key_field, T.StructField("alarm_ts", T.LongType())])
+    in_slice = rows.join(starts, on=[key, BUCKET], how="inner").groupBy(key, BUCKET).applyInPandas(
+        _emit(key, cancel, delay), emit_schema)
+    at_edges = plan.where(F.col("kind") == "alarm").select(key, "alarm_ts")
+    return in_slice.unionByName(at_edges)
