@@ -1,17 +1,18 @@
 """Keyed time windows: tumbling, sliding and sessions, in event or arrival time.
 
 Fixed windows are epoch-aligned and half-open, ``[start, end)``; empty
-windows produce no row.  Sessions are exact and hot-key safe: they are found
-with two running scans (:mod:`sluice.operators.scan`) rather than by sorting
-each key in one task.
+windows produce no row.  Sessions are exact and hot-key safe: each key is cut
+into slices along time (:mod:`sluice.operators.scan`) rather than sorted in
+one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, Running, add_order_bucket, keyed_running
+from sluice.session import work_dir
 
 
 def _as_col(c: Column | str) -> Column:
@@ -33,31 +34,45 @@ def window_counts(df: DataFrame, keys: list[str], time: Column | str, size: str,
                           F.col("__w.end").alias("window_end"), *names)
 
 
-def session_starts(df: DataFrame, keys: list[str], start: Column, end: Column, out: str = "session_start",
-                   tiebreak: list[str] | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Tag each row with the start of its session.
+def sessions(df: DataFrame, keys: list[str], start: Column, end: Column, sums: dict[str, Column],
+             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """One row per key and session: ``keys, session_start, session_end`` and
+    one column per entry of ``sums`` (the sum of that expression over the
+    session's rows; ``F.lit(1)`` counts rows).
 
     Each row spans the numeric interval ``[start, end]``.  Per key, in order of
     ``start``, a row opens a new session when its start lies beyond every
-    earlier row's end; touching spans join.  ``out`` is the start of the row's
-    session.  Rows whose ``start`` is null are dropped.
+    earlier row's end; touching spans join.  ``session_end`` is the largest
+    end in the session.  Rows whose start is null are dropped.
+
+    Raw rows are shuffled and sorted once, by (key, bucket of ``start``).
+    Each slice is folded into local sessions with window functions and an
+    aggregate that needs no further shuffle; that table is checkpointed.
+    Local sessions that continue a session from an earlier slice are then
+    stitched on the much smaller table of local sessions.
     """
-    rows = df.where(start.isNotNull()).withColumn("__s", start).withColumn("__e", end)
-    order = [F.col("__s"), *[F.col(c) for c in (tiebreak or [])]]
+    rows = df.where(start.isNotNull()).select(
+        *keys, start.alias("__s"), end.alias("__e"), *[c.alias(n) for n, c in sums.items()])
     rows = add_order_bucket(rows, F.col("__s"), rows_per_bucket)
-    rows = keyed_running(rows, keys, order, [Running("__prev_end", "max", F.col("__e"), inclusive=False)])
-    head = F.col("__prev_end").isNull() | (F.col("__s") > F.col("__prev_end"))
-    rows = rows.withColumn("__head_start", F.when(head, F.col("__s")))
-    rows = keyed_running(rows, keys, order, [Running(out, "max", F.col("__head_start"))])
-    return rows.drop("__prev_end", "__head_start", BUCKET)
-
-
-def sessions(df: DataFrame, keys: list[str], start: Column, end: Column, aggs: list[Column],
-             tiebreak: list[str] | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """One row per key and session: ``keys, session_start, session_end`` and
-    ``aggs``.  ``session_end`` is the largest ``end`` in the session."""
-    tagged = session_starts(df, keys, start, end, "session_start", tiebreak, rows_per_bucket)
-    return tagged.groupBy(*keys, "session_start").agg(F.max("__e").alias("session_end"), *aggs).drop("__s")
+    w = Window.partitionBy(*keys, BUCKET).orderBy("__s", "__e")
+    before = F.max("__e").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("__head", F.when(before.isNull() | (F.col("__s") > before), F.col("__s")))
+    rows = rows.withColumn("__lss", F.max("__head").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    local = rows.groupBy(*keys, BUCKET, "__lss").agg(F.max("__e").alias("__e"), *[F.sum(n).alias(n) for n in sums])
+    # The local sessions feed three steps below; writing them once to the
+    # checkpoint folder keeps the raw rows from being shuffled again for each.
+    work_dir(df.sparkSession)
+    local = local.checkpoint()
+
+    slice_end = local.groupBy(*keys, BUCKET).agg(F.max("__e").alias("__slice_e"))
+    by_bucket = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    incoming = slice_end.select(*keys, BUCKET, F.max("__slice_e").over(by_bucket).alias("__pe_in"))
+    local = local.join(incoming, on=[*keys, BUCKET], how="left")
+    opens = F.col("__pe_in").isNull() | (F.col("__lss") > F.col("__pe_in"))
+    local = local.withColumn("__ghead", F.when(opens, F.col("__lss")))
+    tagged = keyed_running(local, keys, [BUCKET, "__lss"], [Running("session_start", "max", F.col("__ghead"))])
+    return tagged.groupBy(*keys, "session_start").agg(
+        F.max("__e").alias("session_end"), *[F.sum(n).alias(n) for n in sums])
 
 
 def micros(ts: Column | str) -> Column:

@@ -144,7 +144,7 @@ def session_ingest_time(spark: SparkSession, folder: str, gap_s: int = 3) -> Dat
     """Count of each word per arrival-time session closed by ``gap_s`` without it."""
     t = _timed_tokens(spark, folder)
     start = windows.micros("arrived_at")
-    s = windows.sessions(t, ["word"], start, start + gap_s * 1_000_000, [F.count(F.lit(1)).alias("cnt")])
+    s = windows.sessions(t, ["word"], start, start + gap_s * 1_000_000, {"cnt": F.lit(1).cast("long")})
     return s.select("word", F.timestamp_micros("session_start").alias("window_start"),
                     F.timestamp_micros("session_end").alias("window_end"), "cnt")
 

@@ -386,7 +386,7 @@ FROM w GROUP BY sensor_id, ws
 def session_event_time(spark: SparkSession, folder: str, gap_s: int = 2) -> DataFrame:
     """Readings per sensor per event-time session closed by ``gap_s`` of silence."""
     r = readings(spark, folder)
-    s = windows.sessions(r, ["sensor_id"], F.col("ts"), F.col("ts") + gap_s, [F.count(F.lit(1)).alias("cnt")])
+    s = windows.sessions(r, ["sensor_id"], F.col("ts"), F.col("ts") + gap_s, {"cnt": F.lit(1).cast("long")})
     return s.select("sensor_id", F.timestamp_seconds("session_start").alias("window_start"),
                     F.timestamp_seconds("session_end").alias("window_end"), "cnt")
 
@@ -407,7 +407,7 @@ def session_dynamic_gap(spark: SparkSession, folder: str) -> DataFrame:
     r = readings(spark, folder).where(F.col("vc") > 0)
     start = windows.micros("ingest_ts")
     end = start + F.col("vc").cast("long") * 1_000_000
-    s = windows.sessions(r, ["sensor_id"], start, end, [F.count(F.lit(1)).alias("cnt")])
+    s = windows.sessions(r, ["sensor_id"], start, end, {"cnt": F.lit(1).cast("long")})
     return s.select("sensor_id", F.timestamp_micros("session_start").alias("window_start"),
                     F.timestamp_micros("session_end").alias("window_end"), "cnt")
 

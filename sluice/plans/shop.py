@@ -104,10 +104,10 @@ FROM r WHERE item_rank <= 3
 def user_sessions(spark: SparkSession, folder: str, gap_s: int = 1800) -> DataFrame:
     """Per user, sessions split by ``gap_s`` of inactivity, with event counts."""
     b = _behavior(spark, folder)
-    s = windows.sessions(b, ["user_id"], F.col("ts"), F.col("ts") + gap_s, [
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_if(F.col("behavior") == "pv").alias("n_views"),
-        F.count_if(F.col("behavior") == "buy").alias("n_buys")])
+    s = windows.sessions(b, ["user_id"], F.col("ts"), F.col("ts") + gap_s, {
+        "n_events": F.lit(1).cast("long"),
+        "n_views": F.when(F.col("behavior") == "pv", 1).otherwise(0).cast("long"),
+        "n_buys": F.when(F.col("behavior") == "buy", 1).otherwise(0).cast("long")})
     return s.select("user_id", "session_start", "session_end", "n_events", "n_views", "n_buys")
 
 

@@ -86,7 +86,7 @@ def test_sliding_event_time_windows(spark):
 @pytest.mark.parametrize("rows_per_bucket", [1, 1000])
 def test_event_time_sessions(spark, rows_per_bucket):
     df = readings(spark, [(1, 1), (3, 1), (6, 1)])
-    s = windows.sessions(df, ["sensor_id"], F.col("ts"), F.col("ts") + 2, [F.count(F.lit(1)).alias("cnt")],
+    s = windows.sessions(df, ["sensor_id"], F.col("ts"), F.col("ts") + 2, {"cnt": F.lit(1).cast("long")},
                          rows_per_bucket=rows_per_bucket).collect()
     assert sorted((r.session_start, r.session_end, r.cnt) for r in s) == [(1, 5, 2), (6, 8, 1)]
 
@@ -94,7 +94,7 @@ def test_event_time_sessions(spark, rows_per_bucket):
 @pytest.mark.parametrize("rows_per_bucket", [1, 1000])
 def test_dynamic_gap_sessions(spark, rows_per_bucket):
     df = readings(spark, [(1, 10), (3, 1), (8, 1), (20, 2)])
-    s = windows.sessions(df, ["sensor_id"], F.col("ts"), F.col("ts") + F.col("vc"), [F.count(F.lit(1)).alias("cnt")],
+    s = windows.sessions(df, ["sensor_id"], F.col("ts"), F.col("ts") + F.col("vc"), {"cnt": F.lit(1).cast("long")},
                          rows_per_bucket=rows_per_bucket).collect()
     assert sorted((r.session_start, r.session_end, r.cnt) for r in s) == [(1, 11, 3), (20, 22, 1)]
 

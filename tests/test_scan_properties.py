@@ -56,7 +56,7 @@ def test_keyed_running_matches_brute_force(spark, raw, rows_per_bucket):
 def test_sessions_match_brute_force(spark, raw, rows_per_bucket):
     df = spark.createDataFrame(raw, "k string, t long, gap long")
     got = sorted((r.k, r.session_start, r.session_end, r.cnt) for r in sessions(
-        df, ["k"], F.col("t"), F.col("t") + F.col("gap"), [F.count(F.lit(1)).alias("cnt")],
+        df, ["k"], F.col("t"), F.col("t") + F.col("gap"), {"cnt": F.lit(1).cast("long")},
         rows_per_bucket=rows_per_bucket).collect())
     want = []
     by_key = defaultdict(list)
