@@ -49,3 +49,31 @@ def counted_windows(audited: DataFrame, key: str = "sensor_id", accept: tuple[st
     grouped = kept.groupBy(key, "window_start_s").agg(F.count(F.lit(1)).alias("cnt"))
     return grouped.select(key, F.timestamp_seconds("window_start_s").alias("window_start"),
                           F.timestamp_seconds(F.col("window_start_s") + window_s).alias("window_end"), "cnt")
+
+
+def window_emissions(audited: DataFrame, key: str = "sensor_id", order: str = "seq",
+                     window_s: int = 5) -> DataFrame:
+    """Every result a window emits: first when the watermark closes it (its
+    on-time rows), then once more for each late update, with the count so far.
+
+    Returns ``key, window_start, window_end, emission, seq, cnt`` where
+    ``emission`` is ``on_time`` (``seq`` null) or ``late_update`` (``seq`` is
+    the late row that triggered it).  Counts within one window are few, so a
+    window function per (key, window) is enough here.
+    """
+    from pyspark.sql import Window
+
+    on_time = (audited.where(F.col("status") == ON_TIME).groupBy(key, "window_start_s")
+               .agg(F.count(F.lit(1)).alias("__base")))
+    late = audited.where(F.col("status") == LATE_UPDATE).select(key, "window_start_s", order)
+    w = Window.partitionBy(key, "window_start_s").orderBy(order)
+    late = late.join(on_time, on=[key, "window_start_s"], how="left").withColumn(
+        "cnt", F.coalesce(F.col("__base"), F.lit(0)) + F.row_number().over(w))
+    first = on_time.select(key, "window_start_s", F.lit(ON_TIME).alias("emission"),
+                           F.lit(None).cast("long").alias(order), F.col("__base").alias("cnt"))
+    updates = late.select(key, "window_start_s", F.lit(LATE_UPDATE).alias("emission"), order,
+                          F.col("cnt").cast("long").alias("cnt"))
+    both = first.unionByName(updates)
+    return both.select(key, F.timestamp_seconds("window_start_s").alias("window_start"),
+                       F.timestamp_seconds(F.col("window_start_s") + window_s).alias("window_end"),
+                       "emission", order, "cnt")
