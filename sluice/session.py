@@ -45,15 +45,20 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``; that setting is used as it
-    is.  Only when it is unset (a local run or a test) is a fresh temporary
-    folder created and recorded in the session, so later calls share it.
+    is.  Only a local session without it (a test or a laptop run) gets a fresh
+    temporary folder, recorded in the session so later calls share it; on a
+    cluster a missing setting is an error, since a machine-local folder would
+    not be visible to the executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="sluice-")
         spark.conf.set("spark.checkpoint.dir", configured)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 

@@ -121,3 +121,32 @@ def payment_matches(orders: DataFrame, receipts: DataFrame, out_dir: str, checkp
     matched = o.join(r, cond, "inner").select(F.col("o_tx").alias("tx_id"), "order_id", "order_ts", "pay_channel",
                                                "receipt_ts")
     return append_to_files(matched, out_dir, checkpoint, trigger)
+
+
+def event_time_counts(stream: DataFrame, keys: list[str], event_s: str, size: str, delay: str, out_dir: str,
+                      checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Count rows per key and event-time window once the window closes.
+
+    The watermark trails the largest event time seen by ``delay``; a window is
+    appended when the watermark passes its end, and rows arriving after that
+    are dropped.  ``delay="0 seconds"`` declares the stream in order.
+    """
+    timed = stream.withColumn("__event", F.timestamp_seconds(event_s)).withWatermark("__event", delay)
+    counts = timed.groupBy(F.window("__event", size).alias("__w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
+    shaped = counts.select(*keys, F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), "cnt")
+    return append_to_files(shaped, out_dir, checkpoint, trigger)
+
+
+def controlled_readings(stream: DataFrame, read_controls, out_dir: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Label each micro-batch of readings with the control value in force at
+    each reading's event time.  ``read_controls()`` returns the current
+    control table and is called for every batch, so new controls apply from
+    the next batch on."""
+    from sluice.operators.joins import apply_controls
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        labelled = apply_controls(batch, read_controls())
+        labelled.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    return start(stream.writeStream.foreachBatch(write), checkpoint, trigger)

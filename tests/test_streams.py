@@ -87,3 +87,47 @@ def test_windowed_counts_stream_counts_late_rows(spark):
                                                                   ["window_start", "province", "ad_id"]).collect())
     hour0 = datetime.datetime.fromtimestamp(t0, datetime.UTC).replace(tzinfo=None)
     assert got == [(hour0, 2), (hour0 + datetime.timedelta(hours=1), 1)]
+
+
+def _one_row_files(spark, rows, folder):
+    """Write each reading to its own file so a stream takes one row per batch."""
+    table = f"{folder}/sensor_readings.parquet"
+    for i, (ts, vc) in enumerate(rows):
+        data = [(i + 1, "s1", ts, vc, datetime.datetime(2026, 5, 4) + datetime.timedelta(seconds=ts))]
+        spark.createDataFrame(data, SCHEMAS["sensor_readings"]).coalesce(1).write.mode("append").parquet(table)
+    return folder
+
+
+def test_allowed_lateness_stream_matches_batch_rule(spark):
+    from sluice.streaming import lateness as live
+
+    d = _scratch()
+    folder = _one_row_files(spark, [(t, 1) for t in (1, 4, 7, 2, 8, 3, 11, 4)], f"{d}/in")
+    stream = stream_table(spark, folder, "sensor_readings", max_files_per_trigger=1)
+    live.allowed_lateness_stream(stream, f"{d}/out", f"{d}/ck").awaitTermination()
+    emitted = spark.read.parquet(f"{d}/out")
+    status = {r.seq: r.status for r in emitted.collect()}
+    assert status[6] == "late_update" and status[8] == "too_late"
+    got = sorted((int(r.window_start.timestamp()), r.cnt) for r in live.final_counts(emitted).collect())
+    assert got == [(0, 4), (5, 2), (10, 1)]
+
+
+def test_event_time_counts_close_windows(spark):
+    d = _scratch()
+    folder = _one_row_files(spark, [(1, 1), (2, 1), (6, 1), (30, 1)], f"{d}/in")
+    stream = stream_table(spark, folder, "sensor_readings", max_files_per_trigger=1)
+    jobs.event_time_counts(stream, ["sensor_id"], "ts", "5 seconds", "3 seconds", f"{d}/out", f"{d}/ck").awaitTermination()
+    got = sorted((int(r.window_start.timestamp()), r.cnt) for r in spark.read.parquet(f"{d}/out").collect())
+    assert got == [(0, 2), (5, 1)]
+
+
+def test_controlled_readings_stream(spark, data_dir):
+    from sluice.plans import sensors
+
+    folder = f"{data_dir}/sf0.001"
+    d = _scratch()
+    q = jobs.controlled_readings(stream_table(spark, folder, "sensor_readings").select("seq", "sensor_id", "ts", "vc"),
+                                 lambda: read_table(spark, folder, "control_events"), f"{d}/out", f"{d}/ck")
+    q.awaitTermination()
+    got = as_bag(spark.read.parquet(f"{d}/out").drop("batch_id").collect())
+    assert got == as_bag(sensors.apply_control(spark, folder).collect())
