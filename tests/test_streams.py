@@ -131,3 +131,34 @@ def test_controlled_readings_stream(spark, data_dir):
     q.awaitTermination()
     got = as_bag(spark.read.parquet(f"{d}/out").drop("batch_id").collect())
     assert got == as_bag(sensors.apply_control(spark, folder).collect())
+
+
+def test_event_time_follow_ups_fire_once_per_instant(spark):
+    from sluice.streaming.timers import follow_ups
+
+    d = _scratch()
+    folder = _one_row_files(spark, [(1, 1), (1, 2), (2, 3), (40, 1)], f"{d}/in")
+    stream = stream_table(spark, folder, "sensor_readings", max_files_per_trigger=1)
+    follow_ups(stream, "sensor_id", F.timestamp_seconds("ts"), 5, f"{d}/out", f"{d}/ck").awaitTermination()
+    got = sorted(r.fire_ms // 1000 for r in spark.read.parquet(f"{d}/out").collect())
+    assert got == [6, 7]
+
+
+def test_processing_time_follow_ups_fire_by_the_clock(spark):
+    import time
+
+    from sluice.streaming.timers import follow_ups
+
+    d = _scratch()
+    folder = _one_row_files(spark, [(1, 1), (2, 1)], f"{d}/in")
+    stream = stream_table(spark, folder, "sensor_readings")
+    q = follow_ups(stream, "sensor_id", None, 1, f"{d}/out", f"{d}/ck", trigger={"processingTime": "1 second"})
+    schema = "sensor_id string, fire_ms long"
+    fired = []
+    deadline = time.time() + 90
+    while time.time() < deadline and not fired:
+        time.sleep(1)
+        if os.path.exists(f"{d}/out/_spark_metadata"):
+            fired = spark.read.schema(schema).parquet(f"{d}/out").collect()
+    q.stop()
+    assert [r.sensor_id for r in fired] == ["s1"]
