@@ -14,7 +14,7 @@ At the end of the input a pending deadline fires.
 
 The rule is sequential, yet a key holding a large share of the rows is still
 split over many tasks.  Each key's rows are cut into slices along ``ts``
-(:func:`sluice.operators.scan.add_order_bucket`).  After a slice's first
+(:func:`sluice.operators.scan.bucket_order`).  After a slice's first
 reading, ``last`` is that reading's level and the deadline is either unset or
 ``t_first + k`` for ``k`` in ``0..delay`` (times are whole seconds): only
 ``delay + 2`` states are possible.  So:
@@ -27,7 +27,8 @@ reading, ``last`` is that reading's level and the deadline is either unset or
   first reading and at the end of the input;
 * pass 2 runs every slice once from its real state and raises its alarms.
 
-Slices are bounded in size, so memory per task is bounded too.
+Slices are bounded in size, so memory per task is bounded too.  When the
+input is small enough for a single slice per key, each key simply runs once.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_order_bucket
+from sluice.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, bucket_order
 from sluice.session import work_dir
 
 
@@ -134,6 +135,21 @@ def _emit(key: str, cancel: bool, delay: int):
     return run
 
 
+def _whole(key: str, cancel: bool, delay: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["ts", "__order"])
+        deadline, last = None, None
+        alarms: list = []
+        for t, v in zip(pdf["ts"].tolist(), pdf["vc"].tolist()):
+            deadline, last = _step(deadline, last, t, v, cancel, delay, alarms)
+        if deadline is not None:
+            alarms.append(deadline)
+        return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(alarms), dtype=object),
+                             "alarm_ts": pd.Series(alarms, dtype="int64")})
+
+    return run
+
+
 def rising_alarms(df: DataFrame, mode: str = "cancel", delay: int = 5, key: str = "sensor_id",
                   order: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Alarms ``(key, alarm_ts)`` of the rising-level rule; ``mode`` is
@@ -147,7 +163,11 @@ def rising_alarms(df: DataFrame, mode: str = "cancel", delay: int = 5, key: str
     rows = (df.where(F.col("vc").isNotNull() & F.col(key).isNotNull() & F.col("ts").isNotNull())
             .select(key, F.col("ts").cast("long").alias("ts"), F.col(order).alias("__order"),
                     F.col("vc").cast("long").alias("vc")))
-    rows = add_order_bucket(rows, F.col("ts"), rows_per_bucket)
+    rows, n_buckets = bucket_order(rows, F.col("ts"), rows_per_bucket)
+    emit_schema = T.StructType([key_field, T.StructField("alarm_ts", T.LongType())])
+    if n_buckets == 1:
+        # One slice per key: run each key once from the initial state.
+        return rows.groupBy(key).applyInPandas(_whole(key, cancel, delay), emit_schema)
 
     summary_schema = T.StructType([key_field, T.StructField(BUCKET, T.LongType()),
                                    T.StructField("t_first", T.LongType()), T.StructField("v_first", T.LongType()),
@@ -163,7 +183,6 @@ def rising_alarms(df: DataFrame, mode: str = "cancel", delay: int = 5, key: str
     plan = summary.groupBy(key).applyInPandas(_stitch(key, cancel, delay), plan_schema).checkpoint()
 
     starts = plan.where(F.col("kind") == "start").select(key, BUCKET, "start")
-    emit_schema = T.StructType([key_field, T.StructField("alarm_ts", T.LongType())])
     in_slice = rows.join(starts, on=[key, BUCKET], how="inner").groupBy(key, BUCKET).applyInPandas(
         _emit(key, cancel, delay), emit_schema)
     at_edges = plan.where(F.col("kind") == "alarm").select(key, "alarm_ts")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, Running, add_order_bucket, running_over
+from sluice.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, Running, bucket_order, running_over
 
 
 def running_count(df: DataFrame, key: str = "sensor_id", order: str = "seq", out: str = "n",
@@ -135,7 +135,7 @@ def top_values_running(df: DataFrame, k: int = 3, key: str = "sensor_id", order:
     slice size and a hot key is spread over many tasks.
     """
     vtype = df.schema[value].dataType
-    rows = add_order_bucket(df.where(F.col(value).isNotNull()), F.col(order), rows_per_bucket)
+    rows, n_buckets = bucket_order(df.where(F.col(value).isNotNull()), F.col(order), rows_per_bucket)
 
     w = Window.partitionBy(key, BUCKET).orderBy(F.col(value).desc())
     slice_top = (rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k)
@@ -172,6 +172,10 @@ def top_values_running(df: DataFrame, k: int = 3, key: str = "sensor_id", order:
             results.append(list(current))
         return pd.DataFrame({order: pdf[order].values, key: pdf[key].values, out: results})
 
+    if n_buckets == 1:
+        # One slice per key: nothing is inherited.
+        seeded_rows = rows.select(order, key, value, BUCKET, F.lit(None).cast(T.ArrayType(vtype)).alias("__seed"))
+        return seeded_rows.groupBy(key, BUCKET).applyInPandas(scan, out_schema)
     joined = rows.select(order, key, value, BUCKET).join(seeded, on=[key, BUCKET], how="inner")
     return joined.groupBy(key, BUCKET).applyInPandas(scan, out_schema)
 

@@ -32,30 +32,45 @@ DEFAULT_MAX_BUCKETS = 100_000
 BUCKET = "__bucket"
 
 
-def add_order_bucket(
+def bucket_order(
     df: DataFrame,
     basis: Column,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
     bucket_col: str = BUCKET,
-) -> DataFrame:
-    """Add ``bucket_col``: equal-width ranges of the numeric ``basis`` column.
+) -> tuple[DataFrame, int]:
+    """Add ``bucket_col``: equal-width ranges of the numeric ``basis`` column,
+    and return the number of buckets used.
 
     ``basis`` must never decrease along the scan order (for instance the first
     ordering column).  One small aggregate finds its range and the row count;
     the number of buckets grows with the rows so each slice stays bounded.
+    A single bucket means every key fits one slice and no stitching is needed.
     """
     stats = df.select(basis.cast("double").alias("b")).agg(
         F.min("b").alias("lo"), F.max("b").alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if not n or lo is None:
-        return df.withColumn(bucket_col, F.lit(0).cast("long"))
+        return df.withColumn(bucket_col, F.lit(0).cast("long")), 1
     k = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
+    if k == 1:
+        return df.withColumn(bucket_col, F.lit(0).cast("long")), 1
     width = (hi - lo) / k if hi > lo else 1.0
     width = width * (1 + 1e-9) or 1.0
     bucket = F.floor((basis.cast("double") - F.lit(lo)) / F.lit(width)).cast("long")
-    return df.withColumn(bucket_col, F.coalesce(bucket, F.lit(-1).cast("long")))
+    return df.withColumn(bucket_col, F.coalesce(bucket, F.lit(-1).cast("long"))), k
+
+
+def add_order_bucket(
+    df: DataFrame,
+    basis: Column,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_buckets: int = DEFAULT_MAX_BUCKETS,
+    bucket_col: str = BUCKET,
+) -> DataFrame:
+    """:func:`bucket_order` without the bucket count."""
+    return bucket_order(df, basis, rows_per_bucket, max_buckets, bucket_col)[0]
 
 
 @dataclass(frozen=True)
@@ -81,7 +96,7 @@ def keyed_running(
 ) -> DataFrame:
     """Add one column per ``Running`` spec, computed per key in ``order``.
 
-    ``df`` must carry ``bucket_col`` from :func:`add_order_bucket`.  ``order``
+    ``df`` must carry ``bucket_col`` from :func:`bucket_order`.  ``order``
     must be unique within a key for ``prev`` and for exclusive frames to be
     well defined.  ``keys`` must not be null; ``keys=[]`` scans the whole table.
     """
@@ -154,6 +169,28 @@ def running_over(
     specs: list[Running],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """:func:`add_order_bucket` then :func:`keyed_running`; drops the bucket."""
-    bucketed = add_order_bucket(df, basis, rows_per_bucket=rows_per_bucket)
+    """Running values per key: with one bucket, plain windows per key;
+    otherwise :func:`bucket_order` then :func:`keyed_running`."""
+    bucketed, k = bucket_order(df, basis, rows_per_bucket=rows_per_bucket)
+    if k == 1:
+        return keyed_running_whole(df, keys, order, specs)
     return keyed_running(bucketed, keys, order, specs).drop(BUCKET)
+
+
+def keyed_running_whole(df: DataFrame, keys: list[str], order: list[Column | str], specs: list[Running]) -> DataFrame:
+    """Running values with one window per key, for inputs small enough that a
+    key fits one task (the single-bucket case of :func:`running_over`)."""
+    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+    incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    excl = w.rowsBetween(Window.unboundedPreceding, -1)
+    agg_fn = {"sum": F.sum, "max": F.max, "min": F.min}
+    out = df
+    for s in specs:
+        if s.kind == "prev":
+            value = F.lag(s.value, 1).over(w)
+        elif s.kind == "first":
+            value = F.first(s.value).over(incl)
+        else:
+            value = agg_fn[s.kind](s.value).over(incl if s.inclusive else excl)
+        out = out.withColumn(s.name, value)
+    return out
