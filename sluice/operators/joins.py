@@ -110,6 +110,8 @@ def _apply_controls_lookup(data: DataFrame, latest: DataFrame, time: str) -> Dat
     from pyspark.ml.feature import Bucketizer
 
     points = latest.orderBy("ts").collect()
+    if not points:
+        return data.withColumn("mode", F.lit("other"))
     splits = [float("-inf")] + [float(r["ts"]) for r in points] + [float("inf")]
     modes = ["other"] + [("1" if r["value"] == "1" else "0" if r["value"] == "0" else "other") for r in points]
     bucketizer = Bucketizer(splits=splits, inputCol="__t", outputCol="__idx", handleInvalid="keep")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import joins, traffic
+from sluice.operators.sketches import approx_quantiles
 from sluice.sources.tables import read_table
 
 
@@ -86,3 +87,18 @@ SELECT to_timestamp(ts - ts % 3600) AS window_start, to_timestamp(ts - ts % 3600
        pay_channel, count(DISTINCT tx_id) AS tx
 FROM receipt_log GROUP BY ts - ts % 3600, pay_channel
 """
+
+
+def payment_delay_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour of order creation: orders created, orders paid, and the
+    approximate median and 95th percentile of seconds from creation to
+    payment, the figures for setting the payment time limit."""
+    per_order = joins.order_timeouts(_orders(spark, folder)).withColumn(
+        "__h", F.col("create_ts") - F.pmod(F.col("create_ts"), F.lit(3600))).withColumn(
+        "delay_s", F.col("pay_ts") - F.col("create_ts"))
+    counts = per_order.groupBy("__h").agg(F.count(F.lit(1)).alias("created"), F.count("pay_ts").alias("paid"))
+    delays = approx_quantiles(per_order.where(F.col("delay_s").isNotNull()), ["__h"], "delay_s",
+                              {"p50_delay_s": 0.5, "p95_delay_s": 0.95})
+    joined = counts.join(delays, on="__h", how="left")
+    return joined.select(F.timestamp_seconds("__h").alias("window_start"), "created", "paid",
+                         "p50_delay_s", "p95_delay_s")

@@ -15,6 +15,7 @@ from sluice.functions.json import reading_payload
 from sluice.functions.sql import register_split
 from sluice.operators import alarms, joins, lateness, running, windows
 from sluice.operators.routing import route_thresholds as _route
+from sluice.operators.scan import Running, running_over
 from sluice.operators.sketches import approx_quantiles
 from sluice.sources.tables import read_table
 
@@ -537,3 +538,23 @@ CO_MAP_SQL = """
 SELECT value || 'aaaa' AS value FROM sensor_lines
 UNION ALL SELECT CAST(CAST(vc AS BIGINT) * vc AS VARCHAR) FROM sensor_readings WHERE vc IS NOT NULL
 """
+
+
+# --- gaps ------------------------------------------------------------------------------
+
+def sensor_silence(spark: SparkSession, folder: str, gap_s: int = 60) -> DataFrame:
+    """Every stretch of more than ``gap_s`` seconds of event time in which a
+    sensor sent nothing: the readings before and after the gap, by ``(ts, seq)``.
+    The per-key look-back runs as a sliced scan, so a busy sensor is spread
+    over many tasks."""
+    r = readings(spark, folder).select("sensor_id", "ts", "seq")
+    prev = running_over(r, ["sensor_id"], ["ts", "seq"], F.col("ts"), [Running("silent_from", "prev", F.col("ts"))])
+    gaps = prev.where(F.col("ts") - F.col("silent_from") > gap_s)
+    return gaps.select("sensor_id", "silent_from", F.col("ts").alias("silent_until"),
+                       (F.col("ts") - F.col("silent_from")).alias("gap_s"))
+
+
+SENSOR_SILENCE_SQL = """
+WITH p AS (SELECT sensor_id, ts, lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS prev FROM sensor_readings)
+SELECT sensor_id, prev AS silent_from, ts AS silent_until, ts - prev AS gap_s FROM p WHERE ts - prev > 60
+"""

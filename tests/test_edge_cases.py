@@ -156,3 +156,10 @@ def test_apply_control_same_instant_larger_id_wins(spark):
     for mb in (0, 1000):
         got = joins.apply_controls(data, ctl, max_broadcast=mb).collect()
         assert [r.mode for r in sorted(got, key=lambda r: r.seq)] == ["1", "other", "other"]
+
+
+def test_apply_control_without_controls(spark):
+    ctl = spark.createDataFrame([], CONTROL_EVENTS)
+    data = readings(spark, [(1, 0), (5, 0)])
+    for mb in (0, 1000):
+        assert {r.mode for r in joins.apply_controls(data, ctl, max_broadcast=mb).collect()} == {"other"}

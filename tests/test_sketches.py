@@ -59,3 +59,28 @@ def test_quantiles_within_rank_error(spark, data_dir):
             hi = n - values[::-1].index(v)
             slack = 0 if n <= 100 else max(1, 0.01 * n)
             assert lo - slack <= exact_rank <= hi + slack, (key, q, v)
+
+
+def test_payment_delay_quantiles_within_rank_error(spark, data_dir):
+    from sluice.operators import joins
+    from sluice.plans import payments
+
+    folder = f"{data_dir}/odd"
+    per_order = joins.order_timeouts(payments._orders(spark, folder)).collect()
+    groups: dict = {}
+    created: dict = {}
+    for r in per_order:
+        h = r.create_ts - r.create_ts % 3600
+        created[h] = created.get(h, 0) + 1
+        if r.pay_ts is not None:
+            groups.setdefault(h, []).append(r.pay_ts - r.create_ts)
+    got = {int(r.window_start.timestamp()): r for r in payments.payment_delay_hourly(spark, folder).collect()}
+    assert {h: r.created for h, r in got.items()} == created
+    for h, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[h].paid == n
+        for q, v in ((0.5, got[h].p50_delay_s), (0.95, got[h].p95_delay_s)):
+            lo, hi = values.index(v) + 1, n - values[::-1].index(v)
+            slack = 0 if n <= 100 else max(1, 0.01 * n)
+            assert lo - slack <= math.ceil(q * n) <= hi + slack
