@@ -14,10 +14,19 @@ from sluice.streaming.runs import changelog_writer, start
 
 
 def windowed_counts(stream: DataFrame, keys: list[str], time: Column, size: str, out_dir: str, checkpoint: str,
-                    trigger: dict | None = None, out: str = "cnt") -> StreamingQuery:
-    """Count rows per key and fixed window of ``time``; every row counts,
-    however late, so no watermark drops any.  Updated counts go to a change log."""
-    counts = stream.groupBy(F.window(time, size).alias("__w"), *keys).agg(F.count(F.lit(1)).alias(out))
+                    trigger: dict | None = None, out: str = "cnt", retention: str | None = None) -> StreamingQuery:
+    """Count rows per key and fixed window of ``time``; updated counts go to a
+    change log.
+
+    By default every row counts, however late, and the state keeps every
+    window.  ``retention`` (for instance ``"2 days"``) bounds the state: a
+    watermark trailing the latest time by that much lets Spark finalise and
+    drop old windows, and rows older than it are no longer counted.
+    """
+    timed = stream.withColumn("__time", time)
+    if retention:
+        timed = timed.withWatermark("__time", retention)
+    counts = timed.groupBy(F.window("__time", size).alias("__w"), *keys).agg(F.count(F.lit(1)).alias(out))
     shaped = counts.select(F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), *keys, out)
     writer = shaped.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
     return start(writer, checkpoint, trigger)
@@ -59,18 +68,27 @@ def ingest_lines(lines: DataFrame, out_dir: str, quarantine_dir: str, checkpoint
 
 
 def clean_feed(lines: DataFrame, out_dir: str, quarantine_dir: str, checkpoint: str,
-               trigger: dict | None = None) -> list[StreamingQuery]:
+               trigger: dict | None = None, retention: str | None = None) -> list[StreamingQuery]:
     """Parse, validate and deduplicate a raw line feed.
 
     Valid readings are reduced to the smallest ``line_id`` per
     ``(sensor_id, ts, vc)`` by a streaming aggregate; its updates go to a
     change log in ``out_dir``.  Invalid lines go to ``quarantine_dir``.
     Returns both started queries: the clean table and the quarantine.
+
+    By default duplicates are recognised however far apart they arrive, so
+    the state holds every distinct reading.  ``retention`` bounds it: readings
+    whose event time trails the latest one by more than that are finalised
+    and their state dropped; a copy arriving later than that is kept again.
     """
     parsed = lines.select("line_id", "value", parsed_reading(F.col("value")).alias("__r"))
     valid = parsed.where(F.col("__r").isNotNull()).select(
         "line_id", F.col("__r.sensor_id").alias("sensor_id"), F.col("__r.ts").alias("ts"), F.col("__r.vc").alias("vc"))
-    best = valid.groupBy("sensor_id", "ts", "vc").agg(F.min("line_id").alias("line_id"))
+    if retention:
+        valid = valid.withColumn("__event", F.timestamp_seconds("ts")).withWatermark("__event", retention)
+        best = valid.groupBy("sensor_id", "__event", "ts", "vc").agg(F.min("line_id").alias("line_id"))
+    else:
+        best = valid.groupBy("sensor_id", "ts", "vc").agg(F.min("line_id").alias("line_id"))
     writer = best.select("line_id", "sensor_id", "ts", "vc").writeStream.outputMode("update").foreachBatch(
         changelog_writer(out_dir))
     clean = start(writer, f"{checkpoint}/clean", trigger)

@@ -162,3 +162,26 @@ def test_processing_time_follow_ups_fire_by_the_clock(spark):
             fired = spark.read.schema(schema).parquet(f"{d}/out").collect()
     q.stop()
     assert [r.sensor_id for r in fired] == ["s1"]
+
+
+def test_windowed_counts_with_retention_matches_when_nothing_is_late(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    d = _scratch()
+    q = jobs.windowed_counts(stream_table(spark, folder, "ad_click_log"), ["province", "ad_id"],
+                             F.timestamp_seconds("ts"), "1 hour", f"{d}/out", f"{d}/ck", out="clicks",
+                             retention="2 days")
+    q.awaitTermination()
+    got = latest_rows(spark, f"{d}/out", streams.HOURLY_CLICKS, ["window_start", "province", "ad_id"])
+    assert as_bag(got.select(*streams.HOURLY_CLICKS.fieldNames()).collect()) == as_bag(
+        streams.ad_clicks_hourly(spark, folder).collect())
+
+
+def test_clean_feed_with_retention(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    d = _scratch()
+    for q in jobs.clean_feed(stream_table(spark, folder, "sensor_lines"), f"{d}/ok", f"{d}/bad", f"{d}/ck",
+                             retention="2 days"):
+        q.awaitTermination()
+    got = latest_rows(spark, f"{d}/ok", streams.CLEAN_READINGS, ["sensor_id", "ts", "vc"])
+    assert as_bag(got.select(*streams.CLEAN_READINGS.fieldNames()).collect()) == as_bag(
+        feeds.clean_sensor_feed(spark, folder).collect())
