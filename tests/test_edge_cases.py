@@ -163,3 +163,30 @@ def test_apply_control_without_controls(spark):
     data = readings(spark, [(1, 0), (5, 0)])
     for mb in (0, 1000):
         assert {r.mode for r in joins.apply_controls(data, ctl, max_broadcast=mb).collect()} == {"other"}
+
+
+def test_running_views_and_visitors(spark):
+    from sluice.operators import traffic
+    from sluice.sources.tables import USER_BEHAVIOR
+
+    rows = [(1, 10, 1, "pv", 1), (2, 10, 1, "buy", 2), (1, 10, 1, "pv", 3), (3, 10, 1, "pv", 4), (4, 10, 1, "PV", 5)]
+    df = spark.createDataFrame(rows, USER_BEHAVIOR)
+    assert sorted(tuple(r) for r in traffic.page_views_running(df).collect()) == [(1, 1), (3, 2), (4, 3)]
+    assert sorted(tuple(r) for r in traffic.unique_visitors_running(df).collect()) == [(1, 1), (3, 1), (4, 2)]
+    assert traffic.page_views(df).first().pv == 3 and traffic.unique_visitors(df).first().uv == 2
+
+
+def test_window_sums_do_not_carry_over(spark):
+    df = readings(spark, [(1, 1), (4, 2), (5, 4)])
+    got = windows.window_counts(df, ["sensor_id"], F.timestamp_seconds("ts"), "5 seconds",
+                                aggs=[F.sum(F.col("vc").cast("long")).alias("vc_sum")]).collect()
+    assert sorted((int(r.window_start.timestamp()), r.vc_sum) for r in got) == [(0, 3), (5, 4)]
+
+
+def test_views_on_empty_log_are_zero(spark):
+    from sluice.operators import traffic
+    from sluice.sources.tables import USER_BEHAVIOR
+
+    empty = spark.createDataFrame([], USER_BEHAVIOR)
+    assert traffic.page_views(empty).first().pv == 0
+    assert traffic.unique_visitors(empty).first().uv == 0
