@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, bucket_order
+from sluice.operators.scan import BUCKET, bucket_order
 from sluice.session import work_dir
 
 
@@ -151,7 +151,7 @@ def _whole(key: str, cancel: bool, delay: int):
 
 
 def rising_alarms(df: DataFrame, mode: str = "cancel", delay: int = 5, key: str = "sensor_id",
-                  order: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                  order: str = "seq", rows_per_bucket: int | None = None) -> DataFrame:
     """Alarms ``(key, alarm_ts)`` of the rising-level rule; ``mode`` is
     ``cancel`` (a flat or falling level cancels the deadline) or ``restart``
     (it restarts the deadline).  ``ts`` must be whole seconds."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, running_over
+from sluice.operators.scan import Running, running_over
 
 
 def paid_orders(orders: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ MAX_BROADCAST_CONTROLS = 200_000
 
 def apply_controls(data: DataFrame, controls: DataFrame, time: str = "ts",
                    max_broadcast: int = MAX_BROADCAST_CONTROLS,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``mode``: the value of the control in force at each row's ``time``.
 
     The control in force at ``t`` is the one with the largest ``ts <= t``; at
@@ -122,7 +122,7 @@ def _apply_controls_lookup(data: DataFrame, latest: DataFrame, time: str) -> Dat
     return looked.withColumn("mode", mode).drop("__t", "__idx")
 
 
-def _apply_controls_merge(data: DataFrame, latest: DataFrame, time: str, rows_per_bucket: int) -> DataFrame:
+def _apply_controls_merge(data: DataFrame, latest: DataFrame, time: str, rows_per_bucket: int | None) -> DataFrame:
     ctl = latest.select(F.col("ts").alias("__time"), F.lit(0).alias("__kind"), _mode(F.col("value")).alias("__m"))
     rows = data.withColumn("__time", F.col(time)).withColumn("__kind", F.lit(1)).withColumn("__m", F.lit(None).cast("string"))
     rows = rows.withColumn("__rid", F.monotonically_increasing_id())

@@ -19,14 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, running_over
+from sluice.operators.scan import Running, running_over
 
 ON_TIME, LATE_UPDATE, TOO_LATE = "on_time", "late_update", "too_late"
 
 
 def lateness_audit(df: DataFrame, order: str = "seq", event_s: str = "ts", window_s: int = 5,
                    delay_s: int = 3, lateness_s: int = 3,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``max_before``, ``watermark_ms``, ``lag_s``, ``window_start_s`` and ``status``."""
     res = running_over(df, [], [order], F.col(order),
                        [Running("max_before", "max", F.col(event_s), inclusive=False)], rows_per_bucket)

@@ -14,18 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, Running, bucket_order, running_over
+from sluice.operators.scan import BUCKET, Running, bucket_order, running_over
 
 
 def running_count(df: DataFrame, key: str = "sensor_id", order: str = "seq", out: str = "n",
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``out``: how many rows of the key have ``order`` at or before this row."""
     return running_over(df, [key], [order], F.col(order),
                         [Running(out, "sum", F.lit(1).cast("long"))], rows_per_bucket)
 
 
 def running_max(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "vc",
-                keep_first: tuple[str, ...] = ("ts",), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                keep_first: tuple[str, ...] = ("ts",), rows_per_bucket: int | None = None) -> DataFrame:
     """Replace ``value`` by its running maximum per key; ``keep_first`` columns
     take the key's first row's values, as a rolling ``max`` on a keyed stream does."""
     specs = [Running("__run_max", "max", F.col(value))]
@@ -38,7 +38,7 @@ def running_max(df: DataFrame, key: str = "sensor_id", order: str = "seq", value
 
 
 def running_max_by(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "vc",
-                   carry: tuple[str, ...] = ("ts",), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   carry: tuple[str, ...] = ("ts",), rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``best``: the whole row (``order``, ``value`` and ``carry`` columns)
     holding the largest ``value`` so far; the earliest row wins ties."""
     rank = F.struct(F.col(value).alias("v"), (-F.col(order)).alias("neg_order"),
@@ -47,7 +47,7 @@ def running_max_by(df: DataFrame, key: str = "sensor_id", order: str = "seq", va
 
 
 def with_previous(df: DataFrame, key: str, order: str, value: str, out: str, default=None,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the key's previous row in ``order`` (``default`` for the first)."""
     res = running_over(df, [key], [order], F.col(order), [Running(out, "prev", F.col(value))], rows_per_bucket)
     if default is not None:
@@ -56,7 +56,7 @@ def with_previous(df: DataFrame, key: str, order: str, value: str, out: str, def
 
 
 def jump_alerts(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "vc",
-                threshold: int = 10, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                threshold: int = 10, rows_per_bucket: int | None = None) -> DataFrame:
     """Rows whose ``value`` differs by at least ``threshold`` from the key's
     previous row; the previous value of a key's first row is 0."""
     prev = f"prev_{value}"
@@ -67,7 +67,7 @@ def jump_alerts(df: DataFrame, key: str = "sensor_id", order: str = "seq", value
 
 def count_window_tumbling(df: DataFrame, size: int = 5, key: str = "sensor_id", order: str = "seq",
                           value: str = "vc", first: str = "ts",
-                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                          rows_per_bucket: int | None = None) -> DataFrame:
     """Sum ``value`` over each run of ``size`` consecutive rows per key.
 
     Returns ``key, win_no, <first>, vc_sum`` with ``first`` taken from the run's
@@ -84,7 +84,7 @@ def count_window_tumbling(df: DataFrame, size: int = 5, key: str = "sensor_id",
 
 def count_window_sliding(df: DataFrame, size: int = 5, slide: int = 2, key: str = "sensor_id",
                          order: str = "seq", value: str = "vc", first: str = "ts",
-                         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                         rows_per_bucket: int | None = None) -> DataFrame:
     """On every ``slide``-th row per key, sum ``value`` over the last ``size``
     rows or fewer.  Returns ``key, row_no, <first>, vc_sum``; ``first`` is
     taken from the oldest row of the window.
@@ -125,7 +125,7 @@ def _merge_topk(current: list, values, k: int) -> list:
 
 def top_values_running(df: DataFrame, k: int = 3, key: str = "sensor_id", order: str = "seq",
                        value: str = "vc", out: str = "top3",
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                       rows_per_bucket: int | None = None) -> DataFrame:
     """After each row, the key's ``k`` largest values so far, descending.
 
     Rows are cut into (key, order bucket) slices.  Each slice's own top ``k``

@@ -26,8 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows a single (key, bucket) slice may hold before the ordering axis is cut
-# into more buckets.  Sized so one slice sorts comfortably in one task.
+# into more buckets.  Sized so one slice sorts comfortably in one task; a
+# deployment can change it with the session setting below.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET_CONF = "spark.sluice.scan.rowsPerBucket"
 DEFAULT_MAX_BUCKETS = 100_000
 BUCKET = "__bucket"
 
@@ -35,7 +37,7 @@ BUCKET = "__bucket"
 def bucket_order(
     df: DataFrame,
     basis: Column,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
     bucket_col: str = BUCKET,
 ) -> tuple[DataFrame, int]:
@@ -46,7 +48,11 @@ def bucket_order(
     ordering column).  One small aggregate finds its range and the row count;
     the number of buckets grows with the rows so each slice stays bounded.
     A single bucket means every key fits one slice and no stitching is needed.
+    ``rows_per_bucket`` defaults to the session setting
+    ``spark.sluice.scan.rowsPerBucket``, else 2,000,000.
     """
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
     stats = df.select(basis.cast("double").alias("b")).agg(
         F.min("b").alias("lo"), F.max("b").alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
@@ -65,7 +71,7 @@ def bucket_order(
 def add_order_bucket(
     df: DataFrame,
     basis: Column,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
     bucket_col: str = BUCKET,
 ) -> DataFrame:
@@ -167,7 +173,7 @@ def running_over(
     order: list[Column | str],
     basis: Column,
     specs: list[Running],
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Running values per key: with one bucket, plain windows per key;
     otherwise :func:`bucket_order` then :func:`keyed_running`."""

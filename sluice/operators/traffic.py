@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, running_over
+from sluice.operators.scan import Running, running_over
 
 
 def page_views(df: DataFrame, behavior: str = "pv") -> DataFrame:
@@ -34,7 +34,7 @@ def approx_unique_visitors(df: DataFrame, behavior: str = "pv", rsd: float = 0.0
 
 
 def page_views_running(df: DataFrame, behavior: str = "pv",
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                       rows_per_bucket: int | None = None) -> DataFrame:
     """``ts, pv``: running total of views at each second holding a view."""
     per_second = df.where(F.col("behavior") == behavior).groupBy("ts").agg(F.count(F.lit(1)).alias("n"))
     res = running_over(per_second, [], ["ts"], F.col("ts"), [Running("pv", "sum", F.col("n"))], rows_per_bucket)
@@ -42,7 +42,7 @@ def page_views_running(df: DataFrame, behavior: str = "pv",
 
 
 def unique_visitors_running(df: DataFrame, behavior: str = "pv",
-                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                            rows_per_bucket: int | None = None) -> DataFrame:
     """``ts, uv``: distinct viewing users seen at or before each second with a view.
 
     A user adds one at the second of their first view; the running sum of

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, Running, bucket_order, keyed_running
+from sluice.operators.scan import BUCKET, Running, bucket_order, keyed_running
 from sluice.session import work_dir
 
 
@@ -35,7 +35,7 @@ def window_counts(df: DataFrame, keys: list[str], time: Column | str, size: str,
 
 
 def sessions(df: DataFrame, keys: list[str], start: Column, end: Column, sums: dict[str, Column],
-             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+             rows_per_bucket: int | None = None) -> DataFrame:
     """One row per key and session: ``keys, session_start, session_end`` and
     one column per entry of ``sums`` (the sum of that expression over the
     session's rows; ``F.lit(1)`` counts rows).

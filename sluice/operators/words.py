@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.text import split_keep_leading
-from sluice.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, running_over
+from sluice.operators.scan import Running, running_over
 
 
 def tokens(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -26,7 +26,7 @@ def word_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def word_counts_running(lines: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def word_counts_running(lines: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """``line_id, pos, word, cnt``: each token with its word's count so far,
     in order of ``(line_id, pos)``."""
     toks = tokens(lines)

@@ -35,3 +35,28 @@ def test_plan_matches_reference_sql(spark, data_dir, scale, plan, sql):
 
 def test_every_plan_with_sql_is_covered():
     assert len(PAIRS) >= 55
+
+
+SLICED = ["running_max", "running_max_by", "running_count", "running_reduce", "jump_alert", "count_window_sliding",
+          "count_window_tumbling", "top_values", "lateness_audit", "allowed_lateness", "late_rows",
+          "lateness_by_sensor", "watermark_in_order", "watermark_bounded", "session_event_time",
+          "session_dynamic_gap", "session_ingest_time", "user_sessions", "word_count_running", "page_views_running",
+          "unique_visitors_running", "sensor_silence"]
+
+
+@pytest.mark.parametrize("plan,sql", [p for p in PAIRS if p.id in SLICED])
+def test_sliced_scans_match_reference_sql(spark, data_dir, plan, sql):
+    """The same plans with slices of at most 1,500 rows, so that every key is
+    cut into many slices and the stitching across slices is exercised."""
+    folder = f"{data_dir}/odd"
+    spark.conf.set("spark.sluice.scan.rowsPerBucket", "1500")
+    try:
+        got = as_bag(plan(spark, folder).collect())
+    finally:
+        spark.conf.unset("spark.sluice.scan.rowsPerBucket")
+    want = as_bag(duck(folder).execute(sql).fetchall())
+    assert got == want, diff(got, want)
+
+
+def test_sliced_list_is_covered():
+    assert {p.id for p in PAIRS} >= set(SLICED)
