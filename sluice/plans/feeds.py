@@ -119,8 +119,8 @@ SELECT word, us FROM s, unnest(parts) t(word)
 """
 
 TUMBLING_INGEST_TIME_SQL = f"""
-SELECT word, make_timestamp(us // 10000000 * 10000000) AS window_start,
-       make_timestamp(us // 10000000 * 10000000 + 10000000) AS window_end, count(*) AS cnt
+SELECT word, (to_timestamp(0) + to_microseconds(us // 10000000 * 10000000)) AS window_start,
+       (to_timestamp(0) + to_microseconds(us // 10000000 * 10000000 + 10000000)) AS window_end, count(*) AS cnt
 FROM ({_TIMED_TOKENS}) GROUP BY word, us // 10000000
 """
 
@@ -135,7 +135,7 @@ SLIDING_INGEST_TIME_SQL = f"""
 WITH t AS ({_TIMED_TOKENS}),
      w AS (SELECT word, us // 3000000 * 3000000 AS ws FROM t
            UNION ALL SELECT word, us // 3000000 * 3000000 - 3000000 FROM t)
-SELECT word, make_timestamp(ws) AS window_start, make_timestamp(ws + 6000000) AS window_end, count(*) AS cnt
+SELECT word, (to_timestamp(0) + to_microseconds(ws)) AS window_start, (to_timestamp(0) + to_microseconds(ws + 6000000)) AS window_end, count(*) AS cnt
 FROM w GROUP BY word, ws
 """
 
@@ -155,7 +155,7 @@ WITH t AS ({_TIMED_TOKENS}),
                                  THEN 0 ELSE 1 END AS head FROM t),
      s AS (SELECT word, us, sum(head) OVER (PARTITION BY word ORDER BY us, head DESC
                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
-SELECT word, make_timestamp(min(us)) AS window_start, make_timestamp(max(us) + 3000000) AS window_end,
+SELECT word, (to_timestamp(0) + to_microseconds(min(us))) AS window_start, (to_timestamp(0) + to_microseconds(max(us) + 3000000)) AS window_end,
        count(*) AS cnt
 FROM s GROUP BY word, sid
 """

@@ -272,7 +272,7 @@ def follow_up_ingest_time(spark: SparkSession, folder: str, delay_s: int = 5) ->
 
 
 FOLLOW_UP_INGEST_TIME_SQL = """
-SELECT DISTINCT sensor_id, make_timestamp(epoch_us(ingest_ts) + 5000000) AS fire_at FROM sensor_readings
+SELECT DISTINCT sensor_id, (to_timestamp(0) + to_microseconds(epoch_us(ingest_ts) + 5000000)) AS fire_at FROM sensor_readings
 """
 
 
@@ -295,6 +295,32 @@ def rising_alarm_restart(spark: SparkSession, folder: str) -> DataFrame:
     return alarms.rising_alarms(readings(spark, folder), "restart", 5)
 
 
+# The alarm rule as a recursive query: one step per reading of each sensor,
+# carrying (last, deadline); {rise} and {other} differ between the two modes.
+_RISING_ALARM_SQL = """
+WITH RECURSIVE r AS (
+  SELECT sensor_id, ts, vc, row_number() OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS rn,
+         count(*) OVER (PARTITION BY sensor_id) AS n
+  FROM sensor_readings WHERE vc IS NOT NULL),
+s AS (
+  SELECT sensor_id, rn, n, vc AS last, ts + 5 AS deadline, CAST(NULL AS BIGINT) AS alarm FROM r WHERE rn = 1
+  UNION ALL
+  SELECT sensor_id, rn, n, vc,
+         CASE WHEN {rise} THEN coalesce(CASE WHEN fired THEN NULL ELSE s_deadline END, ts + 5) ELSE {other} END,
+         CASE WHEN fired THEN s_deadline END
+  FROM (SELECT r.sensor_id, r.rn, r.n, r.ts, r.vc, s.last AS s_last, s.deadline AS s_deadline,
+               (s.deadline IS NOT NULL AND r.ts > s.deadline) AS fired
+        FROM s JOIN r ON r.sensor_id = s.sensor_id AND r.rn = s.rn + 1))
+SELECT sensor_id, alarm AS alarm_ts FROM s WHERE alarm IS NOT NULL
+UNION ALL SELECT sensor_id, deadline FROM s WHERE rn = n AND deadline IS NOT NULL
+"""
+
+RISING_ALARM_SQL = _RISING_ALARM_SQL.format(
+    rise="(CASE WHEN fired THEN TRUE ELSE (s_last IS NULL OR vc > s_last) END)", other="NULL")
+
+RISING_ALARM_RESTART_SQL = _RISING_ALARM_SQL.format(rise="(s_last IS NULL OR vc > s_last)", other="ts + 5")
+
+
 # --- patterns, controls, table functions ---------------------------------------------
 
 def match_pattern(spark: SparkSession, folder: str, sensor: str = "sensor_1") -> DataFrame:
@@ -421,7 +447,7 @@ WITH r AS (SELECT sensor_id, epoch_us(ingest_ts) AS s, epoch_us(ingest_ts) + CAS
      h AS (SELECT *, sum(CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END)
                        OVER (PARTITION BY sensor_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
            FROM p)
-SELECT sensor_id, make_timestamp(min(s)) AS window_start, make_timestamp(max(e)) AS window_end, count(*) AS cnt
+SELECT sensor_id, (to_timestamp(0) + to_microseconds(min(s))) AS window_start, (to_timestamp(0) + to_microseconds(max(e))) AS window_end, count(*) AS cnt
 FROM h GROUP BY sensor_id, sid
 """
 
@@ -440,8 +466,8 @@ def window_reduce(spark: SparkSession, folder: str) -> DataFrame:
 _ARRIVAL_WINDOW = "epoch_us(ingest_ts) // 5000000 * 5000000"
 
 WINDOW_REDUCE_SQL = f"""
-SELECT sensor_id, make_timestamp({_ARRIVAL_WINDOW}) AS window_start,
-       make_timestamp({_ARRIVAL_WINDOW} + 5000000) AS window_end,
+SELECT sensor_id, (to_timestamp(0) + to_microseconds({_ARRIVAL_WINDOW})) AS window_start,
+       (to_timestamp(0) + to_microseconds({_ARRIVAL_WINDOW} + 5000000)) AS window_end,
        arg_min(ts, seq) AS ts, CAST(sum(vc) AS BIGINT) AS vc_sum
 FROM sensor_readings WHERE vc IS NOT NULL GROUP BY sensor_id, {_ARRIVAL_WINDOW}
 """
@@ -454,8 +480,8 @@ def window_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WINDOW_AGGREGATE_SQL = f"""
-SELECT sensor_id, make_timestamp({_ARRIVAL_WINDOW}) AS window_start,
-       make_timestamp({_ARRIVAL_WINDOW} + 5000000) AS window_end, CAST(sum(vc) AS BIGINT) AS vc_sum
+SELECT sensor_id, (to_timestamp(0) + to_microseconds({_ARRIVAL_WINDOW})) AS window_start,
+       (to_timestamp(0) + to_microseconds({_ARRIVAL_WINDOW} + 5000000)) AS window_end, CAST(sum(vc) AS BIGINT) AS vc_sum
 FROM sensor_readings WHERE vc IS NOT NULL GROUP BY sensor_id, {_ARRIVAL_WINDOW}
 """
 
@@ -468,8 +494,8 @@ def window_process(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WINDOW_PROCESS_SQL = f"""
-SELECT sensor_id, make_timestamp({_ARRIVAL_WINDOW}) AS window_start,
-       make_timestamp({_ARRIVAL_WINDOW} + 5000000) AS window_end, count(*) AS n, CAST(sum(vc) AS BIGINT) AS vc_sum
+SELECT sensor_id, (to_timestamp(0) + to_microseconds({_ARRIVAL_WINDOW})) AS window_start,
+       (to_timestamp(0) + to_microseconds({_ARRIVAL_WINDOW} + 5000000)) AS window_end, count(*) AS n, CAST(sum(vc) AS BIGINT) AS vc_sum
 FROM sensor_readings WHERE vc IS NOT NULL GROUP BY sensor_id, {_ARRIVAL_WINDOW}
 """
 

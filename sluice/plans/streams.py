@@ -74,8 +74,8 @@ def channel_behavior_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CHANNEL_BEHAVIOR_HOURLY_SQL = """
-SELECT make_timestamp((ts // 3600000) * 3600000000) AS window_start,
-       make_timestamp((ts // 3600000) * 3600000000 + 3600000000) AS window_end,
+SELECT (to_timestamp(0) + to_microseconds((ts // 3600000) * 3600000000)) AS window_start,
+       (to_timestamp(0) + to_microseconds((ts // 3600000) * 3600000000 + 3600000000)) AS window_end,
        channel, behavior, count(*) AS cnt
 FROM marketing_events GROUP BY ts // 3600000, channel, behavior
 """

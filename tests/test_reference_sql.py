@@ -41,7 +41,7 @@ SLICED = ["running_max", "running_max_by", "running_count", "running_reduce", "j
           "count_window_tumbling", "top_values", "lateness_audit", "allowed_lateness", "late_rows",
           "lateness_by_sensor", "watermark_in_order", "watermark_bounded", "session_event_time",
           "session_dynamic_gap", "session_ingest_time", "user_sessions", "word_count_running", "page_views_running",
-          "unique_visitors_running", "sensor_silence"]
+          "unique_visitors_running", "sensor_silence", "rising_alarm", "rising_alarm_restart"]
 
 
 @pytest.mark.parametrize("plan,sql", [p for p in PAIRS if p.id in SLICED])
