@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.time import utc_date
 from sluice.operators.scan import Running, running_over
 
 
@@ -95,7 +96,7 @@ def top_items_sliding(df: DataFrame, k: int = 3, size_s: int = 3600, slide_s: in
 def repeat_clickers(df: DataFrame, threshold: int = 100) -> DataFrame:
     """``user_id, ad_id, day, clicks`` for combinations clicked at least
     ``threshold`` times in one UTC day."""
-    day = F.to_date(F.timestamp_seconds("ts"))
+    day = utc_date("ts")
     counts = df.groupBy("user_id", "ad_id", day.alias("day")).agg(F.count(F.lit(1)).alias("clicks"))
     return counts.where(F.col("clicks") >= threshold)
 

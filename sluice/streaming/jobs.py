@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.parse import parsed_reading
+from sluice.functions.time import utc_date, utc_hour
 from sluice.functions.text import split_keep_leading
 from sluice.streaming.runs import changelog_writer, start
 
@@ -104,8 +105,7 @@ def readings_by_hour(readings: DataFrame, out_dir: str, checkpoint: str, trigger
     The file sink commits each micro-batch once in its metadata log; readers
     of ``out_dir`` see only committed files, so replays add nothing.
     """
-    stamped = readings.withColumn("dt", F.to_date(F.timestamp_seconds("ts"))).withColumn(
-        "hr", F.hour(F.timestamp_seconds("ts")))
+    stamped = readings.withColumn("dt", utc_date("ts")).withColumn("hr", utc_hour("ts"))
     writer = stamped.writeStream.format("parquet").option("path", out_dir).partitionBy("dt", "hr")
     return start(writer, checkpoint, trigger)
 

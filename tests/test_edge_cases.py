@@ -190,3 +190,15 @@ def test_views_on_empty_log_are_zero(spark):
     empty = spark.createDataFrame([], USER_BEHAVIOR)
     assert traffic.page_views(empty).first().pv == 0
     assert traffic.unique_visitors(empty).first().uv == 0
+
+
+def test_utc_dates_ignore_session_zone(spark):
+    from sluice.functions.time import utc_date, utc_hour
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = spark.range(1).select(utc_date(F.lit(1777852800 + 3600 * 23)).alias("d"),
+                                    utc_hour(F.lit(1777852800 + 3600 * 23)).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (str(row.d), row.h) == ("2026-05-04", 23)
