@@ -168,3 +168,17 @@ def controlled_readings(stream: DataFrame, read_controls, out_dir: str, checkpoi
         labelled.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     return start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def session_counts(stream: DataFrame, keys: list[str], time: Column, gap: str, delay: str, out_dir: str,
+                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Count rows per key and session of ``time`` closed by ``gap`` of silence.
+
+    A session is appended once the watermark (trailing the latest time by
+    ``delay``) passes its end; rows behind the watermark are dropped.  Sessions
+    whose end the watermark has not reached stay open until later rows arrive.
+    """
+    timed = stream.withColumn("__time", time).withWatermark("__time", delay)
+    counts = timed.groupBy(F.session_window("__time", gap).alias("__w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
+    shaped = counts.select(*keys, F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), "cnt")
+    return append_to_files(shaped, out_dir, checkpoint, trigger)

@@ -185,3 +185,14 @@ def test_clean_feed_with_retention(spark, data_dir):
     got = latest_rows(spark, f"{d}/ok", streams.CLEAN_READINGS, ["sensor_id", "ts", "vc"])
     assert as_bag(got.select(*streams.CLEAN_READINGS.fieldNames()).collect()) == as_bag(
         feeds.clean_sensor_feed(spark, folder).collect())
+
+
+def test_session_counts_stream(spark):
+    d = _scratch()
+    folder = _one_row_files(spark, [(1, 1), (3, 1), (6, 1), (30, 1)], f"{d}/in")
+    stream = stream_table(spark, folder, "sensor_readings", max_files_per_trigger=1)
+    jobs.session_counts(stream, ["sensor_id"], F.timestamp_seconds("ts"), "2 seconds", "0 seconds", f"{d}/out",
+                        f"{d}/ck").awaitTermination()
+    got = sorted((int(r.window_start.timestamp()), int(r.window_end.timestamp()), r.cnt)
+                 for r in spark.read.parquet(f"{d}/out").collect())
+    assert got == [(1, 5, 2), (6, 8, 1)]
