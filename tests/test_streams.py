@@ -196,3 +196,26 @@ def test_session_counts_stream(spark):
     got = sorted((int(r.window_start.timestamp()), int(r.window_end.timestamp()), r.cnt)
                  for r in spark.read.parquet(f"{d}/out").collect())
     assert got == [(1, 5, 2), (6, 8, 1)]
+
+
+def test_running_values_stream_equals_batch(spark, data_dir):
+    from sluice.plans import sensors
+    from sluice.streaming import running as live
+
+    folder = f"{data_dir}/odd"
+    table = read_table(spark, folder, "sensor_readings")
+    d = _scratch()
+    cut = table.approxQuantile("seq", [0.5], 0.0)[0]
+    table.where(F.col("seq") <= cut).coalesce(1).write.parquet(f"{d}/in/sensor_readings.parquet")
+    table.where(F.col("seq") > cut).coalesce(1).write.mode("append").parquet(f"{d}/in/sensor_readings.parquet")
+    stream = stream_table(spark, f"{d}/in", "sensor_readings", max_files_per_trigger=1)
+    live.running_readings(stream, f"{d}/out", f"{d}/ck").awaitTermination()
+    got = spark.read.schema(live.RUNNING).parquet(f"{d}/out")
+    assert as_bag(got.select("seq", "sensor_id", "n").collect()) == as_bag(
+        sensors.running_count(spark, folder).collect())
+    levels = got.where(F.col("vc").isNotNull())
+    assert as_bag(levels.select("seq", "sensor_id", "first_ts", "max_vc").collect()) == as_bag(
+        sensors.running_max(spark, folder).collect())
+    assert as_bag(levels.select("seq", "sensor_id", "top3").collect()) == as_bag(
+        sensors.top_values(spark, folder).collect())
+    assert as_bag(live.jump_alerts(got).collect()) == as_bag(sensors.jump_alert(spark, folder).collect())
