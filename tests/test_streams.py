@@ -219,3 +219,51 @@ def test_running_values_stream_equals_batch(spark, data_dir):
     assert as_bag(levels.select("seq", "sensor_id", "top3").collect()) == as_bag(
         sensors.top_values(spark, folder).collect())
     assert as_bag(live.jump_alerts(got).collect()) == as_bag(sensors.jump_alert(spark, folder).collect())
+
+
+def test_rising_alarm_stream_equals_batch_when_nothing_is_late(spark):
+    from sluice.operators.alarms import rising_alarms
+    from sluice.streaming.alarms import rising_alarm_stream
+
+    rows = [(1, 10), (2, 20), (4, 30), (7, 40), (8, 35), (9, 36), (10, 36), (12, 37), (12, 38), (20, 1), (21, 5)]
+    for mode in ("cancel", "restart"):
+        d = _scratch()
+        folder = _one_row_files(spark, rows, f"{d}/in")
+        # A far-future reading moves the watermark past every real reading.
+        _one_row_files(spark, [(10_000, 0)], f"{d}/sentinel")
+        stream = stream_table(spark, folder, "sensor_readings", max_files_per_trigger=1)
+        q = rising_alarm_stream(stream, f"{d}/out", f"{d}/ck", mode, disorder="0 seconds")
+        q.awaitTermination()
+        sentinel = spark.read.parquet(f"{d}/sentinel/sensor_readings.parquet").withColumn("seq", F.lit(999))
+        sentinel.write.mode("append").parquet(f"{folder}/sensor_readings.parquet")
+        stream = stream_table(spark, folder, "sensor_readings", max_files_per_trigger=1)
+        rising_alarm_stream(stream, f"{d}/out", f"{d}/ck", mode, disorder="0 seconds").awaitTermination()
+        got = sorted(r.alarm_ts for r in spark.read.parquet(f"{d}/out").collect())
+        batch = sorted(r.alarm_ts for r in rising_alarms(readings_df(spark, rows), mode).collect())
+        assert got == batch, mode
+
+
+def readings_df(spark, rows):
+    data = [(i + 1, "s1", ts, vc, datetime.datetime(2026, 5, 4)) for i, (ts, vc) in enumerate(rows)]
+    return spark.createDataFrame(data, SCHEMAS["sensor_readings"])
+
+
+def test_rising_alarm_stream_on_table(spark, data_dir):
+    from sluice.plans import sensors
+    from sluice.streaming.alarms import rising_alarm_stream
+
+    folder = f"{data_dir}/odd"
+    d = _scratch()
+    table = f"{d}/in/sensor_readings.parquet"
+    read_table(spark, folder, "sensor_readings").coalesce(1).write.parquet(table)
+    q = rising_alarm_stream(stream_table(spark, f"{d}/in", "sensor_readings", max_files_per_trigger=1),
+                            f"{d}/out", f"{d}/ck", "cancel", disorder="365 days")
+    q.awaitTermination()
+    # A far-future reading of a made-up sensor moves the watermark past every real reading.
+    sentinel = [(2**62, "zz_sentinel", 4_000_000_000, 1, datetime.datetime(2026, 5, 4))]
+    spark.createDataFrame(sentinel, SCHEMAS["sensor_readings"]).coalesce(1).write.mode("append").parquet(table)
+    q = rising_alarm_stream(stream_table(spark, f"{d}/in", "sensor_readings", max_files_per_trigger=1),
+                            f"{d}/out", f"{d}/ck", "cancel", disorder="365 days")
+    q.awaitTermination()
+    got = as_bag(spark.read.parquet(f"{d}/out").where("sensor_id != 'zz_sentinel'").collect())
+    assert got == as_bag(sensors.rising_alarm(spark, folder).collect())
