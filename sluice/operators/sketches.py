@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.session import work_dir
+
 
 def _prune(counts: pd.Series, capacity: int) -> pd.Series:
     """Misra-Gries reduction: keep at most ``capacity`` positive counters."""
@@ -57,10 +59,11 @@ def frequent_items(df: DataFrame, item: str, capacity: int) -> tuple[DataFrame,
                            T.StructField("__is_total", T.BooleanType())])
     per_task = df.select(item).mapInPandas(_summarise(item, capacity), schema)
     # The merged summary holds at most capacity counters per task; it is
-    # cached so the cut and the estimates read it once.
+    # checkpointed so the total, the cut and the estimates all read it once.
+    work_dir(df.sparkSession)
     merged = (per_task.groupBy(item, "__is_total")
               .agg(F.sum("__cnt").alias("__cnt"), F.sum("__total").alias("__total"))
-              .persist())
+              .checkpoint())
     total = merged.where(F.col("__is_total")).agg(F.sum("__total")).first()[0] or 0
     counters = merged.where(~F.col("__is_total"))
     kth = counters.orderBy(F.col("__cnt").desc()).limit(capacity + 1).agg(
