@@ -523,7 +523,9 @@ FROM sensor_readings GROUP BY sensor_id, ts - ts % 3600
 def reading_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile level per sensor and hour."""
     r = _levels(spark, folder).withColumn("__h", F.col("ts") - F.pmod(F.col("ts"), F.lit(3600)))
-    q = approx_quantiles(r, ["sensor_id", "__h"], "vc", {"p50": 0.5, "p95": 0.95})
+    # Relative rank error 1/1000: within 1% of n, and exact for groups of up to
+    # 500 readings; one small sketch per sensor and hour.
+    q = approx_quantiles(r, ["sensor_id", "__h"], "vc", {"p50": 0.5, "p95": 0.95}, accuracy=1000)
     return q.select("sensor_id", F.timestamp_seconds("__h").alias("window_start"), "p50", "p95")
 
 
