@@ -202,3 +202,16 @@ def test_utc_dates_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (str(row.d), row.h) == ("2026-05-04", 23)
+
+
+def test_registered_length_same_from_sql_and_columns(spark):
+    from sluice.functions.sql import register_length
+
+    # Made-up lines for the test: an emoji, a decomposed accent, a zero-width space, tabs, empty and null.
+    df = spark.createDataFrame([(1, "a😀"), (2, "é"), (3, "x​y"), (4, "\t \t"), (5, ""), (6, None)],
+                               "line_id long, value string")
+    name = register_length(spark)
+    df.createOrReplaceTempView("length_probe")
+    from_sql = {r.line_id: r.n for r in spark.sql(f"SELECT line_id, {name}(value) AS n FROM length_probe").collect()}
+    from_cols = {r.line_id: r.n for r in df.select("line_id", F.call_function(name, "value").alias("n")).collect()}
+    assert from_sql == from_cols == {1: 2, 2: 2, 3: 3, 4: 3, 5: 0, 6: None}
