@@ -37,7 +37,7 @@ def _plans() -> dict[str, Callable]:
     found = {}
     for mod in PLAN_MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            if fn.__module__ != mod.__name__ or name.startswith("_"):
+            if fn.__module__ != mod.__name__ or name.startswith("_") or name == "readings":
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "folder"]:

@@ -10,7 +10,8 @@ as the batch rule raises it at the next reading or at the end of input.
 
 Rows behind the watermark are dropped by Spark before they reach the state,
 so the results equal the batch rule when the watermark ``disorder`` covers
-the stream's real disorder.
+the stream's real disorder.  The buffer holds a sensor's rows of the last
+``disorder`` of event time, so that setting bounds its size.
 """
 
 from __future__ import annotations

@@ -5,7 +5,10 @@ batches, the processor emits the sensor's running count, running maximum
 level, the first reading's ``ts``, the previous level and the three highest
 levels so far.  From these rows a stream job selects what it needs: a running
 counter, rolling maxima, jump alerts (``|vc - prev_vc| >= 10``) or top-k
-lists.  State per sensor is a handful of numbers, never its history.
+lists.  State per sensor is a handful of numbers, never its history; the
+rows of one sensor within one micro-batch are sorted together, so the
+source's per-trigger limit (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``)
+bounds the memory a busy sensor needs.
 """
 
 from __future__ import annotations
