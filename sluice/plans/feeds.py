@@ -172,8 +172,7 @@ def scalar_udf(spark: SparkSession, folder: str) -> DataFrame:
     """Code-point length of every text line through a registered SQL function,
     called from SQL text."""
     fn = register_length(spark)
-    _text(spark, folder).createOrReplaceTempView("text_lines")
-    return spark.sql(f"SELECT line_id, {fn}(value) AS n_chars FROM text_lines")
+    return spark.sql(f"SELECT line_id, {fn}(value) AS n_chars FROM {{lines}}", lines=_text(spark, folder))
 
 
 SCALAR_UDF_SQL = "SELECT line_id, CAST(length(value) AS INTEGER) AS n_chars FROM text_lines"

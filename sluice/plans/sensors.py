@@ -352,10 +352,9 @@ def lateral_udtf(spark: SparkSession, folder: str) -> DataFrame:
     """Split each sensor id on underscores with a registered table function and
     join every piece back to its reading, in SQL."""
     fn = register_split(spark)
-    readings(spark, folder).createOrReplaceTempView("readings")
     return spark.sql(
-        f"SELECT r.seq, r.sensor_id, r.ts, r.vc, p.pos, p.word "
-        f"FROM readings r, LATERAL {fn}(r.sensor_id) p")
+        f"SELECT r.seq, r.sensor_id, r.ts, r.vc, p.pos, p.word FROM {{readings}} r, LATERAL {fn}(r.sensor_id) p",
+        readings=readings(spark, folder))
 
 
 LATERAL_UDTF_SQL = """
