@@ -136,6 +136,9 @@ def payment_matches(orders: DataFrame, receipts: DataFrame, out_dir: str, checkp
         r = r.withColumn("__rt", F.timestamp_seconds("receipt_ts")).withWatermark("__rt", f"{disorder_s} seconds")
         window = F.expr(f"INTERVAL {bound_s} SECONDS")
         cond = cond & (F.col("__rt") >= F.col("__ot") - window) & (F.col("__rt") <= F.col("__ot") + window)
+    # Exact copies are dropped on each side first, so however many copies of
+    # one id arrive, it pairs only its distinct rows.
+    o, r = o.dropDuplicates(), r.dropDuplicates()
     matched = o.join(r, cond, "inner").select(F.col("o_tx").alias("tx_id"), "order_id", "order_ts", "pay_channel",
                                                "receipt_ts")
     return append_to_files(matched, out_dir, checkpoint, trigger)
@@ -182,3 +185,18 @@ def session_counts(stream: DataFrame, keys: list[str], time: Column, gap: str, d
     counts = timed.groupBy(F.session_window("__time", gap).alias("__w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
     shaped = counts.select(*keys, F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), "cnt")
     return append_to_files(shaped, out_dir, checkpoint, trigger)
+
+
+def drop_copies(stream: DataFrame, event_s: str, retention: str, out_dir: str, checkpoint: str,
+                columns: list[str] | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Append each distinct row once, dropping later copies.
+
+    Rows are copies when all ``columns`` (default: every column) are equal.
+    State is bounded: a row is remembered until the watermark, trailing the
+    latest event time ``event_s`` (epoch seconds) by ``retention``, passes it;
+    a copy arriving later than that is kept again.
+    """
+    cols = columns or stream.columns
+    timed = stream.withColumn("__event", F.timestamp_seconds(event_s)).withWatermark("__event", retention)
+    distinct = timed.dropDuplicatesWithinWatermark(cols).drop("__event")
+    return append_to_files(distinct, out_dir, checkpoint, trigger)

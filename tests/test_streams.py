@@ -267,3 +267,23 @@ def test_rising_alarm_stream_on_table(spark, data_dir):
     q.awaitTermination()
     got = as_bag(spark.read.parquet(f"{d}/out").where("sensor_id != 'zz_sentinel'").collect())
     assert got == as_bag(sensors.rising_alarm(spark, folder).collect())
+
+
+def test_drop_copies_stream_equals_distinct(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    d = _scratch()
+    jobs.drop_copies(stream_table(spark, folder, "ad_click_log"), "ts", "2 days", f"{d}/out", f"{d}/ck").awaitTermination()
+    got = as_bag(spark.read.schema(SCHEMAS["ad_click_log"]).parquet(f"{d}/out").collect())
+    assert got == as_bag(read_table(spark, folder, "ad_click_log").distinct().collect())
+
+
+def test_bounded_payment_matches_stream(spark, data_dir):
+    from sluice.operators.joins import reconcile_pairs
+
+    folder = f"{data_dir}/sf0.01"
+    d = _scratch()
+    q = jobs.payment_matches(stream_table(spark, folder, "order_log"), stream_table(spark, folder, "receipt_log"),
+                             f"{d}/out", f"{d}/ck", bound_s=1800)
+    q.awaitTermination()
+    got = reconcile_pairs(spark.read.parquet(f"{d}/out"))
+    assert as_bag(got.collect()) == as_bag(payments.reconcile_payments_bounded(spark, folder).collect())
