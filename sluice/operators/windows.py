@@ -53,6 +53,10 @@ def sessions(df: DataFrame, keys: list[str], start: Column, end: Column, sums: d
     """
     rows = df.where(start.isNotNull()).select(
         *keys, start.alias("__s"), end.alias("__e"), *[c.alias(n) for n, c in sums.items()])
+    # Rows with the same key and span always share a session: fold them first
+    # (combined before the shuffle), so copies or a burst within one instant
+    # cannot pile up in one slice.
+    rows = rows.groupBy(*keys, "__s", "__e").agg(*[F.sum(n).alias(n) for n in sums])
     rows, k = bucket_order(rows, F.col("__s"), rows_per_bucket)
     w = Window.partitionBy(*keys, BUCKET).orderBy("__s", "__e")
     before = F.max("__e").over(w.rowsBetween(Window.unboundedPreceding, -1))
