@@ -27,8 +27,10 @@ reading, ``last`` is that reading's level and the deadline is either unset or
   first reading and at the end of the input;
 * pass 2 runs every slice once from its real state and raises its alarms.
 
-Slices are bounded in size, so memory per task is bounded too.  When the
-input is small enough for a single slice per key, each key simply runs once.
+Every pass streams through rows hash-partitioned by slice and sorted within
+each partition, carrying state across Arrow batches, so memory per task stays
+bounded even if many readings share one second.  When the input is small
+enough for a single slice per key, each key simply runs once.
 """
 
 from __future__ import annotations
@@ -60,36 +62,27 @@ def _step(deadline, last, t, v, cancel: bool, delay: int, alarms: list | None):
     return deadline, v
 
 
-def _exits(ts: list, vs: list, cancel: bool, delay: int) -> list:
-    """Deadline left after the slice, for each state after its first reading:
-    index 0 is 'unset', index k + 1 is ``t_first + k``."""
-    t0 = ts[0]
-    starts = [None] + [t0 + k for k in range(delay + 1)]
-    current = {s: s for s in set(starts)}  # start state -> current deadline
-    last = vs[0]
-    i = 1
-    n = len(ts)
-    while i < n and len(set(current.values())) > 1:
-        for s, d in current.items():
-            current[s] = _step(d, last, ts[i], vs[i], cancel, delay, None)[0]
-        last = vs[i]
-        i += 1
-    if i < n:
-        shared = next(iter(current.values()))
-        for j in range(i, n):
-            shared, last = _step(shared, last, ts[j], vs[j], cancel, delay, None)
-        current = {s: shared for s in current}
-    return [current[s] for s in starts]
+class _Exits:
+    """Deadline left after a slice, for each state after its first reading:
+    index 0 is 'unset', index k + 1 is ``t_first + k``.  Fed one reading at
+    a time; the candidate states merge quickly, after which one state runs."""
 
+    def __init__(self, t0: int, v0: int, cancel: bool, delay: int):
+        self.cancel, self.delay = cancel, delay
+        self.starts = [None] + [t0 + k for k in range(delay + 1)]
+        self.current = {st: st for st in set(self.starts)}
+        self.last = v0
 
-def _summarise(key: str, cancel: bool, delay: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "__order"])
-        ts, vs = pdf["ts"].tolist(), pdf["vc"].tolist()
-        return pd.DataFrame({key: [pdf[key].iloc[0]], BUCKET: [pdf[BUCKET].iloc[0]], "t_first": [ts[0]],
-                             "v_first": [vs[0]], "v_last": [vs[-1]], "exits": [_exits(ts, vs, cancel, delay)]})
+    def feed(self, t: int, v: int) -> None:
+        for st, d in self.current.items():
+            self.current[st] = _step(d, self.last, t, v, self.cancel, self.delay, None)[0]
+        self.last = v
+        if len(self.current) > 1 and len(set(self.current.values())) == 1:
+            shared = next(iter(self.current.values()))
+            self.current = {st: shared for st in self.current}
 
-    return run
+    def result(self) -> list:
+        return [self.current[st] for st in self.starts]
 
 
 def _deadline(x):
@@ -97,7 +90,48 @@ def _deadline(x):
     return None if x is None or x != x else int(x)
 
 
+def _sorted_groups(batches, group_cols: list[str], columns: list[str]):
+    """Yield ``(group, first_in_group, row)`` over Arrow batches whose rows are
+    sorted by group, so a group may span any number of batches."""
+    current = None
+    for pdf in batches:
+        groups = list(zip(*[pdf[c].tolist() for c in group_cols]))
+        values = list(zip(*[pdf[c].tolist() for c in columns]))
+        for g, row in zip(groups, values):
+            yield g, g != current, row
+            current = g
+
+
+def _summarise(key: str, cancel: bool, delay: int):
+    def run(batches):
+        out = []
+        exits = None
+        group = t0 = v0 = v_last = None
+
+        def flush():
+            out.append((group[0], group[1], t0, v0, v_last, exits.result()))
+
+        for g, first, (t, v) in _sorted_groups(batches, [key, BUCKET], ["ts", "vc"]):
+            if first:
+                if group is not None:
+                    flush()
+                group, t0, v0 = g, t, v
+                exits = _Exits(t, v, cancel, delay)
+            else:
+                exits.feed(t, v)
+            v_last = v
+            if len(out) >= 10_000:
+                yield pd.DataFrame(out, columns=[key, BUCKET, "t_first", "v_first", "v_last", "exits"])
+                out = []
+        if group is not None:
+            flush()
+        yield pd.DataFrame(out, columns=[key, BUCKET, "t_first", "v_first", "v_last", "exits"])
+
+    return run
+
+
 def _stitch(key: str, cancel: bool, delay: int):
+    """Per key, over its slice summaries in order (a few rows per slice)."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(BUCKET)
         k = pdf[key].iloc[0]
@@ -120,34 +154,49 @@ def _stitch(key: str, cancel: bool, delay: int):
     return run
 
 
-def _emit(key: str, cancel: bool, delay: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "__order"])
-        ts, vs = pdf["ts"].tolist(), pdf["vc"].tolist()
-        deadline = _deadline(pdf["start"].iloc[0])
-        last = vs[0]
+def _emit(key: str, cancel: bool, delay: int, from_start: bool):
+    """Alarms of sorted groups.  With ``from_start`` each group resumes from
+    the deadline in its ``start`` column after its first reading (a slice);
+    otherwise it starts from scratch and a pending deadline fires at its end
+    (a whole key)."""
+    def run(batches):
+        keys: list = []
         alarms: list = []
-        for t, v in zip(ts[1:], vs[1:]):
-            deadline, last = _step(deadline, last, t, v, cancel, delay, alarms)
-        return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(alarms), dtype=object),
-                             "alarm_ts": pd.Series(alarms, dtype="int64")})
+        group = deadline = last = None
+
+        def finish():
+            if not from_start and group is not None and deadline is not None:
+                keys.append(group[0])
+                alarms.append(deadline)
+
+        columns = ["ts", "vc", "start"] if from_start else ["ts", "vc"]
+        for g, first, row in _sorted_groups(batches, [key, BUCKET], columns):
+            t, v = row[0], row[1]
+            if first:
+                finish()
+                group = g
+                if from_start:
+                    deadline, last = _deadline(row[2]), v
+                    continue
+                deadline, last = None, None
+            fired: list = []
+            deadline, last = _step(deadline, last, t, v, cancel, delay, fired)
+            keys.extend([g[0]] * len(fired))
+            alarms.extend(fired)
+            if len(alarms) >= 10_000:
+                yield pd.DataFrame({key: pd.Series(keys, dtype=object), "alarm_ts": pd.Series(alarms, dtype="int64")})
+                keys, alarms = [], []
+        finish()
+        yield pd.DataFrame({key: pd.Series(keys, dtype=object), "alarm_ts": pd.Series(alarms, dtype="int64")})
 
     return run
 
 
-def _whole(key: str, cancel: bool, delay: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "__order"])
-        deadline, last = None, None
-        alarms: list = []
-        for t, v in zip(pdf["ts"].tolist(), pdf["vc"].tolist()):
-            deadline, last = _step(deadline, last, t, v, cancel, delay, alarms)
-        if deadline is not None:
-            alarms.append(deadline)
-        return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(alarms), dtype=object),
-                             "alarm_ts": pd.Series(alarms, dtype="int64")})
-
-    return run
+def _in_order(rows: DataFrame, key: str) -> DataFrame:
+    """Rows hash-partitioned by slice and sorted within each partition, so a
+    partition holds whole slices in reading order."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, key, BUCKET).sortWithinPartitions(key, BUCKET, "ts", "__order")
 
 
 def rising_alarms(df: DataFrame, mode: str = "cancel", delay: int = 5, key: str = "sensor_id",
@@ -167,13 +216,13 @@ def rising_alarms(df: DataFrame, mode: str = "cancel", delay: int = 5, key: str
     emit_schema = T.StructType([key_field, T.StructField("alarm_ts", T.LongType())])
     if n_buckets == 1:
         # One slice per key: run each key once from the initial state.
-        return rows.groupBy(key).applyInPandas(_whole(key, cancel, delay), emit_schema)
+        return _in_order(rows, key).mapInPandas(_emit(key, cancel, delay, from_start=False), emit_schema)
 
     summary_schema = T.StructType([key_field, T.StructField(BUCKET, T.LongType()),
                                    T.StructField("t_first", T.LongType()), T.StructField("v_first", T.LongType()),
                                    T.StructField("v_last", T.LongType()),
                                    T.StructField("exits", T.ArrayType(T.LongType()))])
-    summary = rows.groupBy(key, BUCKET).applyInPandas(_summarise(key, cancel, delay), summary_schema)
+    summary = _in_order(rows, key).mapInPandas(_summarise(key, cancel, delay), summary_schema)
 
     plan_schema = T.StructType([key_field, T.StructField(BUCKET, T.LongType()), T.StructField("start", T.LongType()),
                                 T.StructField("kind", T.StringType()), T.StructField("alarm_ts", T.LongType())])
@@ -183,7 +232,7 @@ def rising_alarms(df: DataFrame, mode: str = "cancel", delay: int = 5, key: str
     plan = summary.groupBy(key).applyInPandas(_stitch(key, cancel, delay), plan_schema).checkpoint()
 
     starts = plan.where(F.col("kind") == "start").select(key, BUCKET, "start")
-    in_slice = rows.join(starts, on=[key, BUCKET], how="inner").groupBy(key, BUCKET).applyInPandas(
-        _emit(key, cancel, delay), emit_schema)
+    joined = rows.join(starts, on=[key, BUCKET], how="inner")
+    in_slice = _in_order(joined, key).mapInPandas(_emit(key, cancel, delay, from_start=True), emit_schema)
     at_edges = plan.where(F.col("kind") == "alarm").select(key, "alarm_ts")
     return in_slice.unionByName(at_edges)
