@@ -131,8 +131,8 @@ def top_values_running(df: DataFrame, k: int = 3, key: str = "sensor_id", order:
     Rows are cut into (key, order bucket) slices.  Each slice's own top ``k``
     is small; a per-key pass over those summaries (one row per slice) gives the
     top ``k`` every slice inherits.  Each slice is then scanned in order on its
-    own, seeded with what it inherits, so memory per task stays bounded by the
-    slice size and a hot key is spread over many tasks.
+    own, seeded with what it inherits, streaming through sorted partitions, so
+    memory per task stays bounded and a hot key is spread over many tasks.
     """
     vtype = df.schema[value].dataType
     rows, n_buckets = bucket_order(df.where(F.col(value).isNotNull()), F.col(order), rows_per_bucket)
@@ -157,27 +157,35 @@ def top_values_running(df: DataFrame, k: int = 3, key: str = "sensor_id", order:
 
     out_schema = T.StructType([df.schema[order], df.schema[key], T.StructField(out, T.ArrayType(vtype))])
 
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        seed = pdf["__seed"].iloc[0]
-        current = list(seed) if seed is not None else []
-        results = []
-        for v in pdf[value].tolist():
-            if len(current) < k:
-                current.append(v)
-                current.sort(reverse=True)
-            elif v > current[-1]:
-                current[-1] = v
-                current.sort(reverse=True)
-            results.append(list(current))
-        return pd.DataFrame({order: pdf[order].values, key: pdf[key].values, out: results})
-
+    def scan(batches):
+        # Rows arrive sorted by (key, bucket, order); a slice may span batches.
+        group = None
+        current: list = []
+        for pdf in batches:
+            orders, keys, values = pdf[order].tolist(), pdf[key].tolist(), pdf[value].tolist()
+            buckets, seed_lists = pdf[BUCKET].tolist(), pdf["__seed"].tolist()
+            results = []
+            for kk, b, v, seed in zip(keys, buckets, values, seed_lists):
+                if (kk, b) != group:
+                    group = (kk, b)
+                    current = sorted((int(x) for x in seed), reverse=True) if seed is not None else []
+                if len(current) < k:
+                    current.append(v)
+                    current.sort(reverse=True)
+                elif v > current[-1]:
+                    current[-1] = v
+                    current.sort(reverse=True)
+                results.append(list(current))
+            yield pd.DataFrame({order: orders, key: pd.Series(keys, dtype=object), out: results})
+
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if n_buckets == 1:
         # One slice per key: nothing is inherited.
         seeded_rows = rows.select(order, key, value, BUCKET, F.lit(None).cast(T.ArrayType(vtype)).alias("__seed"))
-        return seeded_rows.groupBy(key, BUCKET).applyInPandas(scan, out_schema)
-    joined = rows.select(order, key, value, BUCKET).join(seeded, on=[key, BUCKET], how="inner")
-    return joined.groupBy(key, BUCKET).applyInPandas(scan, out_schema)
+    else:
+        seeded_rows = rows.select(order, key, value, BUCKET).join(seeded, on=[key, BUCKET], how="inner")
+    ordered = seeded_rows.repartition(n, key, BUCKET).sortWithinPartitions(key, BUCKET, order)
+    return ordered.mapInPandas(scan, out_schema)
 
 
 def max_row_per_key(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "vc",
