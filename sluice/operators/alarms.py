@@ -14,7 +14,7 @@ At the end of the input a pending deadline fires.
 
 The rule is sequential, yet a key holding a large share of the rows is still
 split over many tasks.  Each key's rows are cut into slices along ``ts``
-(:func:`sluice.operators.scan.bucket_order`).  After a slice's first
+(:func:`sluice.operators.scan.bucket_hot_keys`).  After a slice's first
 reading, ``last`` is that reading's level and the deadline is either unset or
 ``t_first + k`` for ``k`` in ``0..delay`` (times are whole seconds): only
 ``delay + 2`` states are possible.  So:
@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.scan import BUCKET, bucket_order
+from sluice.operators.scan import BUCKET, bucket_hot_keys
 from sluice.session import work_dir
 
 
@@ -212,9 +212,9 @@ def rising_alarms(df: DataFrame, mode: str = "cancel", delay: int = 5, key: str
     rows = (df.where(F.col("vc").isNotNull() & F.col(key).isNotNull() & F.col("ts").isNotNull())
             .select(key, F.col("ts").cast("long").alias("ts"), F.col(order).alias("__order"),
                     F.col("vc").cast("long").alias("vc")))
-    rows, n_buckets = bucket_order(rows, F.col("ts"), rows_per_bucket)
+    rows, sliced = bucket_hot_keys(rows, [key], F.col("ts"), rows_per_bucket)
     emit_schema = T.StructType([key_field, T.StructField("alarm_ts", T.LongType())])
-    if n_buckets == 1:
+    if not sliced:
         # One slice per key: run each key once from the initial state.
         return _in_order(rows, key).mapInPandas(_emit(key, cancel, delay, from_start=False), emit_schema)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.scan import BUCKET, Running, bucket_order, running_over
+from sluice.operators.scan import BUCKET, Running, bucket_hot_keys, running_over
 
 
 def running_count(df: DataFrame, key: str = "sensor_id", order: str = "seq", out: str = "n",
@@ -135,7 +135,7 @@ def top_values_running(df: DataFrame, k: int = 3, key: str = "sensor_id", order:
     memory per task stays bounded and a hot key is spread over many tasks.
     """
     vtype = df.schema[value].dataType
-    rows, n_buckets = bucket_order(df.where(F.col(value).isNotNull()), F.col(order), rows_per_bucket)
+    rows, sliced = bucket_hot_keys(df.where(F.col(value).isNotNull()), [key], F.col(order), rows_per_bucket)
 
     w = Window.partitionBy(key, BUCKET).orderBy(F.col(value).desc())
     slice_top = (rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k)
@@ -179,7 +179,7 @@ def top_values_running(df: DataFrame, k: int = 3, key: str = "sensor_id", order:
             yield pd.DataFrame({order: orders, key: pd.Series(keys, dtype=object), out: results})
 
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if n_buckets == 1:
+    if not sliced:
         # One slice per key: nothing is inherited.
         seeded_rows = rows.select(order, key, value, BUCKET, F.lit(None).cast(T.ArrayType(vtype)).alias("__seed"))
     else:

@@ -68,6 +68,48 @@ def bucket_order(
     return df.withColumn(bucket_col, F.coalesce(bucket, F.lit(-1).cast("long"))), k
 
 
+# Keys with more rows than one slice holds are at most rows / rowsPerBucket in
+# number; up to this many are broadcast to every task, beyond it they are
+# joined normally.
+MAX_BROADCAST_HOT_KEYS = 1_000_000
+
+
+def bucket_hot_keys(
+    df: DataFrame,
+    keys: list[str],
+    basis: Column,
+    rows_per_bucket: int | None = None,
+    bucket_col: str = BUCKET,
+) -> tuple[DataFrame, bool]:
+    """Add ``bucket_col``, cutting only hot keys into slices; return whether any
+    key was cut.
+
+    A key with more than ``rows_per_bucket`` rows gets its own equal-width
+    ranges of ``basis`` (about ``rows_per_bucket`` rows each); every other key
+    is one slice (bucket 0).  Such hot keys number at most
+    ``rows / rows_per_bucket``; after counting them, their ranges are broadcast
+    when they are few enough and joined normally otherwise.
+    """
+    if not keys:
+        bucketed, k = bucket_order(df, basis, rows_per_bucket, bucket_col=bucket_col)
+        return bucketed, k > 1
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
+    b = basis.cast("double")
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.min(b).alias("__lo"), F.max(b).alias("__hi"))
+    slices = F.ceil(F.col("__n") / F.lit(rows_per_bucket))
+    width = F.greatest((F.col("__hi") - F.col("__lo")) / slices, F.lit(1e-9)) * (1 + 1e-9)
+    hot = per_key.where(F.col("__n") > rows_per_bucket).select(*keys, F.col("__lo"), width.alias("__w"))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return df.withColumn(bucket_col, F.lit(0).cast("long")), False
+    ranges = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
+    joined = df.join(ranges, on=keys, how="left")
+    bucket = F.when(F.col("__w").isNull(), F.lit(0)).otherwise(
+        F.floor((b - F.col("__lo")) / F.col("__w"))).cast("long")
+    return joined.withColumn(bucket_col, F.coalesce(bucket, F.lit(-1).cast("long"))).drop("__lo", "__w"), True
+
+
 def add_order_bucket(
     df: DataFrame,
     basis: Column,
@@ -175,10 +217,10 @@ def running_over(
     specs: list[Running],
     rows_per_bucket: int | None = None,
 ) -> DataFrame:
-    """Running values per key: with one bucket, plain windows per key;
-    otherwise :func:`bucket_order` then :func:`keyed_running`."""
-    bucketed, k = bucket_order(df, basis, rows_per_bucket=rows_per_bucket)
-    if k == 1:
+    """Running values per key: plain windows per key when no key needs
+    cutting, otherwise :func:`bucket_hot_keys` then :func:`keyed_running`."""
+    bucketed, sliced = bucket_hot_keys(df, keys, basis, rows_per_bucket)
+    if not sliced:
         return keyed_running_whole(df, keys, order, specs)
     return keyed_running(bucketed, keys, order, specs).drop(BUCKET)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.scan import BUCKET, Running, bucket_order, keyed_running
+from sluice.operators.scan import BUCKET, Running, bucket_hot_keys, keyed_running
 from sluice.session import work_dir
 
 
@@ -57,13 +57,13 @@ def sessions(df: DataFrame, keys: list[str], start: Column, end: Column, sums: d
     # (combined before the shuffle), so copies or a burst within one instant
     # cannot pile up in one slice.
     rows = rows.groupBy(*keys, "__s", "__e").agg(*[F.sum(n).alias(n) for n in sums])
-    rows, k = bucket_order(rows, F.col("__s"), rows_per_bucket)
+    rows, sliced = bucket_hot_keys(rows, keys, F.col("__s"), rows_per_bucket)
     w = Window.partitionBy(*keys, BUCKET).orderBy("__s", "__e")
     before = F.max("__e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("__head", F.when(before.isNull() | (F.col("__s") > before), F.col("__s")))
     rows = rows.withColumn("__lss", F.max("__head").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     local = rows.groupBy(*keys, BUCKET, "__lss").agg(F.max("__e").alias("__e"), *[F.sum(n).alias(n) for n in sums])
-    if k == 1:
+    if not sliced:
         # One slice per key: the local sessions are the sessions.
         return local.select(*keys, F.col("__lss").alias("session_start"), F.col("__e").alias("session_end"), *sums)
     # The local sessions feed three steps below; writing them once to the

@@ -46,10 +46,10 @@ SLICED = ["running_max", "running_max_by", "running_count", "running_reduce", "j
 
 @pytest.mark.parametrize("plan,sql", [p for p in PAIRS if p.id in SLICED])
 def test_sliced_scans_match_reference_sql(spark, data_dir, plan, sql):
-    """The same plans with slices of at most 1,500 rows, so that every key is
+    """The same plans with slices of at most 400 rows, so that busy keys are
     cut into many slices and the stitching across slices is exercised."""
     folder = f"{data_dir}/odd"
-    spark.conf.set("spark.sluice.scan.rowsPerBucket", "1500")
+    spark.conf.set("spark.sluice.scan.rowsPerBucket", "400")
     try:
         got = as_bag(plan(spark, folder).collect())
     finally:
