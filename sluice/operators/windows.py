@@ -45,7 +45,8 @@ def sessions(df: DataFrame, keys: list[str], start: Column, end: Column, sums: d
     earlier row's end; touching spans join.  ``session_end`` is the largest
     end in the session.  Rows whose start is null are dropped.
 
-    Raw rows are shuffled and sorted once, by (key, bucket of ``start``).
+    Raw rows are shuffled once, by (key, slice of ``start``), and identical
+    spans are folded right after the shuffle.
     Each slice is folded into local sessions with window functions and an
     aggregate that needs no further shuffle; that table is checkpointed.
     Local sessions that continue a session from an earlier slice are then
@@ -53,16 +54,19 @@ def sessions(df: DataFrame, keys: list[str], start: Column, end: Column, sums: d
     """
     rows = df.where(start.isNotNull()).select(
         *keys, start.alias("__s"), end.alias("__e"), *[c.alias(n) for n, c in sums.items()])
-    # Rows with the same key and span always share a session: fold them first
-    # (combined before the shuffle), so copies or a burst within one instant
-    # cannot pile up in one slice.
-    rows = rows.groupBy(*keys, "__s", "__e").agg(*[F.sum(n).alias(n) for n in sums])
     rows, sliced = bucket_hot_keys(rows, keys, F.col("__s"), rows_per_bucket)
-    w = Window.partitionBy(*keys, BUCKET).orderBy("__s", "__e")
+    # One shuffle by (key, slice).  Rows with the same key and span always
+    # share a session, so they are folded right after it, in the same stage:
+    # copies or a burst within one instant never reach the sort as many rows.
+    # Without hot keys the slice is a constant; partition by the key alone so
+    # every later step reuses that one partitioning.
+    part = [*keys, BUCKET] if sliced else list(keys)
+    rows = rows.repartition(*part).groupBy(*part, "__s", "__e").agg(*[F.sum(n).alias(n) for n in sums])
+    w = Window.partitionBy(*part).orderBy("__s", "__e")
     before = F.max("__e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("__head", F.when(before.isNull() | (F.col("__s") > before), F.col("__s")))
     rows = rows.withColumn("__lss", F.max("__head").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    local = rows.groupBy(*keys, BUCKET, "__lss").agg(F.max("__e").alias("__e"), *[F.sum(n).alias(n) for n in sums])
+    local = rows.groupBy(*part, "__lss").agg(F.max("__e").alias("__e"), *[F.sum(n).alias(n) for n in sums])
     if not sliced:
         # One slice per key: the local sessions are the sessions.
         return local.select(*keys, F.col("__lss").alias("session_start"), F.col("__e").alias("session_end"), *sums)
