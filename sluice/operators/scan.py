@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.session import work_dir
+
 # Rows a single (key, bucket) slice may hold before the ordering axis is cut
 # into more buckets.  Sized so one slice sorts comfortably in one task; a
 # deployment can change it with the session setting below.
@@ -100,6 +102,10 @@ def bucket_hot_keys(
     slices = F.ceil(F.col("__n") / F.lit(rows_per_bucket))
     width = F.greatest((F.col("__hi") - F.col("__lo")) / slices, F.lit(1e-9)) * (1 + 1e-9)
     hot = per_key.where(F.col("__n") > rows_per_bucket).select(*keys, F.col("__lo"), width.alias("__w"))
+    # The hot-key table is small; writing it once means the per-key aggregate
+    # over all rows runs once for both the size check and the join.
+    work_dir(df.sparkSession)
+    hot = hot.checkpoint()
     n_hot = hot.count()
     if n_hot == 0:
         return df.withColumn(bucket_col, F.lit(0).cast("long")), False
