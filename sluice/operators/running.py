@@ -89,11 +89,22 @@ def count_window_sliding(df: DataFrame, size: int = 5, slide: int = 2, key: str
     rows or fewer.  Returns ``key, row_no, <first>, vc_sum``; ``first`` is
     taken from the oldest row of the window.
 
-    Each row is copied into the at most ``ceil(size / slide)`` windows that
-    contain it, so every window is a tiny group and no key is serialised.
+    Without hot keys this is one window pass per key.  Otherwise each row is
+    copied into the at most ``ceil(size / slide)`` windows that contain it, so
+    every window is a tiny group and no key is serialised.
     """
     if size < slide:
         raise ValueError("size must be at least slide")
+    _, sliced = bucket_hot_keys(df, [key], F.col(order), rows_per_bucket)
+    if not sliced:
+        # No hot key: one window pass per key computes every window directly.
+        w = Window.partitionBy(key).orderBy(order)
+        last = w.rowsBetween(-(size - 1), Window.currentRow)
+        direct = df.select(key, F.row_number().over(w).alias("row_no"),
+                           F.first(first).over(last).alias(first),
+                           F.sum(F.col(value).cast("long")).over(last).alias("vc_sum"))
+        return direct.where(F.col("row_no") % slide == 0).select(
+            key, F.col("row_no").cast("long").alias("row_no"), first, "vc_sum")
     n = running_count(df, key, order, "__n", rows_per_bucket)
     first_end = F.col("__n") + F.pmod(F.lit(slide) - F.pmod(F.col("__n"), F.lit(slide)), F.lit(slide))
     ends = F.sequence(first_end, F.col("__n") + (size - 1), F.lit(slide).cast("long"))
