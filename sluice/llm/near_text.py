@@ -135,7 +135,8 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, seed: int = 0) -> Dat
             .select("table", "sketch", F.negative("hub.low").alias("hub")))
     pairs = stored(members.join(hubs, ["table", "sketch"]).where("id <> hub").select("id", "hub").distinct())
     named = pairs.select("id").union(pairs.select("hub")).distinct()
-    words = stored(known.select(F.col("doc_id").alias("id"), "text").join(named, "id")
+    # Texts are shuffled by id at every size; broadcasting few ids would only change the plan as they grow.
+    words = stored(known.select(F.col("doc_id").alias("id"), "text").join(named.hint("merge"), "id")
                    .select("id", word_ids(F.col("text")).alias("words")))
     links = (pairs.join(words, "id").withColumnRenamed("words", "left")
              .join(words.select(F.col("id").alias("hub"), F.col("words").alias("right")), "hub")
@@ -151,4 +152,4 @@ def one_of_each(docs: DataFrame, least: float = 0.8, seed: int = 0) -> DataFrame
     """``docs`` with one document of each class: the one with the smallest id, and one row of it."""
     kept = duplicate_classes(docs, least, seed).where("doc_id = class_id").select(F.col("doc_id").alias("kept_id"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("key"))
-    return rows.join(kept, F.col("key") == F.col("kept_id"), "left_semi").dropDuplicates(["key"]).select("doc.*")
+    return rows.join(kept.hint("merge"), F.col("key") == F.col("kept_id"), "left_semi").dropDuplicates(["key"]).select("doc.*")
