@@ -54,7 +54,9 @@ class Model:
         """Score what was seen three times or more; rows are numbered from ``first``."""
         few = min(3, max(map(sum, counts.values()), default=0))
         counts = {key: n for key, n in counts.items() if sum(n) >= few}
-        seen = np.array([*counts.values()], dtype=np.int64).reshape(len(counts), -1 if counts else 0)
+        if not counts:
+            return {}, np.zeros((0, 0), dtype=np.float32)
+        seen = np.array([*counts.values()])
         logs = np.log((seen + 0.5) / (seen.sum(axis=0) + 0.5 * len(counts)))
         return {key: i for i, key in enumerate(counts, first)}, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
 

@@ -57,7 +57,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     Repeated rows are treated alike.  An empty table gives an empty result.
     """
     here = F.struct("doc_id", "row", "pos")
-    removed = (_lines(docs).join(boilerplate_lines(docs, min_sites), "line")
+    # Joined from storage, so that a very common line can be split over many tasks.
+    removed = (_lines(docs).join(stored(boilerplate_lines(docs, min_sites)).hint("merge"), "line")
                .where(~F.col("first").eqNullSafe(here))
                .groupBy("doc_id", "row").agg(F.sort_array(F.collect_set("pos")).alias("at"))
                # One byte per line up to the last removed one: 1 removes it.
