@@ -32,7 +32,7 @@ def register_split(spark: SparkSession, name: str = SPLIT_FUNCTION, sep: str = "
     if len(sep) != 1 or sep in "\\'":
         raise ValueError("sep must be one plain character")
     esc = "\\\\" + sep if not sep.isalnum() else sep
-    trimmed = f"regexp_replace(s, '{esc}+$', '')"
+    trimmed = f"trim(TRAILING '{sep}' FROM s)"
     body = (f"CASE WHEN s = '' THEN array('') WHEN {trimmed} = '' THEN array() "
             f"ELSE split({trimmed}, '{esc}', -1) END")
     spark.sql(

@@ -14,21 +14,15 @@ from pyspark.sql import functions as F
 
 
 def split_keep_leading(text: Column | str, sep: str = " ") -> Column:
-    """Split ``text`` at every occurrence of the literal ``sep``.
+    """Split ``text`` at every occurrence of the character ``sep``.
 
     Returns an array column; a null input gives null.
     """
     col = F.col(text) if isinstance(text, str) else text
     pattern = re.escape(sep)
-    stripped = F.regexp_replace(col, f"(?:{pattern})+$", "")
+    stripped = F.rtrim(col, F.lit(sep))
     return (
         F.when(col == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, pattern, -1))
     )
-
-
-def code_points(text: Column | str) -> Column:
-    """Number of Unicode code points; an emoji counts one, null stays null."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.length(col)

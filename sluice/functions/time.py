@@ -1,4 +1,4 @@
-"""Event-time helpers: unit conversion and epoch-aligned window bounds."""
+"""UTC date and hour of epoch seconds."""
 
 from __future__ import annotations
 
@@ -6,24 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def seconds_to_ts(seconds: Column | str) -> Column:
-    """Epoch seconds (BIGINT) to a UTC timestamp."""
-    col = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.timestamp_seconds(col)
-
-
-def millis_to_ts(millis: Column | str) -> Column:
-    """Epoch milliseconds (BIGINT) to a UTC timestamp."""
-    col = F.col(millis) if isinstance(millis, str) else millis
-    return F.timestamp_millis(col)
-
-
-def window_start_seconds(seconds: Column | str, size_s: int) -> Column:
-    """Start, in epoch seconds, of the epoch-aligned window of ``size_s``."""
-    col = F.col(seconds) if isinstance(seconds, str) else seconds
-    return col - F.pmod(col, F.lit(size_s))
-
-
 def utc_date(seconds: Column | str) -> Column:
     """UTC calendar date of epoch seconds, whatever the session time zone."""
     col = F.col(seconds) if isinstance(seconds, str) else seconds

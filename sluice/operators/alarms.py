@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.scan import BUCKET, bucket_hot_keys
+from sluice.operators.scan import BUCKET, bucket_hot_keys, join_on
 from sluice.session import work_dir
 
 
@@ -232,7 +232,7 @@ def rising_alarms(df: DataFrame, mode: str = "cancel", delay: int = 5, key: str
     plan = summary.groupBy(key).applyInPandas(_stitch(key, cancel, delay), plan_schema).checkpoint()
 
     starts = plan.where(F.col("kind") == "start").select(key, BUCKET, "start")
-    joined = rows.join(starts, on=[key, BUCKET], how="inner")
+    joined = join_on(rows, starts, [key, BUCKET], "inner")
     in_slice = _in_order(joined, key).mapInPandas(_emit(key, cancel, delay, from_start=True), emit_schema)
     at_edges = plan.where(F.col("kind") == "alarm").select(key, "alarm_ts")
     return in_slice.unionByName(at_edges)

@@ -83,14 +83,7 @@ def _mode(value):
     return F.when(value == "1", F.lit("1")).when(value == "0", F.lit("0")).otherwise(F.lit("other"))
 
 
-# Control tables up to this many change points are collected as a sorted
-# split list and looked up by binary search inside each task (no shuffle of
-# the readings).  Larger control tables take the merge-scan path.
-MAX_BROADCAST_CONTROLS = 200_000
-
-
 def apply_controls(data: DataFrame, controls: DataFrame, time: str = "ts",
-                   max_broadcast: int = MAX_BROADCAST_CONTROLS,
                    rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``mode``: the value of the control in force at each row's ``time``.
 
@@ -98,44 +91,15 @@ def apply_controls(data: DataFrame, controls: DataFrame, time: str = "ts",
     equal ``ts`` the larger ``ctl_id`` wins.  ``mode`` is ``'1'`` or ``'0'``
     when that control's value is exactly so, else ``'other'`` (also before
     any control).
+
+    The last control is carried forward over the distinct instants of both
+    tables, which is far less than all rows, and joined back by instant.
     """
-    latest = (controls.groupBy("ts").agg(F.max_by("value", "ctl_id").alias("value")))
-    n_points = latest.count()
-    if n_points <= max_broadcast:
-        return _apply_controls_lookup(data, latest, time)
-    return _apply_controls_merge(data, latest, time, rows_per_bucket)
-
-
-def _apply_controls_lookup(data: DataFrame, latest: DataFrame, time: str) -> DataFrame:
-    from pyspark.ml.feature import Bucketizer
-
-    points = latest.orderBy("ts").collect()
-    if not points:
-        return data.withColumn("mode", F.lit("other"))
-    splits = [float("-inf")] + [float(r["ts"]) for r in points] + [float("inf")]
-    modes = ["other"] + [("1" if r["value"] == "1" else "0" if r["value"] == "0" else "other") for r in points]
-    bucketizer = Bucketizer(splits=splits, inputCol="__t", outputCol="__idx", handleInvalid="keep")
-    looked = bucketizer.transform(data.withColumn("__t", F.col(time).cast("double")))
-    table = F.array(*[F.lit(m) for m in modes])
-    mode = F.when(F.col("__idx").isNull(), F.lit("other")).otherwise(
-        F.element_at(table, F.col("__idx").cast("int") + 1))
-    return looked.withColumn("mode", mode).drop("__t", "__idx")
-
-
-def _apply_controls_merge(data: DataFrame, latest: DataFrame, time: str, rows_per_bucket: int | None) -> DataFrame:
-    ctl = latest.select(F.col("ts").alias("__time"), F.lit(0).alias("__kind"), _mode(F.col("value")).alias("__m"))
-    rows = data.withColumn("__time", F.col(time)).withColumn("__kind", F.lit(1)).withColumn("__m", F.lit(None).cast("string"))
-    rows = rows.withColumn("__rid", F.monotonically_increasing_id())
-    ctl = ctl.withColumn("__rid", F.lit(None).cast("long"))
-    for c in data.columns:
-        ctl = ctl.withColumn(c, F.lit(None).cast(data.schema[c].dataType))
-    merged = rows.unionByName(ctl)
-    # Within one second, controls sort before readings: a control applies from its own instant.
-    scanned = running_over(
-        merged, [], [F.col("__time"), F.col("__kind"), F.col("__rid")], F.col("__time"),
-        [Running("__ctl_key", "max",
-                 F.when(F.col("__kind") == 0, F.struct(F.col("__time"), F.col("__m"))))],
-        rows_per_bucket)
-    out = scanned.where(F.col("__kind") == 1).withColumn(
-        "mode", F.coalesce(F.col("__ctl_key.__m"), F.lit("other")))
-    return out.select(*data.columns, "mode")
+    latest = controls.groupBy("ts").agg(F.max_by("value", "ctl_id").alias("value"))
+    points = latest.select(F.col("ts").alias("__time"), F.struct("ts", _mode(F.col("value")).alias("mode")).alias("__ctl"))
+    instants = (data.select(F.col(time).alias("__time"), F.lit(None).cast(points.schema["__ctl"].dataType).alias("__ctl"))
+                .unionByName(points).groupBy("__time").agg(F.max("__ctl").alias("__ctl")))
+    carried = running_over(instants, [], ["__time"], F.col("__time"), [Running("__now", "max", F.col("__ctl"))],
+                           rows_per_bucket).select("__time", F.col("__now.mode").alias("__mode"))
+    return (data.join(carried, data[time] == carried["__time"], "left")
+            .select(*data.columns, F.coalesce("__mode", F.lit("other")).alias("mode")))

@@ -21,7 +21,8 @@ def partition_by_key(df: DataFrame, keys: list[str], partitions: int | None = No
     return df.repartition(n, *keys).withColumn("part", F.spark_partition_id())
 
 
-def spread_rows(df: DataFrame, partitions: int) -> DataFrame:
+def spread_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows round-robin over ``partitions`` regardless of keys and add
     ``part``; partition sizes differ by at most the number of input splits."""
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(partitions).withColumn("part", F.spark_partition_id())

@@ -7,14 +7,10 @@ large share of the rows is still processed by many tasks.
 
 from __future__ import annotations
 
-import heapq
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sluice.operators.scan import BUCKET, Running, bucket_hot_keys, running_over
+from sluice.operators.scan import Running, bucket_hot_keys, keyed_running, keyed_running_whole, running_over
 
 
 def running_count(df: DataFrame, key: str = "sensor_id", order: str = "seq", out: str = "n",
@@ -129,74 +125,25 @@ def top_values_final(df: DataFrame, k: int = 3, key: str = "sensor_id", value: s
     return top.groupBy(key).agg(F.sort_array(F.collect_list(value), asc=False).alias(out))
 
 
-def _merge_topk(current: list, values, k: int) -> list:
-    merged = heapq.nlargest(k, list(current) + list(values))
-    return merged
-
-
 def top_values_running(df: DataFrame, k: int = 3, key: str = "sensor_id", order: str = "seq",
                        value: str = "vc", out: str = "top3",
                        rows_per_bucket: int | None = None) -> DataFrame:
     """After each row, the key's ``k`` largest values so far, descending.
 
-    Rows are cut into (key, order bucket) slices.  Each slice's own top ``k``
-    is small; a per-key pass over those summaries (one row per slice) gives the
-    top ``k`` every slice inherits.  Each slice is then scanned in order on its
-    own, seeded with what it inherits, streaming through sorted partitions, so
-    memory per task stays bounded and a hot key is spread over many tasks.
+    The largest value is a running maximum.  Whatever it does not keep, the
+    smaller of the new value and the maximum before it, is passed down, and the
+    running maximum of that is the second largest; and so on.
     """
-    vtype = df.schema[value].dataType
-    rows, sliced = bucket_hot_keys(df.where(F.col(value).isNotNull()), [key], F.col(order), rows_per_bucket)
-
-    w = Window.partitionBy(key, BUCKET).orderBy(F.col(value).desc())
-    slice_top = (rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k)
-                 .groupBy(key, BUCKET).agg(F.collect_list(value).alias("__slice_top")))
-
-    seed_schema = T.StructType([df.schema[key], T.StructField(BUCKET, T.LongType()),
-                                T.StructField("__seed", T.ArrayType(vtype))])
-
-    def seeds(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET)
-        carried: list = []
-        out_seeds = []
-        for tops in pdf["__slice_top"]:
-            out_seeds.append(list(carried))
-            carried = _merge_topk(carried, tops, k)
-        return pd.DataFrame({key: pdf[key].values, BUCKET: pdf[BUCKET].values, "__seed": out_seeds})
-
-    seeded = slice_top.groupBy(key).applyInPandas(seeds, seed_schema)
-
-    out_schema = T.StructType([df.schema[order], df.schema[key], T.StructField(out, T.ArrayType(vtype))])
-
-    def scan(batches):
-        # Rows arrive sorted by (key, bucket, order); a slice may span batches.
-        group = None
-        current: list = []
-        for pdf in batches:
-            orders, keys, values = pdf[order].tolist(), pdf[key].tolist(), pdf[value].tolist()
-            buckets, seed_lists = pdf[BUCKET].tolist(), pdf["__seed"].tolist()
-            results = []
-            for kk, b, v, seed in zip(keys, buckets, values, seed_lists):
-                if (kk, b) != group:
-                    group = (kk, b)
-                    current = sorted((int(x) for x in seed), reverse=True) if seed is not None else []
-                if len(current) < k:
-                    current.append(v)
-                    current.sort(reverse=True)
-                elif v > current[-1]:
-                    current[-1] = v
-                    current.sort(reverse=True)
-                results.append(list(current))
-            yield pd.DataFrame({order: orders, key: pd.Series(keys, dtype=object), out: results})
-
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not sliced:
-        # One slice per key: nothing is inherited.
-        seeded_rows = rows.select(order, key, value, BUCKET, F.lit(None).cast(T.ArrayType(vtype)).alias("__seed"))
-    else:
-        seeded_rows = rows.select(order, key, value, BUCKET).join(seeded, on=[key, BUCKET], how="inner")
-    ordered = seeded_rows.repartition(n, key, BUCKET).sortWithinPartitions(key, BUCKET, order)
-    return ordered.mapInPandas(scan, out_schema)
+    rows, sliced = bucket_hot_keys(df.where(F.col(value).isNotNull()).select(order, key, F.col(value).alias("__v0")),
+                                   [key], F.col(order), rows_per_bucket)
+    scan = keyed_running if sliced else keyed_running_whole
+    for i in range(k):
+        level = F.col(f"__v{i}")
+        rows = scan(rows, [key], [order], [Running(f"__top{i}", "max", level),
+                                           Running(f"__before{i}", "max", level, inclusive=False)])
+        passed = F.when(F.col(f"__before{i}").isNotNull(), F.least(level, f"__before{i}"))
+        rows = rows.withColumn(f"__v{i + 1}", passed)
+    return rows.select(order, key, F.array_compact(F.array(*[F.col(f"__top{i}") for i in range(k)])).alias(out))
 
 
 def max_row_per_key(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "vc",

@@ -14,12 +14,11 @@ before it.  Joining that prefix back and combining it with the slice-local
 value yields the exact running value.
 
 Only associative running values are offered: sum, max, min, the first row's
-value and the previous row's value.  The summary has at most ``max_buckets`` rows per key.
+value and the previous row's value. 
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,48 +31,29 @@ from sluice.session import work_dir
 # deployment can change it with the session setting below.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 ROWS_PER_BUCKET_CONF = "spark.sluice.scan.rowsPerBucket"
-DEFAULT_MAX_BUCKETS = 100_000
 BUCKET = "__bucket"
 
 
-def bucket_order(
-    df: DataFrame,
-    basis: Column,
-    rows_per_bucket: int | None = None,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-    bucket_col: str = BUCKET,
-) -> tuple[DataFrame, int]:
-    """Add ``bucket_col``: equal-width ranges of the numeric ``basis`` column,
-    and return the number of buckets used.
+def _rows_per_bucket(df: DataFrame, given: int | None) -> int:
+    return given or int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
 
-    ``basis`` must never decrease along the scan order (for instance the first
-    ordering column).  One small aggregate finds its range and the row count;
-    the number of buckets grows with the rows so each slice stays bounded.
-    A single bucket means every key fits one slice and no stitching is needed.
-    ``rows_per_bucket`` defaults to the session setting
-    ``spark.sluice.scan.rowsPerBucket``, else 2,000,000.
+
+def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on equal ``keys`` where null equals null; the keys come from ``left``."""
+    named = right.select(*[F.col(k).alias(f"__right_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    same = [left[k].eqNullSafe(named[f"__right_{k}"]) for k in keys]
+    return left.join(named, same, how).drop(*[f"__right_{k}" for k in keys])
+
+
+def _cut(basis: Column, cuts: Column) -> Column:
+    """How many of the sorted ``cuts`` lie below ``basis``: equal values share a slice.
+
+    The cuts are searched in two steps of about the square root of their number.
     """
-    if rows_per_bucket is None:
-        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
-    stats = df.select(basis.cast("double").alias("b")).agg(
-        F.min("b").alias("lo"), F.max("b").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if not n or lo is None:
-        return df.withColumn(bucket_col, F.lit(0).cast("long")), 1
-    k = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    if k == 1:
-        return df.withColumn(bucket_col, F.lit(0).cast("long")), 1
-    width = (hi - lo) / k if hi > lo else 1.0
-    width = width * (1 + 1e-9) or 1.0
-    bucket = F.floor((basis.cast("double") - F.lit(lo)) / F.lit(width)).cast("long")
-    return df.withColumn(bucket_col, F.coalesce(bucket, F.lit(-1).cast("long"))), k
-
-
-# Keys with more rows than one slice holds are at most rows / rowsPerBucket in
-# number; up to this many are broadcast to every task, beyond it they are
-# joined normally.
-MAX_BROADCAST_HOT_KEYS = 1_000_000
+    step = F.ceil(F.sqrt(F.size(cuts) + 1)).cast("int")
+    coarse = F.size(F.filter(F.sequence(F.lit(1), F.floor(F.size(cuts) / step).cast("int") + 1),
+                             lambda i: F.coalesce(F.get(cuts, i * step - 1) < basis, F.lit(False))))
+    return (coarse * step + F.size(F.filter(F.slice(cuts, coarse * step + 1, step), lambda c: c < basis))).cast("long")
 
 
 def bucket_hot_keys(
@@ -86,45 +66,37 @@ def bucket_hot_keys(
     """Add ``bucket_col``, cutting only hot keys into slices; return whether any
     key was cut.
 
-    A key with more than ``rows_per_bucket`` rows gets its own equal-width
-    ranges of ``basis`` (about ``rows_per_bucket`` rows each); every other key
-    is one slice (bucket 0).  Such hot keys number at most
-    ``rows / rows_per_bucket``; after counting them, their ranges are broadcast
-    when they are few enough and joined normally otherwise.
+    ``basis`` must never decrease along the scan order (for instance the first
+    ordering column).  A key with more than ``rows_per_bucket`` rows is cut at
+    approximate quantiles of ``basis``, so its slices hold about that many rows
+    however unevenly the values lie; rows with equal values stay together.
+    Every other key is one slice.  ``keys=[]`` cuts the whole table.
+    ``rows_per_bucket`` defaults to the session setting
+    ``spark.sluice.scan.rowsPerBucket``, else 2,000,000.
     """
     if not keys:
-        bucketed, k = bucket_order(df, basis, rows_per_bucket, bucket_col=bucket_col)
-        return bucketed, k > 1
-    if rows_per_bucket is None:
-        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
+        cut, sliced = bucket_hot_keys(df.withColumn("__whole", F.lit(0)), ["__whole"], basis, rows_per_bucket, bucket_col)
+        return cut.drop("__whole"), sliced
+    target = _rows_per_bucket(df, rows_per_bucket)
     b = basis.cast("double")
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.min(b).alias("__lo"), F.max(b).alias("__hi"))
-    slices = F.ceil(F.col("__n") / F.lit(rows_per_bucket))
-    width = F.greatest((F.col("__hi") - F.col("__lo")) / slices, F.lit(1e-9)) * (1 + 1e-9)
-    hot = per_key.where(F.col("__n") > rows_per_bucket).select(*keys, F.col("__lo"), width.alias("__w"))
-    # The hot-key table is small; writing it once means the per-key aggregate
-    # over all rows runs once for both the size check and the join.
+    # The hot-key tables are small; writing them once means each aggregate
+    # over all rows runs once for both the check and the join.
     work_dir(df.sparkSession)
-    hot = hot.checkpoint()
-    n_hot = hot.count()
-    if n_hot == 0:
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > target)
+           .withColumn("__slices", F.ceil(F.col("__n") / target)).drop("__n").checkpoint())
+    most = hot.agg(F.max("__slices")).first()[0]
+    if not most:
         return df.withColumn(bucket_col, F.lit(0).cast("long")), False
-    ranges = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
-    joined = df.join(ranges, on=keys, how="left")
-    bucket = F.when(F.col("__w").isNull(), F.lit(0)).otherwise(
-        F.floor((b - F.col("__lo")) / F.col("__w"))).cast("long")
-    return joined.withColumn(bucket_col, F.coalesce(bucket, F.lit(-1).cast("long"))).drop("__lo", "__w"), True
-
-
-def add_order_bucket(
-    df: DataFrame,
-    basis: Column,
-    rows_per_bucket: int | None = None,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-    bucket_col: str = BUCKET,
-) -> DataFrame:
-    """:func:`bucket_order` without the bucket count."""
-    return bucket_order(df, basis, rows_per_bucket, max_buckets, bucket_col)[0]
+    rows = join_on(df.select(*keys, b.alias("__b")), hot, keys, "inner")
+    quantiles = F.percentile_approx("__b", [i / most for i in range(1, most)], max(10_000, 20 * most))
+    # Keys with fewer slices than the hottest one take every so many of the cuts.
+    own = F.transform(F.sequence(F.lit(1), F.col("__slices") - 1),
+                      lambda j: F.get(F.col("__all"), (F.round(j * most / F.col("__slices")) - 1).cast("int")))
+    cuts = (rows.groupBy(*keys, "__slices").agg(quantiles.alias("__all"))
+            .select(*keys, F.array_distinct(own).alias("__cuts")).checkpoint())
+    joined = join_on(df, cuts, keys, "left")
+    bucket = F.when(F.col("__cuts").isNull(), F.lit(0)).when(b.isNull(), F.lit(-1)).otherwise(_cut(b, F.col("__cuts")))
+    return joined.withColumn(bucket_col, bucket.cast("long")).drop("__cuts"), True
 
 
 @dataclass(frozen=True)
@@ -150,9 +122,9 @@ def keyed_running(
 ) -> DataFrame:
     """Add one column per ``Running`` spec, computed per key in ``order``.
 
-    ``df`` must carry ``bucket_col`` from :func:`bucket_order`.  ``order``
+    ``df`` must carry ``bucket_col`` from :func:`bucket_hot_keys`.  ``order``
     must be unique within a key for ``prev`` and for exclusive frames to be
-    well defined.  ``keys`` must not be null; ``keys=[]`` scans the whole table.
+    well defined.  A null key is a key; ``keys=[]`` scans the whole table.
     """
     slice_keys = [*keys, bucket_col]
     local_w = Window.partitionBy(*slice_keys).orderBy(*order)
@@ -195,7 +167,7 @@ def keyed_running(
             prefix_cols.append(agg_fn[s.kind](tv).over(before).alias(pv))
     prefix = summary.select(*slice_keys, *prefix_cols)
 
-    out = local.join(prefix, on=slice_keys, how="left")
+    out = join_on(local, prefix, slice_keys, "left")
     for s in specs:
         lv, pv = F.col(f"__lv_{s.name}"), F.col(f"__pv_{s.name}")
         if s.kind == "prev":

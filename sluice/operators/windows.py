@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.scan import BUCKET, Running, bucket_hot_keys, keyed_running
+from sluice.operators.scan import BUCKET, Running, bucket_hot_keys, join_on, keyed_running
 from sluice.session import work_dir
 
 
@@ -78,7 +78,7 @@ def sessions(df: DataFrame, keys: list[str], start: Column, end: Column, sums: d
     slice_end = local.groupBy(*keys, BUCKET).agg(F.max("__e").alias("__slice_e"))
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     incoming = slice_end.select(*keys, BUCKET, F.max("__slice_e").over(by_bucket).alias("__pe_in"))
-    local = local.join(incoming, on=[*keys, BUCKET], how="left")
+    local = join_on(local, incoming, [*keys, BUCKET], "left")
     opens = F.col("__pe_in").isNull() | (F.col("__lss") > F.col("__pe_in"))
     local = local.withColumn("__ghead", F.when(opens, F.col("__lss")))
     tagged = keyed_running(local, keys, [BUCKET, "__lss"], [Running("session_start", "max", F.col("__ghead"))])

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import joins, traffic
-from sluice.operators.sketches import approx_quantiles
 from sluice.sources.tables import read_table
 
 
@@ -96,9 +95,7 @@ def payment_delay_hourly(spark: SparkSession, folder: str) -> DataFrame:
     per_order = joins.order_timeouts(_orders(spark, folder)).withColumn(
         "__h", F.col("create_ts") - F.pmod(F.col("create_ts"), F.lit(3600))).withColumn(
         "delay_s", F.col("pay_ts") - F.col("create_ts"))
-    counts = per_order.groupBy("__h").agg(F.count(F.lit(1)).alias("created"), F.count("pay_ts").alias("paid"))
-    delays = approx_quantiles(per_order.where(F.col("delay_s").isNotNull()), ["__h"], "delay_s",
-                              {"p50_delay_s": 0.5, "p95_delay_s": 0.95})
-    joined = counts.join(delays, on="__h", how="left")
-    return joined.select(F.timestamp_seconds("__h").alias("window_start"), "created", "paid",
-                         "p50_delay_s", "p95_delay_s")
+    delay = F.percentile_approx("delay_s", [0.5, 0.95], 10_000)
+    hourly = per_order.groupBy("__h").agg(F.count(F.lit(1)).alias("created"), F.count("pay_ts").alias("paid"), delay.alias("d"))
+    return hourly.select(F.timestamp_seconds("__h").alias("window_start"), "created", "paid",
+                         F.get("d", F.lit(0)).alias("p50_delay_s"), F.get("d", F.lit(1)).alias("p95_delay_s"))

@@ -172,8 +172,8 @@ def partition_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return _partition_by_key(_clicks(spark, folder), ["province", "ad_id"])
 
 
-def shuffle_rows(spark: SparkSession, folder: str, partitions: int = 8) -> DataFrame:
-    """Behaviour rows spread evenly over ``partitions``, tagged with their partition."""
+def shuffle_rows(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """Behaviour rows spread evenly over ``partitions`` (by default as many as a shuffle has), tagged with their partition."""
     return spread_rows(_behavior(spark, folder), partitions)
 
 

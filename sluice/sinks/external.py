@@ -1,8 +1,8 @@
 """Sinks for readings: message topic, key-value store, search index, JDBC table.
 
 Each streaming sink works per micro-batch.  The key-value and search sinks
-first reduce a batch to the latest reading per sensor (largest ``seq``), then
-write from every partition in bulk through a client made on the executor by
+keep the latest reading per sensor (largest ``seq``) and write what changed,
+from every partition in bulk, through a client made on the executor by
 ``client_factory``; writes are by key, so a replayed batch leaves the same
 content.  The topic and JDBC sinks append and are at-least-once.
 """
@@ -70,6 +70,22 @@ def _chunks(rows: Iterable, size: int) -> Iterator[list]:
         yield chunk
 
 
+def _write_latest(readings: DataFrame, make_writer: Callable[[], Callable[[list[tuple[str, str]]], None]],
+                  checkpoint: str, chunk_size: int, trigger: dict | None) -> StreamingQuery:
+    """Write each sensor's latest payload whenever it changes.
+
+    The latest reading is kept in the query's state, one row per sensor, so a
+    batch that brings only older readings leaves newer content in place.
+    """
+    def send(rows: Iterator) -> None:
+        write = make_writer()
+        for chunk in _chunks(((r["sensor_id"], r["payload"]) for r in rows), chunk_size):
+            write(chunk)
+
+    changes = latest_payload_per_sensor(readings).writeStream.outputMode("update")
+    return start(changes.foreachBatch(lambda batch, batch_id: batch.foreachPartition(send)), checkpoint, trigger)
+
+
 def write_latest_values(readings: DataFrame, client_factory: Callable[[], KeyValueClient], checkpoint: str,
                         chunk_size: int = 500, trigger: dict | None = None) -> StreamingQuery:
     """Keep each sensor's latest reading as a JSON value under its id.
@@ -78,34 +94,18 @@ def write_latest_values(readings: DataFrame, client_factory: Callable[[], KeyVal
     Redis client for the configured address; values are written with
     pipelined ``SET`` in chunks of ``chunk_size``.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_payload_per_sensor(batch)
-
-        def send(rows: Iterator) -> None:
-            client = client_factory()
-            for chunk in _chunks(((r["sensor_id"], r["payload"]) for r in rows), chunk_size):
-                client.set_many(chunk)
-
-        latest.foreachPartition(send)
-
-    return start(readings.writeStream.foreachBatch(write), checkpoint, trigger)
+    return _write_latest(readings, lambda: client_factory().set_many, checkpoint, chunk_size, trigger)
 
 
 def write_documents(readings: DataFrame, client_factory: Callable[[], DocumentClient], index: str, checkpoint: str,
                     chunk_size: int = 500, trigger: dict | None = None) -> StreamingQuery:
     """Upsert one search document per sensor (id = sensor id, source = its
     latest reading's JSON) with one bulk request per chunk of a partition."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_payload_per_sensor(batch)
+    def make_writer() -> Callable[[list[tuple[str, str]]], None]:
+        client = client_factory()
+        return lambda docs: client.upsert_many(index, docs)
 
-        def send(rows: Iterator) -> None:
-            client = client_factory()
-            for chunk in _chunks(((r["sensor_id"], r["payload"]) for r in rows), chunk_size):
-                client.upsert_many(index, chunk)
-
-        latest.foreachPartition(send)
-
-    return start(readings.writeStream.foreachBatch(write), checkpoint, trigger)
+    return _write_latest(readings, make_writer, checkpoint, chunk_size, trigger)
 
 
 def write_jdbc(readings: DataFrame, url: str, table: str, checkpoint: str, properties: dict | None = None,

@@ -19,7 +19,8 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("header", "false").option("sep", ",").option("quote", "").option("escape", "")
             .option("mode", "FAILFAST").option("enforceSchema", "true")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("lineSep", "\n")
+            # Every field is parsed even if a query needs few or none, so a malformed line always shows.
+            .option("lineSep", "\n").option("columnPruning", "false")
             .csv(path))
 
 

@@ -22,14 +22,6 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all input available now, then return (bounded input)."""
-    query = start(writer, checkpoint)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def changelog_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function that writes each batch to ``out_dir/batch_id=N``.
 

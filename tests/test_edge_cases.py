@@ -142,27 +142,25 @@ def test_reconcile_drops_empty_ids(spark):
     assert un == [("b", "order"), ("c", "receipt")]
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 1000])
-def test_apply_control_from_its_own_instant(spark, max_broadcast):
+@pytest.mark.parametrize("rows_per_bucket", [1, None])
+def test_apply_control_from_its_own_instant(spark, rows_per_bucket):
     ctl = spark.createDataFrame([(1, 2, "1"), (2, 4, "0"), (3, 6, "x")], CONTROL_EVENTS)
     data = readings(spark, [(1, 0), (2, 0), (5, 0), (7, 0)])
-    got = joins.apply_controls(data, ctl, max_broadcast=max_broadcast, rows_per_bucket=1).collect()
+    got = joins.apply_controls(data, ctl, rows_per_bucket=rows_per_bucket).collect()
     assert [r.mode for r in sorted(got, key=lambda r: r.seq)] == ["other", "1", "0", "other"]
 
 
 def test_apply_control_same_instant_larger_id_wins(spark):
     ctl = spark.createDataFrame([(1, 2, "0"), (2, 2, "1"), (3, 3, None), (4, 5, " 1")], CONTROL_EVENTS)
     data = readings(spark, [(2, 0), (4, 0), (9, 0)])
-    for mb in (0, 1000):
-        got = joins.apply_controls(data, ctl, max_broadcast=mb).collect()
-        assert [r.mode for r in sorted(got, key=lambda r: r.seq)] == ["1", "other", "other"]
+    got = joins.apply_controls(data, ctl).collect()
+    assert [r.mode for r in sorted(got, key=lambda r: r.seq)] == ["1", "other", "other"]
 
 
 def test_apply_control_without_controls(spark):
     ctl = spark.createDataFrame([], CONTROL_EVENTS)
     data = readings(spark, [(1, 0), (5, 0)])
-    for mb in (0, 1000):
-        assert {r.mode for r in joins.apply_controls(data, ctl, max_broadcast=mb).collect()} == {"other"}
+    assert {r.mode for r in joins.apply_controls(data, ctl).collect()} == {"other"}
 
 
 def test_running_views_and_visitors(spark):
@@ -215,3 +213,34 @@ def test_registered_length_same_from_sql_and_columns(spark):
     from_sql = {r.line_id: r.n for r in spark.sql(f"SELECT line_id, {name}(value) AS n FROM length_probe").collect()}
     from_cols = {r.line_id: r.n for r in df.select("line_id", F.call_function(name, "value").alias("n")).collect()}
     assert from_sql == from_cols == {1: 2, 2: 2, 3: 3, 4: 3, 5: 0, 6: None}
+
+
+@pytest.mark.parametrize("end", ["\r", "\n", " "])
+def test_line_ends_are_no_separators(spark, end):
+    from sluice.functions.parse import parsed_reading
+    from sluice.functions.sql import register_split
+    from sluice.functions.text import split_keep_leading
+
+    df = spark.createDataFrame([(f"a  {end}", f"b__{end}", f"s1,12,5{end}")], "spaces string, scores string, line string")
+    row = df.select(split_keep_leading("spaces").alias("words"), parsed_reading("line").alias("reading")).first()
+    assert row.words == ["a", "", end] and row.reading is None
+    name = register_split(spark)
+    df.createOrReplaceTempView("line_ends")
+    pieces = spark.sql(f"SELECT p.word FROM line_ends, LATERAL {name}(scores) p ORDER BY p.pos").collect()
+    assert [r.word for r in pieces] == ["b", "", end]
+
+
+def test_slices_hold_equal_rows_despite_an_outlier(spark):
+    from sluice.operators.scan import BUCKET, bucket_hot_keys
+
+    df = spark.range(20_000).select(F.lit("a").alias("k"), F.when(F.col("id") == 0, 0).otherwise(F.col("id") + 10**9).alias("ts"))
+    cut, sliced = bucket_hot_keys(df, ["k"], F.col("ts"), 1_000)
+    sizes = [r["count"] for r in cut.groupBy(BUCKET).count().collect()]
+    assert sliced and sum(sizes) == 20_000 and max(sizes) <= 2_000 and len(sizes) >= 15
+
+
+def test_null_keys_survive_slicing(spark):
+    df = spark.createDataFrame([(i, None if i % 2 else "a", i) for i in range(8)], "seq long, sensor_id string, vc int")
+    for operator in (running.top_values_running, running.running_count):
+        whole, cut = (sorted(map(str, operator(df, rows_per_bucket=n).collect())) for n in (None, 1))
+        assert whole == cut and len(cut) == 8

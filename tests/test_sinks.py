@@ -51,6 +51,16 @@ def test_kv_sink_holds_latest_reading(spark, data_dir):
     assert as_bag(_content(store)) == want
 
 
+def test_older_readings_leave_the_store_unchanged(spark):
+    source, store = tempfile.mkdtemp(prefix="sluice-in-"), tempfile.mkdtemp(prefix="sluice-kv-")
+    schema = "seq long, sensor_id string, ts long, vc int"
+    for seq in (10, 3):
+        spark.createDataFrame([(seq, "a", 100 + seq, seq)], schema).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source)
+        external.write_latest_values(stream, lambda: FolderStore(store), f"{store}-ck").awaitTermination()
+        assert json.loads(_content(store)[0][1])["vc"] == 10
+
+
 def test_search_sink_upserts_by_sensor(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     store = tempfile.mkdtemp(prefix="sluice-docs-")

@@ -26,8 +26,10 @@ def test_click_log_keeps_blanks_and_reads_empty_as_null(spark):
 
 @pytest.mark.parametrize("line", ["1,2,x,y\n", "1,2,x,y,5,6\n", "a,2,x,y,5\n", "1,2,\"x,y\",c,5\n"])
 def test_click_log_fails_on_malformed_line(spark, line):
-    with pytest.raises(Exception):
-        delimited.read_click_log(spark, _write("1,2,x,y,5\n" + line)).collect()
+    log = delimited.read_click_log(spark, _write("1,2,x,y,5\n" + line))
+    for use in (log, log.select("province"), log.groupBy().count()):
+        with pytest.raises(Exception):
+            use.collect()
 
 
 def test_order_log_empty_tx_is_null(spark):
