@@ -8,6 +8,7 @@ kept byte for byte, blanks and case included.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.sources.tables import AD_CLICK_LOG, ORDER_LOG, RECEIPT_LOG, USER_BEHAVIOR
@@ -15,13 +16,15 @@ from sluice.sources.tables import AD_CLICK_LOG, ORDER_LOG, RECEIPT_LOG, USER_BEH
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read comma-separated lines at ``path`` into ``schema``, failing fast."""
-    return (spark.read.schema(schema)
-            .option("header", "false").option("sep", ",").option("quote", "").option("escape", "")
-            .option("mode", "FAILFAST").option("enforceSchema", "true")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            # Every field is parsed even if a query needs few or none, so a malformed line always shows.
-            .option("lineSep", "\n").option("columnPruning", "false")
-            .csv(path))
+    lines = (spark.read.schema(schema)
+             .option("header", "false").option("sep", ",").option("quote", "").option("escape", "")
+             .option("mode", "FAILFAST").option("enforceSchema", "true")
+             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+             .option("lineSep", "\n")
+             .csv(path))
+    # A query that needs few fields or none would leave the others unread. This condition always holds and needs
+    # them all, so a malformed line shows in every query.
+    return lines.where(F.hash(*schema.names) <= 2**31 - 1)
 
 
 def read_behavior_log(spark: SparkSession, path: str) -> DataFrame:
