@@ -65,24 +65,21 @@ def _step(deadline, last, t, v, cancel: bool, delay: int, alarms: list | None):
 class _Exits:
     """Deadline left after a slice, for each state after its first reading:
     index 0 is 'unset', index k + 1 is ``t_first + k``.  Fed one reading at
-    a time; the candidate states merge quickly, after which one state runs."""
+    a time; states that reach the same deadline go on as one."""
 
     def __init__(self, t0: int, v0: int, cancel: bool, delay: int):
-        self.cancel, self.delay = cancel, delay
-        self.starts = [None] + [t0 + k for k in range(delay + 1)]
-        self.current = {st: st for st in set(self.starts)}
-        self.last = v0
+        self.cancel, self.delay, self.last = cancel, delay, v0
+        self.starts = {None: [0]} | {t0 + k: [k + 1] for k in range(delay + 1)}
 
     def feed(self, t: int, v: int) -> None:
-        for st, d in self.current.items():
-            self.current[st] = _step(d, self.last, t, v, self.cancel, self.delay, None)[0]
-        self.last = v
-        if len(self.current) > 1 and len(set(self.current.values())) == 1:
-            shared = next(iter(self.current.values()))
-            self.current = {st: shared for st in self.current}
+        moved: dict = {}
+        for deadline, starts in self.starts.items():
+            moved.setdefault(_step(deadline, self.last, t, v, self.cancel, self.delay, None)[0], []).extend(starts)
+        self.starts, self.last = moved, v
 
     def result(self) -> list:
-        return [self.current[st] for st in self.starts]
+        by_start = {start: deadline for deadline, starts in self.starts.items() for start in starts}
+        return [by_start[start] for start in range(self.delay + 2)]
 
 
 def _deadline(x):

@@ -1,69 +1,71 @@
 """Payment reconciliation and the as-of control lookup.
 
 Reconciliation pairs paid orders with provider receipts on the transaction id.
-Each side is first reduced to one row per id with a grouped ``min`` over an
-ordering struct; both reductions hash-partition on the id, so the join that
-follows reuses that partitioning and moves no extra data.
+Both sides go through one grouped aggregate that keeps the earliest row of
+each, so nothing is joined and copies of an id never multiply.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.scan import Running, running_over
 
 
-def paid_orders(orders: DataFrame) -> DataFrame:
-    """One row per non-empty ``tx_id``: ``tx_id, order_id, order_ts``; the
-    earliest row wins, then the smallest order id."""
-    valid = orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
-    best = F.min(F.struct(F.col("ts"), F.col("order_id")))
-    return valid.groupBy("tx_id").agg(best.alias("__b")).select(
-        "tx_id", F.col("__b.order_id").alias("order_id"), F.col("__b.ts").alias("order_ts"))
+#: What the earliest order and the earliest receipt of an id are chosen by, in this order.
+PAID = "struct<ts: bigint, order_id: bigint>"
+RECEIPT = "struct<ts: bigint, no_channel: boolean, pay_channel: string>"
+#: Earliest order and receipt of an id, and the times of its first and last row of either kind.
+SIDES = f"tx_id string, paid {PAID}, receipt {RECEIPT}, first_ts bigint, last_ts bigint"
 
 
-def receipts_by_tx(receipts: DataFrame) -> DataFrame:
-    """One row per non-empty ``tx_id``: ``tx_id, pay_channel, receipt_ts``; the
-    earliest receipt wins, then the smallest channel with null last."""
-    valid = receipts.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
-    best = F.min(F.struct(F.col("ts"), F.col("pay_channel").isNull(), F.col("pay_channel")))
-    return valid.groupBy("tx_id").agg(best.alias("__b")).select(
-        "tx_id", F.col("__b.pay_channel").alias("pay_channel"), F.col("__b.ts").alias("receipt_ts"))
+def payment_rows(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Orders and receipts with a non-empty ``tx_id`` as one table in the form of ``SIDES``."""
+    paid = F.struct("ts", "order_id").cast(PAID)
+    receipt = F.struct("ts", F.col("pay_channel").isNull(), "pay_channel").cast(RECEIPT)
+    times = [F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts")]
+    return (orders.select("tx_id", paid.alias("paid"), F.lit(None).cast(RECEIPT).alias("receipt"), *times)
+            .unionByName(receipts.select("tx_id", F.lit(None).cast(PAID).alias("paid"), receipt.alias("receipt"), *times))
+            .where("tx_id <> ''"))
 
 
-def reconcile(orders: DataFrame, receipts: DataFrame, bound_s: int | None = None) -> DataFrame:
-    """Matched payments: ``tx_id, order_id, order_ts, pay_channel, receipt_ts``.
+def earliest_sides(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Fold rows in the form of ``SIDES`` to one per ``tx_id`` and ``keys``.
 
-    With ``bound_s`` only pairs whose times differ by at most that many seconds
-    match.
+    The earliest order wins, then the smallest order id; the earliest receipt
+    wins, then the smallest channel with null last.
     """
-    joined = paid_orders(orders).join(receipts_by_tx(receipts), on="tx_id", how="inner")
-    if bound_s is not None:
-        joined = joined.where(F.abs(F.col("receipt_ts") - F.col("order_ts")) <= bound_s)
-    return joined.select("tx_id", "order_id", "order_ts", "pay_channel", "receipt_ts")
+    return rows.groupBy("tx_id", *keys).agg(
+        F.min("paid").alias("paid"), F.min("receipt").alias("receipt"), F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts")).select("tx_id", "paid", "receipt", "first_ts", "last_ts")
 
 
-def reconcile_pairs(pairs: DataFrame) -> DataFrame:
-    """One row per ``tx_id`` from matched pairs (for instance the output of a
-    stream-stream join), with the same tie rules as :func:`reconcile`."""
-    o = F.min(F.struct(F.col("order_ts"), F.col("order_id")))
-    r = F.min(F.struct(F.col("receipt_ts"), F.col("pay_channel").isNull(), F.col("pay_channel")))
-    g = pairs.groupBy("tx_id").agg(o.alias("__o"), r.alias("__r"))
-    return g.select("tx_id", F.col("__o.order_id").alias("order_id"), F.col("__o.order_ts").alias("order_ts"),
-                    F.col("__r.pay_channel").alias("pay_channel"), F.col("__r.receipt_ts").alias("receipt_ts"))
+def matched_payments(sides: DataFrame, bound_s: int | None = None) -> DataFrame:
+    """Matches ``tx_id, order_id, order_ts, pay_channel, receipt_ts`` from rows in the form of ``SIDES``.
+
+    Without ``bound_s`` each id gives one match at most.  With it, an id's rows
+    fall into runs: a row at most ``bound_s`` seconds after the ones before it
+    continues their run.  Each run gives one match at most, and only if its
+    order and receipt lie within the bound.
+    """
+    if bound_s is None:
+        best = earliest_sides(sides)
+    else:
+        by_time = Window.partitionBy("tx_id").orderBy("first_ts", "last_ts")
+        reached = F.max("last_ts").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+        starts = F.coalesce(F.col("first_ts") - reached > bound_s, F.lit(True)).cast("int")
+        runs = sides.withColumn("starts", starts).withColumn("run", F.sum("starts").over(by_time))
+        best = earliest_sides(runs, "run").where(F.abs(F.col("receipt.ts") - F.col("paid.ts")) <= bound_s)
+    return best.where("paid is not null and receipt is not null").select(
+        "tx_id", "paid.order_id", F.col("paid.ts").alias("order_ts"), "receipt.pay_channel", F.col("receipt.ts").alias("receipt_ts"))
 
 
 def unmatched(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Ids present on one side only: ``tx_id, side, order_id, pay_channel, ts``."""
-    o = paid_orders(orders).withColumn("__o", F.lit(True))
-    r = receipts_by_tx(receipts).withColumn("__r", F.lit(True))
-    both = o.join(r, on="tx_id", how="full_outer")
-    one_side = both.where(F.col("__o").isNull() | F.col("__r").isNull())
-    side = F.when(F.col("__o"), F.lit("order")).otherwise(F.lit("receipt"))
-    return one_side.select(
-        "tx_id", side.alias("side"), "order_id", "pay_channel",
-        F.coalesce(F.col("order_ts"), F.col("receipt_ts")).alias("ts"))
+    alone = earliest_sides(payment_rows(orders, receipts)).where("paid is null or receipt is null")
+    return alone.select("tx_id", F.when(F.col("receipt").isNull(), "order").otherwise("receipt").alias("side"),
+                        "paid.order_id", "receipt.pay_channel", F.coalesce("paid.ts", "receipt.ts").alias("ts"))
 
 
 def order_timeouts(orders: DataFrame, limit_s: int = 900) -> DataFrame:

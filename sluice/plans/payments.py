@@ -19,7 +19,7 @@ def _receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Paid orders matched with receipts on transaction id, with no time bound."""
-    return joins.reconcile(_orders(spark, folder), _receipts(spark, folder))
+    return joins.matched_payments(joins.payment_rows(_orders(spark, folder), _receipts(spark, folder)))
 
 
 _CLEAN_SIDES = """
@@ -37,14 +37,22 @@ SELECT o.tx_id, order_id, order_ts, pay_channel, receipt_ts FROM o JOIN r USING
 
 
 def reconcile_payments_bounded(spark: SparkSession, folder: str, bound_s: int = 1800) -> DataFrame:
-    """Matches whose order and receipt times lie within ``bound_s`` seconds."""
-    return joins.reconcile(_orders(spark, folder), _receipts(spark, folder), bound_s)
-
-
-RECONCILE_PAYMENTS_BOUNDED_SQL = f"""
-WITH {_CLEAN_SIDES}
-SELECT o.tx_id, order_id, order_ts, pay_channel, receipt_ts FROM o JOIN r USING (tx_id)
-WHERE abs(receipt_ts - order_ts) <= 1800
+    """Matches whose order and receipt times lie within ``bound_s`` seconds, one
+    for each run of an id's rows that follow each other within the bound."""
+    return joins.matched_payments(joins.payment_rows(_orders(spark, folder), _receipts(spark, folder)), bound_s)
+
+
+RECONCILE_PAYMENTS_BOUNDED_SQL = """
+WITH a AS (SELECT tx_id, ts, order_id, NULL::VARCHAR AS pay_channel, true AS paid FROM order_log WHERE tx_id <> ''
+           UNION ALL SELECT tx_id, ts, NULL, pay_channel, false FROM receipt_log WHERE tx_id <> ''),
+     g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY tx_id ORDER BY ts) <= 1800 THEN 0 ELSE 1 END AS head
+           FROM a),
+     s AS (SELECT *, sum(head) OVER (PARTITION BY tx_id ORDER BY ts) AS run FROM g),
+     b AS (SELECT tx_id, min({'t': ts, 'i': order_id}) FILTER (WHERE paid) AS o,
+                  min({'t': ts, 'n': pay_channel IS NULL, 'c': pay_channel}) FILTER (WHERE NOT paid) AS r
+           FROM s GROUP BY tx_id, run)
+SELECT tx_id, o.i AS order_id, o.t AS order_ts, r.c AS pay_channel, r.t AS receipt_ts
+FROM b WHERE abs(r.t - o.t) <= 1800
 """
 
 

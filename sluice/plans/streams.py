@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.sql import register_length
-from sluice.operators.joins import reconcile_pairs
+from sluice.operators.joins import SIDES, matched_payments
 from sluice.session import fresh_dir
 from sluice.sources.tables import SCHEMAS, stream_table
 from sluice.streaming import jobs
-from sluice.streaming.runs import latest_rows
+from sluice.streaming.runs import latest_rows, read_changelog
 
 HOURLY_CLICKS = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
@@ -146,15 +146,19 @@ SQL_OVER_STREAM_SQL = "SELECT seq, sensor_id AS id, CAST(length(sensor_id) AS IN
 
 
 def reconcile_payments_stream(spark: SparkSession, folder: str, bound_s: int | None = None) -> DataFrame:
-    """Payment matching as a stream-stream join of the order and receipt logs,
-    then one row per transaction id from the matched pairs."""
-    out, ck = fresh_dir(spark, "payment-matches"), fresh_dir(spark, "ckpt-payment-matches")
-    _await(jobs.payment_matches(stream_table(spark, folder, "order_log"), stream_table(spark, folder, "receipt_log"),
-                                out, ck, bound_s))
-    schema = T.StructType([T.StructField("tx_id", T.StringType()), T.StructField("order_id", T.LongType()),
-                           T.StructField("order_ts", T.LongType()), T.StructField("pay_channel", T.StringType()),
-                           T.StructField("receipt_ts", T.LongType())])
-    return reconcile_pairs(spark.read.schema(schema).parquet(out))
+    """Payments matched with receipts on transaction id, both logs read as
+    streams; a row waits until its partner arrives."""
+    out, ck = fresh_dir(spark, "payment-sides"), fresh_dir(spark, "ckpt-payment-sides")
+    _await(jobs.payment_sides(stream_table(spark, folder, "order_log"), stream_table(spark, folder, "receipt_log"),
+                              out, ck, bound_s))
+    sides = T.StructType.fromDDL(SIDES)
+    return matched_payments(read_changelog(spark, out, sides).select(*sides.fieldNames()), bound_s)
+
+
+def reconcile_payments_bounded_stream(spark: SparkSession, folder: str, bound_s: int = 1800) -> DataFrame:
+    """Payments matched with receipts at most ``bound_s`` seconds apart, both
+    logs read as streams; rows without a partner within the bound expire."""
+    return reconcile_payments_stream(spark, folder, bound_s)
 
 
 def clean_sensor_feed_stream(spark: SparkSession, folder: str) -> DataFrame:

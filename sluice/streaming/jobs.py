@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.functions.parse import parsed_reading
 from sluice.functions.time import utc_date, utc_hour
 from sluice.functions.text import split_keep_leading
+from sluice.operators.joins import apply_controls, earliest_sides, payment_rows
 from sluice.streaming.runs import changelog_writer, start
 
 
@@ -115,33 +116,24 @@ def append_to_files(stream: DataFrame, out_dir: str, checkpoint: str, trigger: d
     return start(stream.writeStream.format("parquet").option("path", out_dir), checkpoint, trigger)
 
 
-def payment_matches(orders: DataFrame, receipts: DataFrame, out_dir: str, checkpoint: str,
-                    bound_s: int | None = None, disorder_s: int = 3600,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Join payment and receipt streams on transaction id, whichever arrives first.
+def payment_sides(orders: DataFrame, receipts: DataFrame, out_dir: str, checkpoint: str, bound_s: int | None = None,
+                  disorder: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+    """Keep the earliest order and receipt of each transaction id, whichever arrives first.
 
-    Unmatched rows wait in join state until their partner arrives.  With
-    ``bound_s`` the join gets a time condition and both sides an event-time
-    watermark trailing by ``disorder_s``, so a waiting row expires once no
-    partner within the bound can still arrive.  Matches are appended to Parquet; :func:`sluice.operators.joins.reconcile`
-    over them keeps one row per id.
+    Updates go to a change log, from which
+    :func:`sluice.operators.joins.matched_payments` reads the matches; a row
+    waits there and in the state until its partner arrives.  The state holds
+    one row per id, whatever the number of copies.  With ``bound_s`` it holds
+    one per id and stretch of that length, and forgets a stretch once the
+    watermark, trailing the latest time by ``disorder``, has passed it.
     """
-    o = orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select(
-        F.col("tx_id").alias("o_tx"), "order_id", F.col("ts").alias("order_ts"))
-    r = receipts.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select(
-        F.col("tx_id").alias("r_tx"), "pay_channel", F.col("ts").alias("receipt_ts"))
-    cond = F.col("o_tx") == F.col("r_tx")
-    if bound_s is not None:
-        o = o.withColumn("__ot", F.timestamp_seconds("order_ts")).withWatermark("__ot", f"{disorder_s} seconds")
-        r = r.withColumn("__rt", F.timestamp_seconds("receipt_ts")).withWatermark("__rt", f"{disorder_s} seconds")
-        window = F.expr(f"INTERVAL {bound_s} SECONDS")
-        cond = cond & (F.col("__rt") >= F.col("__ot") - window) & (F.col("__rt") <= F.col("__ot") + window)
-    # Exact copies are dropped on each side first, so however many copies of
-    # one id arrive, it pairs only its distinct rows.
-    o, r = o.dropDuplicates(), r.dropDuplicates()
-    matched = o.join(r, cond, "inner").select(F.col("o_tx").alias("tx_id"), "order_id", "order_ts", "pay_channel",
-                                               "receipt_ts")
-    return append_to_files(matched, out_dir, checkpoint, trigger)
+    rows = payment_rows(orders, receipts)
+    if bound_s is None:
+        best = earliest_sides(rows)
+    else:
+        timed = rows.withColumn("at", F.timestamp_seconds("first_ts")).withWatermark("at", disorder)
+        best = earliest_sides(timed, F.window("at", f"{max(bound_s, 1)} seconds"))
+    return start(best.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)), checkpoint, trigger)
 
 
 def event_time_counts(stream: DataFrame, keys: list[str], event_s: str, size: str, delay: str, out_dir: str,
@@ -164,8 +156,6 @@ def controlled_readings(stream: DataFrame, read_controls, out_dir: str, checkpoi
     each reading's event time.  ``read_controls()`` returns the current
     control table and is called for every batch, so new controls apply from
     the next batch on."""
-    from sluice.operators.joins import apply_controls
-
     def write(batch: DataFrame, batch_id: int) -> None:
         labelled = apply_controls(batch, read_controls())
         labelled.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")

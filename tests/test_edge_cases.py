@@ -137,7 +137,7 @@ def test_reconcile_drops_empty_ids(spark):
     orders = spark.createDataFrame([(1, "pay", "", 1), (2, "pay", "a", 2), (3, "pay", "b", 3), (4, "create", None, 1)],
                                    "order_id long, event_type string, tx_id string, ts long")
     receipts = spark.createDataFrame([("a", "card", 5), ("c", "bank", 6)], "tx_id string, pay_channel string, ts long")
-    assert [r.tx_id for r in joins.reconcile(orders, receipts).collect()] == ["a"]
+    assert [r.tx_id for r in joins.matched_payments(joins.payment_rows(orders, receipts)).collect()] == ["a"]
     un = sorted((r.tx_id, r.side) for r in joins.unmatched(orders, receipts).collect())
     assert un == [("b", "order"), ("c", "receipt")]
 

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from sluice.operators import joins
 from sluice.plans import feeds, payments, streams
 from sluice.sources.tables import SCHEMAS, read_table, stream_table
 from sluice.sources.text import text_stream
@@ -277,13 +278,27 @@ def test_drop_copies_stream_equals_distinct(spark, data_dir):
     assert got == as_bag(read_table(spark, folder, "ad_click_log").distinct().collect())
 
 
-def test_bounded_payment_matches_stream(spark, data_dir):
-    from sluice.operators.joins import reconcile_pairs
+def test_bounded_reconcile_stream_equals_batch(spark, data_dir):
+    for scale in ("sf0.01", "odd"):
+        got = as_bag(streams.reconcile_payments_bounded_stream(spark, f"{data_dir}/{scale}").collect())
+        assert got == as_bag(payments.reconcile_payments_bounded(spark, f"{data_dir}/{scale}").collect())
 
-    folder = f"{data_dir}/sf0.01"
+
+def test_payments_match_across_batches_by_run_and_expire(spark):
     d = _scratch()
-    q = jobs.payment_matches(stream_table(spark, folder, "order_log"), stream_table(spark, folder, "receipt_log"),
-                             f"{d}/out", f"{d}/ck", bound_s=1800)
-    q.awaitTermination()
-    got = reconcile_pairs(spark.read.parquet(f"{d}/out"))
-    assert as_bag(got.collect()) == as_bag(payments.reconcile_payments_bounded(spark, folder).collect())
+    # Made-up payments: "a" matches across batches, "b" twice in separate runs, "c" never; copies change nothing.
+    waves = [([("a", 1, 100), ("a", 2, 100), ("b", 3, 100), ("c", 4, 100)], [("b", "x", 90), ("b", "x", 90)]),
+             ([("b", 5, 90_000)], [("a", None, 150), ("a", "y", 150), ("b", "z", 90_050), ("c", "y", 90_000)]),
+             ([("d", 6, 200_000)], [("e", "y", 200_000)])]
+    for orders, receipts in waves:
+        spark.createDataFrame([(i, "pay", tx, ts) for tx, i, ts in orders], "order_id long, event_type string, tx_id string, ts long") \
+            .coalesce(1).write.mode("append").parquet(f"{d}/order_log.parquet")
+        spark.createDataFrame(receipts, "tx_id string, pay_channel string, ts long").coalesce(1).write.mode("append").parquet(
+            f"{d}/receipt_log.parquet")
+        q = jobs.payment_sides(stream_table(spark, d, "order_log"), stream_table(spark, d, "receipt_log"), f"{d}/out", f"{d}/ck", 100)
+        q.awaitTermination()
+    sides = spark.read.parquet(f"{d}/out").drop("batch_id")
+    got = sorted(tuple(r) for r in joins.matched_payments(sides, 100).collect())
+    assert got == [("a", 1, 100, "y", 150), ("b", 3, 100, "x", 90), ("b", 5, 90_000, "z", 90_050)]
+    # Only the last wave is still waiting.
+    assert q.lastProgress.stateOperators[0].numRowsTotal == 2
