@@ -1,88 +1,27 @@
-"""Bounded-memory summaries: frequent items and quantiles.
-
-Frequent items use the mergeable Misra-Gries summary with ``capacity``
-counters.  Every task folds its Arrow batches into at most ``capacity``
-counters; the per-task summaries are then merged by adding counts per item
-and subtracting the ``capacity + 1``-th largest merged count, which keeps the
-guarantee ``true - N / (capacity + 1) <= estimate <= true`` for every item,
-with ``N`` the number of items summarised.  The result is deterministic.
-"""
+"""Bounded-memory summaries: frequent items and quantiles."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from sluice.session import work_dir
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most ``capacity`` positive counters."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summarise(item: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            values = pdf[item]
-            total += len(values)
-            batch_counts = values.value_counts(sort=False, dropna=False).astype("int64")
-            summary = _prune(summary.add(batch_counts, fill_value=0).astype("int64"), capacity)
-        items = list(summary.index) + [None]
-        counts = list(summary.values.astype("int64")) + [0]
-        totals = [0] * len(summary) + [total]
-        yield pd.DataFrame({item: pd.Series(items, dtype=object), "__cnt": counts, "__total": totals,
-                            "__is_total": [False] * len(summary) + [True]})
-
-    return run
-
-
-def frequent_items(df: DataFrame, item: str, capacity: int) -> tuple[DataFrame, int]:
-    """Misra-Gries counters over column ``item``: ``(item, est_cnt)`` and ``N``.
-
-    Every item whose true count exceeds ``N / (capacity + 1)`` is present, and
-    each ``est_cnt`` underestimates by at most that much.
-    """
-    schema = T.StructType([T.StructField(item, df.schema[item].dataType),
-                           T.StructField("__cnt", T.LongType()), T.StructField("__total", T.LongType()),
-                           T.StructField("__is_total", T.BooleanType())])
-    per_task = df.select(item).mapInPandas(_summarise(item, capacity), schema)
-    # The merged summary holds at most capacity counters per task; it is
-    # checkpointed so the total, the cut and the estimates all read it once.
-    work_dir(df.sparkSession)
-    merged = (per_task.groupBy(item, "__is_total")
-              .agg(F.sum("__cnt").alias("__cnt"), F.sum("__total").alias("__total"))
-              .checkpoint())
-    total = merged.where(F.col("__is_total")).agg(F.sum("__total")).first()[0] or 0
-    counters = merged.where(~F.col("__is_total"))
-    kth = counters.orderBy(F.col("__cnt").desc()).limit(capacity + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.min("__cnt").alias("m")).first()
-    cut = kth["m"] if kth["n"] > capacity else 0
-    est = counters.select(item, (F.col("__cnt") - F.lit(cut)).alias("est_cnt")).where(F.col("est_cnt") > 0)
-    return est, total
 
 
 def heavy_hitters(df: DataFrame, item: str, support: float = 0.005, error: float = 0.001) -> DataFrame:
-    """Items whose frequency is at least ``support`` of all items, with counts.
+    """Items that make up at least ``support`` of all items, with counts: ``item, est_cnt``.
 
     Reports every item with true count >= ``support * N``, none below
-    ``(support - error) * N``, and each ``est_cnt`` within ``error * N``.
+    ``(support - error) * N``, and each ``est_cnt`` is at most ``error * N``
+    too high.  ``item`` must not be null.
+
+    Each task keeps a sketch of a fixed number of counters.  A sketch tracking
+    ``m`` items overestimates by less than ``3.5 / m`` of all items.
     """
-    capacity = math.ceil(2 / error)
-    est, total = frequent_items(df, item, capacity)
-    threshold = (support - error / 2) * total
-    return est.where(F.col("est_cnt") >= F.lit(threshold)).select(item, "est_cnt")
+    most, tracked = math.ceil(1 / (support - error)), math.ceil(4 / error)
+    top = df.agg(F.expr(f"approx_top_k(`{item}`, {most}, {tracked})").alias("top"), F.count(item).alias("n"))
+    return (top.select("n", F.inline("top")).where(F.col("count") >= support * F.col("n"))
+            .select(F.col("item").alias(item), F.col("count").alias("est_cnt")))
 
 
 def approx_quantiles(df: DataFrame, keys: list, value: str, quantiles: dict[str, float],

@@ -109,3 +109,39 @@ def hourly_counts(df: DataFrame, keys: list[str], ts_seconds, distinct: str | No
     grouped = df.groupBy(hour.alias("__h"), *keys).agg(agg.alias(out))
     return grouped.select(F.timestamp_seconds("__h").alias("window_start"),
                           F.timestamp_seconds(F.col("__h") + 3600).alias("window_end"), *keys, out)
+
+
+def item_funnel(df: DataFrame, steps: tuple[str, str, str] = ("pv", "cart", "buy")) -> DataFrame:
+    """``item_id, viewed, carted, bought``: how many users took the first step,
+    then the second, then the third.  Steps within one second count as in order.
+
+    Copies are dropped before rows are put in order, so a user and item have
+    at most one row per second and step.
+    """
+    step = F.array_position(F.array(*map(F.lit, steps)), F.col("behavior")).alias("step")
+    rows = df.where(F.col("behavior").isin(*steps)).select("user_id", "item_id", "ts", step).distinct()
+    so_far = Window.partitionBy("user_id", "item_id").orderBy("ts", "step")
+    rows = (rows.withColumn("viewed", F.max(F.col("step") == 1).over(so_far))
+            .withColumn("carted", F.max(F.col("viewed") & (F.col("step") == 2)).over(so_far))
+            .withColumn("bought", F.col("carted") & (F.col("step") == 3)))
+    names = ["viewed", "carted", "bought"]
+    users = rows.groupBy("user_id", "item_id").agg(*[F.max(c).alias(c) for c in names]).where("viewed")
+    return users.groupBy("item_id").agg(*[F.count_if(c).alias(c) for c in names])
+
+
+def purchase_attribution(behavior: DataFrame, clicks: DataFrame, within_s: int = 3600) -> DataFrame:
+    """``user_id, item_id, ts, ad_id, click_ts``: each purchase with the buyer's
+    last ad click at most ``within_s`` seconds before it, or nulls.
+
+    The last click is carried forward per user, so clicks and purchases are
+    never paired.  Of several clicks in one second the smallest ad id counts.
+    """
+    kind = "struct<ts: bigint, ad_id: bigint>"
+    buys = behavior.where("behavior = 'buy'").select("user_id", "item_id", "ts").distinct()
+    rows = (clicks.groupBy("user_id", "ts").agg(F.min("ad_id").alias("ad_id"))
+            .select("user_id", F.lit(None).cast("bigint").alias("item_id"), "ts", F.struct("ts", "ad_id").cast(kind).alias("click"))
+            .unionByName(buys.withColumn("click", F.lit(None).cast(kind))).withColumn("bought", F.col("click").isNull()))
+    rows = running_over(rows, ["user_id"], ["ts", "bought"], F.col("ts"), [Running("last", "max", F.col("click"))]).where("bought")
+    near = F.col("ts") - F.col("last.ts") <= within_s
+    return rows.select("user_id", "item_id", "ts", F.when(near, F.col("last.ad_id")).alias("ad_id"),
+                       F.when(near, F.col("last.ts")).alias("click_ts"))

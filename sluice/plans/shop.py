@@ -193,3 +193,32 @@ SELECT 'behavior' AS source, user_id, behavior AS action, ts FROM user_behavior
 UNION ALL SELECT 'click', user_id, 'click', ts FROM ad_click_log
 UNION ALL SELECT 'marketing', user_id, behavior, ts // 1000 FROM marketing_events
 """
+
+
+def item_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item, how many users viewed it, then put it in the cart, then bought it."""
+    return traffic.item_funnel(read_table(spark, folder, "user_behavior"))
+
+
+ITEM_FUNNEL_SQL = """
+WITH v AS (SELECT user_id, item_id, min(ts) AS v FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL),
+     c AS (SELECT user_id, item_id, min(ts) AS c FROM user_behavior JOIN v USING (user_id, item_id)
+           WHERE behavior = 'cart' AND ts >= v GROUP BY ALL),
+     b AS (SELECT user_id, item_id, min(ts) AS b FROM user_behavior JOIN c USING (user_id, item_id)
+           WHERE behavior = 'buy' AND ts >= c GROUP BY ALL)
+SELECT item_id, count(*) AS viewed, count(c) AS carted, count(b) AS bought
+FROM v LEFT JOIN c USING (user_id, item_id) LEFT JOIN b USING (user_id, item_id) GROUP BY item_id
+"""
+
+
+def purchase_attribution(spark: SparkSession, folder: str, within_s: int = 3600) -> DataFrame:
+    """Each purchase credited to the buyer's last ad click in the ``within_s`` seconds before it."""
+    return traffic.purchase_attribution(read_table(spark, folder, "user_behavior"), read_table(spark, folder, "ad_click_log"), within_s)
+
+
+PURCHASE_ATTRIBUTION_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id, ts FROM user_behavior WHERE behavior = 'buy'),
+     w AS (SELECT b.user_id, b.item_id, b.ts, max({'t': c.ts, 'a': -c.ad_id}) AS w FROM b
+           LEFT JOIN ad_click_log c ON c.user_id = b.user_id AND c.ts BETWEEN b.ts - 3600 AND b.ts GROUP BY ALL)
+SELECT user_id, item_id, ts, -w.a AS ad_id, w.t AS click_ts FROM w
+"""

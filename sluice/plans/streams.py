@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from sluice.functions.sql import register_length
 from sluice.operators.joins import SIDES, matched_payments
+from sluice.operators.scan import Running, running_over
 from sluice.session import fresh_dir
 from sluice.sources.tables import SCHEMAS, stream_table
 from sluice.streaming import jobs
@@ -177,3 +178,75 @@ def ingest_sensor_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
                     fresh_dir(spark, "ckpt-ingest-lines"))
     _await(jobs.ingest_lines(stream_table(spark, folder, "sensor_lines"), out, bad, ck))
     return spark.read.schema(CLEAN_READINGS).parquet(out).select(*CLEAN_READINGS.fieldNames())
+
+
+def click_dedup_stream(spark: SparkSession, folder: str, bound_s: int = 3600) -> DataFrame:
+    """The click feed read as a stream, without exact copies.  Clicks are
+    remembered until they are ``bound_s`` seconds behind the newest one; later
+    ones are dropped."""
+    out, ck = fresh_dir(spark, "click-dedup"), fresh_dir(spark, "ckpt-click-dedup")
+    clicks = SCHEMAS["ad_click_log"]
+    feed = stream_table(spark, folder, "click_feed").select(*clicks.fieldNames())
+    _await(jobs.drop_copies(feed, "ts", f"{bound_s} seconds", out, ck))
+    return spark.read.schema(clicks).parquet(out)
+
+
+#: What the stream returns when it finds the whole feed in one batch, in which no click is late.
+CLICK_DEDUP_STREAM_SQL = "SELECT DISTINCT user_id, ad_id, province, city, ts FROM click_feed"
+
+
+def sensor_summary_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and 6 s window of arrival time starting every 3 s: readings,
+    first ts, summed level and the highest reading, kept up to date by a stream."""
+    out, ck = fresh_dir(spark, "sensor-summary"), fresh_dir(spark, "ckpt-sensor-summary")
+    levels = stream_table(spark, folder, "sensor_readings").where("vc is not null")
+    values = {"cnt": F.count("vc"), "first_ts": F.min_by("ts", "seq"), "vc_sum": F.sum(F.col("vc").cast("long")),
+              "best": F.max_by(F.struct("seq", "ts", "vc"), F.struct("vc", -F.col("seq")))}
+    _await(jobs.windowed_values(levels, ["sensor_id"], F.col("ingest_ts"), "6 seconds", values, out, ck, slide="3 seconds"))
+    schema = T.StructType.fromDDL("window_start timestamp, window_end timestamp, sensor_id string, cnt bigint, first_ts bigint, "
+                                  "vc_sum bigint, best struct<seq: bigint, ts: bigint, vc: int>")
+    return latest_rows(spark, out, schema, ["sensor_id", "window_start"]).select(
+        "sensor_id", "window_start", "window_end", "cnt", "first_ts", "vc_sum", F.col("best.seq").alias("max_seq"),
+        F.col("best.ts").alias("max_ts"), F.col("best.vc").alias("max_vc"))
+
+
+SENSOR_SUMMARY_LIVE_SQL = """
+WITH r AS (SELECT *, epoch_us(ingest_ts) // 3000000 * 3000000 AS ws FROM sensor_readings WHERE vc IS NOT NULL),
+     w AS (SELECT * FROM r UNION ALL SELECT * REPLACE (ws - 3000000 AS ws) FROM r),
+     g AS (SELECT sensor_id, ws, count(*) AS cnt, arg_min(ts, seq) AS first_ts, CAST(sum(vc) AS BIGINT) AS vc_sum,
+                  max({'v': vc, 's': -seq, 't': ts}) AS m FROM w GROUP BY sensor_id, ws)
+SELECT sensor_id, (to_timestamp(0) + to_microseconds(ws)) AS window_start, (to_timestamp(0) + to_microseconds(ws + 6000000)) AS window_end,
+       cnt, first_ts, vc_sum, -m.s AS max_seq, m.t AS max_ts, m.v AS max_vc
+FROM g
+"""
+
+
+def traffic_board_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour: page views, first-time visitors and the totals of both so
+    far, from the behaviour log read as a stream.
+
+    One stream counts views by hour, another keeps each user's earliest view,
+    so a view that arrives late moves its user to the right hour.
+    """
+    views = stream_table(spark, folder, "user_behavior").where("behavior = 'pv'")
+    hourly, first = fresh_dir(spark, "views-by-hour"), fresh_dir(spark, "first-views")
+    _await([jobs.windowed_counts(views, [], F.timestamp_seconds("ts"), "1 hour", hourly, fresh_dir(spark, "ckpt-views-by-hour"), out="pv"),
+            jobs.first_times(views, "user_id", "ts", first, fresh_dir(spark, "ckpt-first-views"))])
+    board = latest_rows(spark, hourly, T.StructType.fromDDL("window_start timestamp, window_end timestamp, pv bigint"), ["window_start"])
+    users = read_changelog(spark, first, T.StructType.fromDDL("user_id bigint, ts bigint")).groupBy("user_id").agg(F.min("ts").alias("ts"))
+    new = users.groupBy(F.timestamp_seconds(F.col("ts") - F.pmod("ts", F.lit(3600))).alias("window_start")).agg(
+        F.count("ts").alias("new_visitors"))
+    hours = board.join(new, "window_start", "left").fillna(0, ["new_visitors"])
+    return running_over(hours, [], ["window_start"], F.unix_seconds("window_start"),
+                        [Running("total_pv", "sum", F.col("pv")), Running("total_uv", "sum", F.col("new_visitors"))]).select(
+        "window_start", "window_end", "pv", "new_visitors", "total_pv", "total_uv")
+
+
+TRAFFIC_BOARD_LIVE_SQL = """
+WITH p AS (SELECT user_id, ts - ts % 3600 AS h FROM user_behavior WHERE behavior = 'pv'),
+     n AS (SELECT h, count(*) AS n FROM (SELECT min(h) AS h FROM p GROUP BY user_id) GROUP BY h),
+     c AS (SELECT h, count(*) AS pv, coalesce(any_value(n), 0) AS n FROM p LEFT JOIN n USING (h) GROUP BY h)
+SELECT to_timestamp(h) AS window_start, to_timestamp(h + 3600) AS window_end, pv, n AS new_visitors,
+       CAST(sum(pv) OVER (ORDER BY h) AS BIGINT) AS total_pv, CAST(sum(n) OVER (ORDER BY h) AS BIGINT) AS total_uv
+FROM c
+"""

@@ -39,6 +39,12 @@ AD_CLICK_LOG = T.StructType([
     T.StructField("ts", T.LongType()),
 ])
 
+CLICK_FEED = T.StructType([
+    T.StructField("click_seq", T.LongType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    *AD_CLICK_LOG.fields,
+])
+
 ORDER_LOG = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("event_type", T.StringType()),
@@ -71,6 +77,7 @@ SCHEMAS = {
     "text_lines": RAW_LINES,
     "user_behavior": USER_BEHAVIOR,
     "ad_click_log": AD_CLICK_LOG,
+    "click_feed": CLICK_FEED,
     "order_log": ORDER_LOG,
     "receipt_log": RECEIPT_LOG,
     "marketing_events": MARKETING_EVENTS,

@@ -15,23 +15,36 @@ from sluice.operators.joins import apply_controls, earliest_sides, payment_rows
 from sluice.streaming.runs import changelog_writer, start
 
 
-def windowed_counts(stream: DataFrame, keys: list[str], time: Column, size: str, out_dir: str, checkpoint: str,
-                    trigger: dict | None = None, out: str = "cnt", retention: str | None = None) -> StreamingQuery:
-    """Count rows per key and fixed window of ``time``; updated counts go to a
-    change log.
-
-    By default every row counts, however late, and the state keeps every
-    window.  ``retention`` (for instance ``"2 days"``) bounds the state: a
-    watermark trailing the latest time by that much lets Spark finalise and
-    drop old windows, and rows older than it are no longer counted.
+def windowed_values(stream: DataFrame, keys: list[str], time: Column, size: str, values: dict[str, Column], out_dir: str,
+                    checkpoint: str, slide: str | None = None, retention: str | None = None,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Aggregate rows per key and window of ``time``; updates go to a change log.
+
+    ``values`` names the aggregates.  Windows start every ``slide``, or every
+    ``size`` without it.  By default every row counts, however late, and the
+    state keeps every window.  ``retention`` (for instance ``"2 days"``) bounds
+    the state: a watermark trailing the latest time by that much lets Spark
+    finalise and drop old windows, and rows older than it are no longer counted.
     """
     timed = stream.withColumn("__time", time)
     if retention:
         timed = timed.withWatermark("__time", retention)
-    counts = timed.groupBy(F.window("__time", size).alias("__w"), *keys).agg(F.count(F.lit(1)).alias(out))
-    shaped = counts.select(F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), *keys, out)
-    writer = shaped.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
-    return start(writer, checkpoint, trigger)
+    found = timed.groupBy(F.window("__time", size, slide).alias("__w"), *keys).agg(*[v.alias(name) for name, v in values.items()])
+    shaped = found.select(F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), *keys, *values)
+    return start(shaped.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)), checkpoint, trigger)
+
+
+def windowed_counts(stream: DataFrame, keys: list[str], time: Column, size: str, out_dir: str, checkpoint: str,
+                    trigger: dict | None = None, out: str = "cnt", retention: str | None = None,
+                    slide: str | None = None) -> StreamingQuery:
+    """Count rows per key and window, as :func:`windowed_values` does."""
+    return windowed_values(stream, keys, time, size, {out: F.count(F.lit(1))}, out_dir, checkpoint, slide, retention, trigger)
+
+
+def first_times(stream: DataFrame, key: str, time: str, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep each key's smallest ``time``, however late it arrives; updates go to a change log."""
+    first = stream.groupBy(key).agg(F.min(time).alias(time))
+    return start(first.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)), checkpoint, trigger)
 
 
 def word_totals(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -181,12 +194,12 @@ def drop_copies(stream: DataFrame, event_s: str, retention: str, out_dir: str, c
                 columns: list[str] | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct row once, dropping later copies.
 
-    Rows are copies when all ``columns`` (default: every column) are equal.
-    State is bounded: a row is remembered until the watermark, trailing the
-    latest event time ``event_s`` (epoch seconds) by ``retention``, passes it;
-    a copy arriving later than that is kept again.
+    Rows are copies when all ``columns`` (default: every column), ``event_s``
+    among them, are equal.  State is bounded: a row is remembered until the
+    watermark, trailing the latest event time ``event_s`` (epoch seconds) by
+    ``retention``, passes it.  Rows behind the watermark are dropped, so no row
+    is ever written twice.
     """
-    cols = columns or stream.columns
     timed = stream.withColumn("__event", F.timestamp_seconds(event_s)).withWatermark("__event", retention)
-    distinct = timed.dropDuplicatesWithinWatermark(cols).drop("__event")
+    distinct = timed.dropDuplicates([*(columns or stream.columns), "__event"]).drop("__event")
     return append_to_files(distinct, out_dir, checkpoint, trigger)

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["sensor_readings", "sensor_lines", "text_lines", "user_behavior", "ad_click_log", "order_log",
+TABLES = ["sensor_readings", "sensor_lines", "text_lines", "user_behavior", "ad_click_log", "click_feed", "order_log",
           "receipt_log", "marketing_events", "control_events"]
 
 

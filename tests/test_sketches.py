@@ -21,15 +21,14 @@ def test_heavy_words_within_error(spark, data_dir, scale):
     assert all(abs(got[w] - exact[w]) <= 0.001 * n for w in got)
 
 
-def test_heavy_words_summary_is_small(spark):
-    lines = spark.createDataFrame([(i, " ".join(f"w{(i * 7 + j) % 997}" for j in range(30)) + " hot hot")
-                                   for i in range(400)], "line_id long, value string")
-    toks = words.tokens(lines, keep=())
-    from sluice.operators.sketches import frequent_items, heavy_hitters
-    est, total = frequent_items(toks, "word", 50)
-    assert total == 400 * 32 and est.count() <= 50
-    hot = {r.word: r.est_cnt for r in heavy_hitters(toks, "word", support=0.05, error=0.01).collect()}
-    assert set(hot) == {"hot"} and abs(hot["hot"] - 800) <= 0.01 * total
+def test_heavy_hitters_among_more_items_than_are_tracked(spark):
+    from sluice.operators.sketches import heavy_hitters
+
+    rare = spark.range(200_000).selectExpr("concat('w', id % 50000) AS word")
+    hot = spark.range(20_000).selectExpr("if(id < 12000, 'hot', 'warm') AS word")
+    got = {r.word: r.est_cnt for r in heavy_hitters(rare.union(hot).repartition(6), "word", support=0.05, error=0.01).collect()}
+    assert set(got) == {"hot"} and 0 <= got["hot"] - 12_000 <= 0.01 * 220_000
+    assert heavy_hitters(rare.limit(0), "word").count() == 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
