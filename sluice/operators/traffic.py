@@ -145,3 +145,15 @@ def purchase_attribution(behavior: DataFrame, clicks: DataFrame, within_s: int =
     near = F.col("ts") - F.col("last.ts") <= within_s
     return rows.select("user_id", "item_id", "ts", F.when(near, F.col("last.ad_id")).alias("ad_id"),
                        F.when(near, F.col("last.ts")).alias("click_ts"))
+
+
+def billable_clicks(feed: DataFrame, limit: int = 100) -> DataFrame:
+    """``day, user_id, ad_id, province, clicks, billable`` from a click feed with arrival order ``click_seq``.
+
+    Exact copies are one click, placed at its first arrival.  Of a user's clicks
+    on one ad in one UTC day, in all provinces, the first ``limit`` are billable.
+    """
+    clicks = feed.groupBy("user_id", "ad_id", "province", "city", "ts").agg(F.min("click_seq").alias("seq")).withColumn("day", utc_date("ts"))
+    numbered = running_over(clicks, ["user_id", "ad_id", "day"], ["seq"], F.col("seq"), [Running("n", "sum", F.lit(1).cast("long"))])
+    return numbered.groupBy("day", "user_id", "ad_id", "province").agg(
+        F.count("n").alias("clicks"), F.count_if(F.col("n") <= limit).alias("billable"))

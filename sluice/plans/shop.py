@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sluice.operators import traffic, windows
 from sluice.operators.routing import partition_by_key as _partition_by_key
 from sluice.operators.routing import spread_rows
+from sluice.session import fresh_dir, work_dir
 from sluice.sources.tables import read_table
 
 
@@ -222,3 +223,37 @@ WITH b AS (SELECT DISTINCT user_id, item_id, ts FROM user_behavior WHERE behavio
            LEFT JOIN ad_click_log c ON c.user_id = b.user_id AND c.ts BETWEEN b.ts - 3600 AND b.ts GROUP BY ALL)
 SELECT user_id, item_id, ts, -w.a AS ad_id, w.t AS click_ts FROM w
 """
+
+
+def write_click_bill(feed: DataFrame, bill_dir: str, over_dir: str, limit: int = 100) -> None:
+    """Write billable clicks per province and ad to ``bill_dir``, and the users
+    beyond ``limit`` clicks on one ad in a day to ``over_dir``, both partitioned by day.
+
+    Only the days in ``feed`` are replaced.  To correct a past day after clicks
+    arrived late, pass all clicks of that day again.
+    """
+    work_dir(feed.sparkSession)
+    per_user = traffic.billable_clicks(feed, limit).checkpoint()
+    bill = per_user.groupBy("day", "province", "ad_id").agg(F.sum("clicks").alias("clicks"), F.sum("billable").alias("billable"))
+    # Every day gets a row here, if only an empty one, so that a corrected day loses users no longer beyond the limit.
+    over = per_user.groupBy("day", "user_id", "ad_id").agg(F.sum("clicks").alias("clicks")).where(F.col("clicks") > limit)
+    days = per_user.select("day").distinct()
+    for table, folder in ((bill, bill_dir), (days.join(over, "day", "left"), over_dir)):
+        table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder)
+
+
+def billable_ad_clicks_daily(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
+    """Clicks and billable clicks per day, province and ad: re-sent clicks and a
+    user's clicks beyond ``limit`` on one ad in a day are not billed."""
+    bill = fresh_dir(spark, "click-bill")
+    write_click_bill(read_table(spark, folder, "click_feed"), bill, fresh_dir(spark, "over-click-limit"), limit)
+    return spark.read.schema("province string, ad_id bigint, clicks bigint, billable bigint, day date").parquet(bill).select(
+        "day", "province", "ad_id", "clicks", "billable")
+
+
+BILLABLE_AD_CLICKS_DAILY_SQL = """
+WITH c AS (SELECT user_id, ad_id, province, city, ts, min(click_seq) AS seq FROM click_feed GROUP BY ALL),
+     n AS (SELECT *, CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS day,
+                  row_number() OVER (PARTITION BY user_id, ad_id, ts // 86400 ORDER BY seq) AS n FROM c)
+SELECT day, province, ad_id, count(*) AS clicks, count(*) FILTER (WHERE n <= 100) AS billable FROM n GROUP BY day, province, ad_id
+"""

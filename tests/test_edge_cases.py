@@ -244,3 +244,18 @@ def test_null_keys_survive_slicing(spark):
     for operator in (running.top_values_running, running.running_count):
         whole, cut = (sorted(map(str, operator(df, rows_per_bucket=n).collect())) for n in (None, 1))
         assert whole == cut and len(cut) == 8
+
+
+def test_click_bill_corrects_a_day_and_leaves_others(spark, tmp_path):
+    from sluice.plans.shop import write_click_bill
+
+    # Made-up clicks: user 1 goes beyond a limit of 2 on the first day; one click is sent twice.
+    schema = "click_seq long, user_id long, ad_id long, province string, city string, ts long"
+    clicks = [(1, 1, 7, "p", "c", 10), (2, 1, 7, "p", "c", 10), (3, 1, 7, None, "c", 11), (4, 1, 7, "q", "c", 12), (5, 2, 7, "p", "c", 90_000)]
+    bill, over = f"{tmp_path}/bill", f"{tmp_path}/over"
+    read = lambda: sorted((str(r.day), r.province or "", r.clicks, r.billable) for r in spark.read.parquet(bill).collect())
+    write_click_bill(spark.createDataFrame(clicks, schema), bill, over, limit=2)
+    assert read() == [("1970-01-01", "", 1, 1), ("1970-01-01", "p", 1, 1), ("1970-01-01", "q", 1, 0), ("1970-01-02", "p", 1, 1)]
+    assert [(r.user_id, r.clicks) for r in spark.read.parquet(over).where("user_id is not null").collect()] == [(1, 3)]
+    write_click_bill(spark.createDataFrame([*clicks[4:], (6, 3, 7, "p", "c", 90_001)], schema), bill, over, limit=2)
+    assert read()[-1] == ("1970-01-02", "p", 2, 2) and len(read()) == 4
