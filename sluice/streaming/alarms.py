@@ -24,7 +24,6 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from sluice.operators.alarms import _step
 from sluice.streaming.jobs import append_to_files
-from sluice.streaming.timers import _use_rocksdb
 
 _MACHINE = T.StructType([T.StructField("last", T.LongType()), T.StructField("deadline", T.LongType())])
 _PENDING = T.StructType([T.StructField("ts", T.LongType()), T.StructField("seq", T.LongType()),
@@ -89,7 +88,6 @@ def rising_alarm_stream(readings: DataFrame, out_dir: str, checkpoint: str, mode
     (``mode`` ``cancel`` or ``restart``) as the watermark makes it final."""
     if mode not in ("cancel", "restart"):
         raise ValueError("mode must be 'cancel' or 'restart'")
-    _use_rocksdb(readings)
     rows = (readings.select("sensor_id", "ts", "seq", F.col("vc").cast("long").alias("vc"))
             .withColumn("event_at", F.timestamp_seconds("ts")).withWatermark("event_at", disorder))
     out = T.StructType([T.StructField("sensor_id", T.StringType()), T.StructField("alarm_ts", T.LongType())])

@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from sluice.streaming.jobs import append_to_files
-from sluice.streaming.timers import _use_rocksdb
 
 RUNNING = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("sensor_id", T.StringType()),
@@ -80,7 +79,6 @@ class RunningReadings(StatefulProcessor):
 def running_readings(readings: DataFrame, out_dir: str, checkpoint: str, k: int = 3,
                      trigger: dict | None = None) -> StreamingQuery:
     """Append one row of running values per reading (see the module doc)."""
-    _use_rocksdb(readings)
     rows = readings.select("seq", "sensor_id", "ts", "vc")
     running = rows.groupBy("sensor_id").transformWithStateInPandas(
         RunningReadings(k), RUNNING, "append", "None")

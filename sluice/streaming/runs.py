@@ -16,9 +16,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+#: Keeps the state of streams on disk and in memory outside the JVM's heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start ``writer`` with its checkpoint; by default process everything that
-    is available now, in as many micro-batches as the source limits ask, and stop."""
+    is available now, in as many micro-batches as the source limits ask, and stop.
+
+    State goes to RocksDB, so it may outgrow the executors' heap."""
+    SparkSession.active().conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 

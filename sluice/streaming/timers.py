@@ -19,9 +19,6 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from sluice.streaming.jobs import append_to_files
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
 
 class FollowUpTimers(StatefulProcessor):
     """Register one timer per row; emit ``(key, fire_ms)`` when it expires."""
@@ -50,12 +47,6 @@ class FollowUpTimers(StatefulProcessor):
         pass
 
 
-def _use_rocksdb(stream: DataFrame) -> None:
-    spark = stream.sparkSession
-    if spark.conf.get(_PROVIDER, "") != ROCKSDB:
-        spark.conf.set(_PROVIDER, ROCKSDB)
-
-
 def follow_ups(stream: DataFrame, key: str, time: Column | None, delay_s: int, out_dir: str, checkpoint: str,
                disorder: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Append ``key, fire_ms`` for every follow-up that fires.
@@ -64,7 +55,6 @@ def follow_ups(stream: DataFrame, key: str, time: Column | None, delay_s: int, o
     watermark trailing by ``disorder``; with ``time=None`` they run by the
     processing-time clock.
     """
-    _use_rocksdb(stream)
     event_time = time is not None
     if event_time:
         rows = (stream.withColumn("event_at", time).withWatermark("event_at", disorder)
