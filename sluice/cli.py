@@ -10,6 +10,9 @@ Most jobs write one table, ``OUT/JOB``.  Some write several outputs:
 * ``allowed_lateness``: final counts, every window emission
   (``OUT/allowed_lateness_emissions``) and the too-late rows
   (``OUT/allowed_lateness_late``)
+* ``billable_ad_clicks_daily``: the bill and the users beyond the limit
+  (``OUT/billable_ad_clicks_daily_over``), one folder per day; a later run
+  replaces the days it covers
 * ``ingest_*_log``: ``--tables`` is then a folder of CSV lines, not Parquet
 * ``word_count_text``: ``--tables`` is a folder of plain text files
 """
@@ -28,6 +31,7 @@ from sluice.plans import feeds, payments, sensors, shop, sinks, streams
 from sluice.session import build_session
 from sluice.sinks.files import write_table
 from sluice.sources import delimited
+from sluice.sources.tables import read_table
 from sluice.sources.text import scan_text
 
 PLAN_MODULES = [feeds, payments, sensors, shop, sinks, streams]
@@ -56,6 +60,11 @@ def _allowed_lateness(spark: SparkSession, tables: str, out: str) -> None:
     write_table(sensors.late_rows(spark, tables), f"{out}/allowed_lateness_late")
 
 
+def _billable_ad_clicks_daily(spark: SparkSession, tables: str, out: str) -> None:
+    feed = read_table(spark, tables, "click_feed")
+    shop.write_click_bill(feed, f"{out}/billable_ad_clicks_daily", f"{out}/billable_ad_clicks_daily_over")
+
+
 def _csv_job(reader) -> Callable:
     def run(spark: SparkSession, tables: str, out: str, name: str) -> None:
         write_table(reader(spark, tables), f"{out}/{name}")
@@ -70,6 +79,7 @@ def _word_count_text(spark: SparkSession, tables: str, out: str) -> None:
 SPECIAL = {
     "route_thresholds": _route_thresholds,
     "allowed_lateness": _allowed_lateness,
+    "billable_ad_clicks_daily": _billable_ad_clicks_daily,
     "word_count_text": _word_count_text,
 }
 CSV_JOBS = {
