@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.frames import running_total, slices
+from sluice.llm.frames import running_total, slices, stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
 #: The mixture is cut into about so many blocks.
@@ -49,7 +49,7 @@ def split_blocks(quotas: np.ndarray, shards: int, draw: np.random.Generator) ->
 
 
 def mixture(docs: DataFrame, weights: tuple[float, ...] | dict = (3, 1, 2), share: float = 1.5, limit: int = 2,
-            shards: int = 8, seed: int = 0) -> DataFrame:
+            shards: int = 8, seed: int = 0, keep: tuple[str, ...] = ("*",)) -> DataFrame:
     """Choose how often each document enters a mixture, and into which output.
 
     ``weights`` maps sources to weights, or is a tuple that repeats over the
@@ -59,7 +59,10 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] | dict = (3, 1, 2), shar
     to the ``shards`` outputs.  A document belongs where its middle lies, so a
     source misses its target by half a document at most.
 
-    Returns each row as ``doc`` (a struct of its columns) with ``size`` (words;
+    Words are counted once, into a stored table; only the columns in ``keep``
+    are stored and shuffled, so a plan that needs no texts moves none.
+
+    Returns each row as ``doc`` (a struct of ``keep``) with ``size`` (words;
     0 for a null text), ``source_size``, ``target`` and ``outputs``: the output
     of each of its copies, none to ``limit`` of them.  Repeated rows are drawn
     one by one.  An empty table gives an empty result.  Only one row per
@@ -67,9 +70,10 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] | dict = (3, 1, 2), shar
     """
     n = slices(docs)
     text = F.coalesce("text", F.lit(""))
-    rows = (docs.select(F.struct("*").alias("doc"), "doc_id", F.coalesce(F.concat(F.lit("source "), "source"), F.lit("none")).alias("stratum"),
-                        F.regexp_count(text, F.lit(WORDS)).cast("long").alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("mixed"))
-            .withColumn("slice", F.pmod("mixed", F.lit(n))))
+    rows = stored(docs.select(
+        F.struct(*keep).alias("doc"), "doc_id", F.coalesce(F.concat(F.lit("source "), "source"), F.lit("none")).alias("stratum"),
+        F.regexp_count(text, F.lit(WORDS)).cast("long").alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("mixed"))
+        .withColumn("slice", F.pmod("mixed", F.lit(n))))
     sizes = {r[0]: r[1] for r in rows.groupBy("stratum").agg(F.sum("size")).collect()}
     order = sorted(sizes, key=lambda s: (s == "none", s))
     if isinstance(weights, dict):
@@ -84,7 +88,7 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] | dict = (3, 1, 2), shar
         [(s, float(target[s]), list(accumulate(q))) for s, q in zip(order, dealt)],
         "stratum string, target double, ends array<long>")
     placed = running_total(rows, "stratum", "slice", ["mixed", "doc_id", "size"], "size").join(plan, "stratum")
-    middle = f"before + size / 2 + copy * total"
+    middle = "before + size / 2 + copy * total"
     outputs = F.expr(f"transform(filter(sequence(0, {limit - 1}), copy -> size > 0 and {middle} < target), "
                      f"copy -> size(filter(ends, e -> e <= floor(({middle}) / {block}))))")
     return placed.select("doc", "size", F.col("total").alias("source_size"), "target", outputs.alias("outputs"))

@@ -49,7 +49,7 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document enter a mixture of 150 % of all words, weighted 3, 1, 2 by source."""
-    return mixture(documents(spark, folder)).select(
+    return mixture(documents(spark, folder), keep=("doc_id",)).select(
         "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.size("outputs")).alias("taken"), "outputs")
 
 
