@@ -20,6 +20,7 @@ from sluice.operators.scan import Running, running_over
 from sluice.session import fresh_dir
 from sluice.sources.tables import SCHEMAS, stream_table
 from sluice.streaming import jobs
+from sluice.streaming.count_windows import count_windows, level_shifts
 from sluice.streaming.runs import latest_rows, read_changelog
 
 HOURLY_CLICKS = T.StructType([
@@ -250,3 +251,23 @@ SELECT to_timestamp(h) AS window_start, to_timestamp(h + 3600) AS window_end, pv
        CAST(sum(pv) OVER (ORDER BY h) AS BIGINT) AS total_pv, CAST(sum(n) OVER (ORDER BY h) AS BIGINT) AS total_uv
 FROM c
 """
+
+
+def level_shift_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Lasting level shifts: at every second reading of a sensor, its last five
+    levels average 10 or more away from the five before them."""
+    out = fresh_dir(spark, "level-windows")
+    levels = stream_table(spark, folder, "sensor_readings").where("vc is not null")
+    _await(count_windows(levels, {"vc_sum": (0, 5), "prev_sum": (5, 5)}, 2, out, fresh_dir(spark, "level-tails"),
+                         fresh_dir(spark, "ckpt-level-windows")))
+    schema = T.StructType.fromDDL("sensor_id string, row_no bigint, seq bigint, ts bigint, first_ts bigint, vc_sum bigint, prev_sum bigint")
+    return level_shifts(read_changelog(spark, out, schema))
+
+
+LEVEL_SHIFT_ALERT_SQL = """
+WITH s AS (SELECT seq, sensor_id, ts, row_number() OVER w AS n,
+                  CAST(sum(vc) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS BIGINT) AS vc_sum,
+                  CAST(sum(vc) OVER (w ROWS BETWEEN 9 PRECEDING AND 5 PRECEDING) AS BIGINT) AS prev_sum
+           FROM sensor_readings WHERE vc IS NOT NULL WINDOW w AS (PARTITION BY sensor_id ORDER BY seq))
+SELECT seq, sensor_id, ts, vc_sum, prev_sum FROM s WHERE n >= 10 AND n % 2 = 0 AND abs(vc_sum - prev_sum) >= 50
+"""

@@ -8,11 +8,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from sluice.operators import joins
+from sluice.operators import joins, running
 from sluice.plans import feeds, payments, streams
 from sluice.sources.tables import SCHEMAS, read_table, stream_table
 from sluice.sources.text import text_stream
 from sluice.streaming import jobs
+from sluice.streaming.count_windows import count_windows, level_shifts
 from sluice.streaming.runs import latest_rows
 from tests.compare import as_bag
 
@@ -302,3 +303,20 @@ def test_payments_match_across_batches_by_run_and_expire(spark):
     assert got == [("a", 1, 100, "y", 150), ("b", 3, 100, "x", 90), ("b", 5, 90_000, "z", 90_050)]
     # Only the last wave is still waiting.
     assert q.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+def test_count_windows_survive_restart(spark, data_dir):
+    """Stopped and restarted twice, the stream gives the windows of one pass over all readings."""
+    levels = read_table(spark, f"{data_dir}/sf0.001", "sensor_readings").where("vc is not null")
+    d = _scratch()
+    cuts = [-1, *levels.approxQuantile("seq", [0.3, 0.31], 0.0), float("inf")]
+    for i, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        levels.where((F.col("seq") > low) & (F.col("seq") <= high)).coalesce(1).write.parquet(f"{d}/in/part={i}")
+        stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).parquet(f"{d}/in/*")
+        count_windows(stream, {"vc_sum": (0, 5), "prev_sum": (5, 5)}, 2, f"{d}/out", f"{d}/tail", f"{d}/ck").awaitTermination()
+    windows = spark.read.parquet(f"{d}/out")
+    assert windows.select("batch_id").distinct().count() == 3
+    want = running.count_window_sliding(levels, size=5, slide=2).select("sensor_id", "row_no", "vc_sum")
+    assert as_bag(windows.select("sensor_id", "row_no", "vc_sum").collect()) == as_bag(want.collect())
+    want = streams.level_shift_alert(spark, f"{data_dir}/sf0.001")
+    assert as_bag(level_shifts(windows).collect()) == as_bag(want.collect())
