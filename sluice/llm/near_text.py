@@ -96,6 +96,16 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return matched / (whole - matched)
 
 
+def distinct_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
+    """Share of the distinct shingles of two texts that both hold; 0 if ``least`` excludes texts of these lengths."""
+    a, b = shingles(a), shingles(b)
+    if min(len(a), len(b)) < least * max(len(a), len(b)) or not len(a):
+        return 0.0
+    a, b = np.unique(a), np.unique(b)
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common / (len(a) + len(b) - common)
+
+
 def duplicate_classes(docs: DataFrame, least: float = 0.8, seed: int = 0) -> DataFrame:
     """Group documents that are copies or near copies of each other.
 
@@ -104,8 +114,10 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, seed: int = 0) -> Dat
     is compared with the group's hub, the one that shares sketches with most
     others (in a family of edited copies, their original).  So a group of any
     size costs one comparison a member, never all pairs.  A pair links when a
-    banded alignment matches at least ``least`` of its five-word shingles, and
-    links chain.
+    banded alignment matches at least ``least`` of its five-word shingles.  An
+    edit that stands in every repeat of a passage would count many times there,
+    so a pair of similar length also links when it shares ``least`` of its
+    distinct shingles.  Links chain.
 
     Returns ``doc_id, class_id`` (the smallest id of the class) for each row.
     A null text is a class of its own; equal empty texts are copies.  Rows that
@@ -117,10 +129,11 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, seed: int = 0) -> Dat
     def sketches(words: pd.Series) -> pd.Series:
         return pd.Series([order_sketches(w, salts) if len(w) else [] for w in words])
 
-    @F.pandas_udf("double")
-    def similarity(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("boolean")
+    def similar(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in pairs:
-            yield pd.Series([aligned_similarity(a, b, least) for a, b in zip(left, right)], dtype=float)
+            yield pd.Series([distinct_similarity(a, b, least) >= least or aligned_similarity(a, b, least) >= least
+                             for a, b in zip(left, right)], dtype=bool)
 
     known = docs.where("text is not null")
     texts = stored(known.select("doc_id", F.unhex(F.md5("text")).alias("copy"), sketches(word_ids(F.col("text"))).alias("sketches")))
@@ -140,7 +153,7 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, seed: int = 0) -> Dat
                    .select("id", word_ids(F.col("text")).alias("words")))
     links = (pairs.join(words, "id").withColumnRenamed("words", "left")
              .join(words.select(F.col("id").alias("hub"), F.col("words").alias("right")), "hub")
-             .where(similarity("left", "right") >= least)
+             .where(similar("left", "right"))
              .select(F.col("id").alias("a"), F.col("hub").alias("b")))
     joined = components(links).select(F.col("node").alias("id"), F.col("component"))
     classes = originals.join(joined, "id", "left").select("copy", F.coalesce("component", "id").alias("class_id"))

@@ -99,6 +99,11 @@ def test_copies_and_near_copies_share_a_class(spark, docs, empty):
     rows += [(20, " ".join(reversed(base))), (21, " ".join(words(7, 300)))]
     got = dict(duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert {got[i] for i in range(1, 12)} == {1} and got[20] == 20 and got[21] == 21
+    # An edit in each repeat of a passage counts once: beside 25 other words it is small, beside none it is not.
+    passage = words(8, 30)
+    for other, want in ((25, {0: 0, 1: 0}), (0, {0: 0, 1: 1})):
+        texts = [" ".join(words(9, other) + (passage[:7] + [new] + passage[8:]) * 10) for new in ("old", "new")]
+        assert dict(duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()) == want
     classes = {r.doc_id: r.class_id for r in duplicate_classes(docs).collect()}
     assert classes[103] == 3 and classes[102] == 101 and classes[100] == 100
     kept = one_of_each(docs)
