@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from sluice.llm.frames import components, stored
 SHINGLE = 5
 #: Sketches per document, and smallest shingles kept in each.
 SKETCHES, KEPT = 20, 3
+#: Texts that one block of a sketch group holds.
+BLOCK = 250
 
 
 def word_ids(text: Column) -> Column:
@@ -34,24 +37,28 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return out * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def order_sketches(words: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """Order MinHash: for each salt, the smallest few shingles in the order in which they stand.
-
-    Repeats of a shingle count as different ones (shingle and occurrence are
-    hashed together), so a text that repeats itself differs from one that does
-    not.  Each tuple is returned as one 64-bit hash.
-    """
-    grams = shingles(words)
+def told_apart(grams: np.ndarray) -> np.ndarray:
+    """Shingles hashed together with their occurrence, so that repeats differ; the first one keeps its hash."""
     by_value = np.argsort(grams, kind="stable")
     ordered = grams[by_value]
     first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
     seen = np.empty(len(grams), dtype=np.uint64)
     seen[by_value] = np.arange(len(grams)) - np.repeat(first, np.diff(np.r_[first, len(grams)]))
-    labelled = grams ^ (seen * np.uint64(0x94D049BB133111EB))
+    return grams ^ (seen * np.uint64(0x94D049BB133111EB))
+
+
+def order_sketches(words: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """Order MinHash: for each salt, the smallest few shingles in the order in which they stand.
+
+    Repeats of a shingle count as different ones, so a text that repeats
+    itself differs from one that does not.  Each tuple is returned as one
+    64-bit hash.
+    """
+    labelled = told_apart(shingles(words))
     hashed = (labelled[None, :] ^ salts[:, None]) * np.uint64(0xD6E8FEB86659FD93)
     hashed ^= hashed >> np.uint64(32)
     hashed *= np.uint64(0xD6E8FEB86659FD93)
-    k = min(KEPT, len(grams))
+    k = min(KEPT, len(labelled))
     places = np.sort(np.argpartition(hashed, k - 1, axis=1)[:, :k], axis=1)
     out = salts.copy()
     for j in range(k):
@@ -106,18 +113,98 @@ def distinct_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return common / (len(a) + len(b) - common)
 
 
+def links_between(group: pa.Table, least: float) -> pa.Table:
+    """Links that join different classes among the texts of one pair of blocks, as pairs of classes.
+
+    Texts meet where they share the sketch of this table and none of an
+    earlier one, unless earlier links have joined them already.  All their
+    shared shingles are counted; only texts that repeat some need an alignment
+    besides, if the count allows it to reach ``least``.
+    """
+    table, low, high = (group[c][0].as_py() for c in ("table", "low", "high"))
+    own, classes = group["own"].to_numpy(), group["class_id"].to_numpy()
+    sketches = group["sketches"].combine_chunks().flatten().to_numpy().reshape(len(own), SKETCHES)
+    words = [w.values.to_numpy() for w in group["words"]]
+    grams = [shingles(w) for w in words]
+    labelled = [told_apart(g) for g in grams]
+    sizes = np.array([len(g) for g in grams])
+    values, flat = np.unique(np.concatenate(labelled), return_inverse=True)
+    places = np.split(flat, np.cumsum(sizes)[:-1])
+    firsts = [at[x == g] for at, x, g in zip(places, labelled, grams)]
+    alike = lambda common, a, b: common / (len(a) + len(b) - common) >= least
+    held = np.zeros(len(values), dtype=bool)
+    roots, found = classes.copy(), []
+    for i in np.flatnonzero(own == low):
+        meets = (sketches[:, table] == sketches[i, table]) & (roots != roots[i]) & (own == high)
+        meets &= np.minimum(sizes, sizes[i]) >= least * np.maximum(sizes, sizes[i])
+        if low == high:
+            meets[:i] = False
+        others = np.flatnonzero(meets)
+        others = others[~(sketches[others, :table] == sketches[i, :table]).any(axis=1)]
+        if not len(others):
+            continue
+        held[places[i]] = True
+        for j in others:
+            if roots[i] == roots[j]:
+                continue
+            repeats = len(firsts[i]) < sizes[i] or len(firsts[j]) < sizes[j]
+            if alike(np.count_nonzero(held[firsts[j]]), firsts[i], firsts[j]) or \
+                    repeats and alike(np.count_nonzero(held[places[j]]), places[i], places[j]) and \
+                    aligned_similarity(words[i], words[j], least) >= least:
+                found.append((classes[i], classes[j]))
+                roots[roots == roots[j]] = roots[i]
+        held[places[i]] = False
+    a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def further_links(members: DataFrame, texts: DataFrame, words: DataFrame, least: float) -> DataFrame:
+    """Links between classes (``a, b``) whose texts share a sketch, from exact comparisons of all such pairs.
+
+    ``members`` has the ``id, table, sketch`` of each text in a sketch group,
+    ``texts`` its ``class_id`` and ``sketches``.  Groups of one class are left
+    out.  Small groups are compared many at a time.  A larger one is cut into
+    blocks, and each pair of blocks is a task of its own; the blocks of its
+    largest class are compared only with those of the others.
+    """
+    placed = members.join(texts.select("id", "class_id"), "id")
+    groups = stored(placed.groupBy("table", "sketch", "class_id").agg(F.count("id").alias("n"))
+                    .groupBy("table", "sketch").agg(F.max(F.struct("n", "class_id")).alias("main"), F.sum("n").alias("n"))
+                    .where("n > main.n"))
+    parts = int((groups.agg(F.sum("n")).first()[0] or 0) / SKETCHES / BLOCK) + 1
+    small = F.col("n") <= BLOCK
+    others, mains = F.ceil((F.col("n") - F.col("main.n")) / BLOCK), F.ceil(F.col("main.n") / BLOCK)
+    cut = groups.select("table", "sketch", F.col("main.class_id").alias("main"),
+                        F.when(small, F.pmod(F.xxhash64("sketch"), F.lit(parts))).otherwise(F.col("sketch")).alias("part"),
+                        F.when(small, 1).otherwise(others).cast("int").alias("others"),
+                        F.when(small, 0).otherwise(mains).cast("int").alias("mains"))
+    is_main = (F.col("mains") > 0) & (F.col("class_id") == F.col("main"))
+    own = F.when(is_main, F.col("others") + F.pmod(F.xxhash64("id"), F.col("mains"))).otherwise(F.pmod(F.xxhash64("id"), F.col("others")))
+    met = F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains"))
+    rows = (placed.join(cut, ["table", "sketch"]).withColumn("own", own.cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+            .select("id", "class_id", "table", "part", (F.col("mains") > 0).alias("large"), "own",
+                    F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    held = texts.select("id", "sketches").join(words, "id")
+    return stored(rows.join(held, "id").groupBy("table", "large", "part", "low", "high")
+                  .applyInArrow(lambda group: links_between(group, least), "a bigint, b bigint"))
+
+
 def duplicate_classes(docs: DataFrame, least: float = 0.8, seed: int = 0) -> DataFrame:
     """Group documents that are copies or near copies of each other.
 
     Documents with equal texts are copies.  Distinct texts that share an Order
-    MinHash sketch are candidates: in each group of equal sketches every text
-    is compared with the group's hub, the one that shares sketches with most
-    others (in a family of edited copies, their original).  So a group of any
-    size costs one comparison a member, never all pairs.  A pair links when a
-    banded alignment matches at least ``least`` of its five-word shingles.  An
-    edit that stands in every repeat of a passage would count many times there,
-    so a pair of similar length also links when it shares ``least`` of its
-    distinct shingles.  Links chain.
+    MinHash sketch are candidates.  In each group of equal sketches every text
+    is first compared with the group's hub, the one that shares sketches with
+    most others (in a family of edited copies, their original), which joins
+    most families at one comparison a member.  Then all candidates that are
+    still in different classes are compared, in blocks, so that families
+    without such a hub are joined too.
+
+    A pair links when a banded alignment matches at least ``least`` of its
+    five-word shingles.  An edit that stands in every repeat of a passage would
+    count many times there, so a pair of similar length also links when it
+    shares ``least`` of its distinct shingles.  Links chain.
 
     Returns ``doc_id, class_id`` (the smallest id of the class) for each row.
     A null text is a class of its own; equal empty texts are copies.  Rows that
@@ -156,7 +243,10 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, seed: int = 0) -> Dat
              .where(similar("left", "right"))
              .select(F.col("id").alias("a"), F.col("hub").alias("b")))
     joined = components(links).select(F.col("node").alias("id"), F.col("component"))
-    classes = originals.join(joined, "id", "left").select("copy", F.coalesce("component", "id").alias("class_id"))
+    first = stored(originals.join(joined, "id", "left").select("copy", "id", F.coalesce("component", "id").alias("class_id"), "sketches"))
+    further = components(further_links(members.select("id", "table", "sketch"), first, words, least))
+    classes = (first.join(further.withColumnRenamed("node", "class_id"), "class_id", "left")
+               .select("copy", F.coalesce("component", "class_id").alias("class_id")))
     return (texts.select("doc_id", "copy").join(classes, "copy").select("doc_id", "class_id")
             .unionByName(docs.where("text is null").select("doc_id", F.col("doc_id").alias("class_id"))))
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.llm import language
+from sluice.llm import language, near_text
 from sluice.llm.licenses import find_licenses
 from sluice.llm.line_dedup import remove_boilerplate
 from sluice.llm.mixing import mixed_documents, mixture, split_blocks, targets
@@ -112,6 +112,27 @@ def test_copies_and_near_copies_share_a_class(spark, docs, empty):
     assert duplicate_classes(empty).count() == one_of_each(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [250, 20])
+def test_family_without_its_original_is_one_class(spark, monkeypatch, block):
+    monkeypatch.setattr(near_text, "BLOCK", block)
+    draw, base, texts = random.Random(4), words(600, 300), []
+    for i in range(300):
+        text = list(base)
+        for at in draw.sample(range(300), 4):
+            text[at] = f"edit{i}x{at}"
+        texts.append(text)
+    grams = [set(shingles(np.array([hash(w) % 2**32 for w in text])).tolist()) for text in texts]
+    want = list(range(300))
+    for i in range(300):
+        for j in range(i):
+            if want[i] != want[j] and len(grams[i] & grams[j]) >= 0.8 * len(grams[i] | grams[j]):
+                low, high = sorted((want[i], want[j]))
+                want = [low if x == high else x for x in want]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    got = dict(duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert [got[i] for i in range(300)] == want
+
+
 def test_targets_and_splits():
     got = targets({"a": 100, "b": 1000, "c": 1000}, {"a": 3, "b": 1, "c": 2})
     assert got == pytest.approx({"a": 200, "b": 2950 / 3, "c": 5900 / 3})
