@@ -158,6 +158,11 @@ def links_between(group: pa.Table, least: float) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
+def named_id() -> Column:
+    """``doc_id``, or for a row without one a hash of its text, from 2**62 up so that ordinary ids come first."""
+    return F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62))
+
+
 def further_links(members: DataFrame, texts: DataFrame, words: DataFrame, least: float) -> DataFrame:
     """Links between classes (``a, b``) whose texts share a sketch, from exact comparisons of all such pairs.
 
@@ -208,7 +213,9 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, seed: int = 0) -> Dat
 
     Returns ``doc_id, class_id`` (the smallest id of the class) for each row.
     A null text is a class of its own; equal empty texts are copies.  Rows that
-    repeat an id with the same text share its class.
+    repeat an id with the same text share its class.  A row without an id
+    counts as if a hash of its text were its id, so it never names a class in
+    which a copy of it has one.
     """
     salts = np.random.default_rng(seed).integers(1, 2**63, SKETCHES, dtype=np.uint64)
 
@@ -223,9 +230,9 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, seed: int = 0) -> Dat
                              for a, b in zip(left, right)], dtype=bool)
 
     known = docs.where("text is not null")
-    texts = stored(known.select("doc_id", F.unhex(F.md5("text")).alias("copy"), sketches(word_ids(F.col("text"))).alias("sketches")))
-    originals = stored(texts.groupBy("copy").agg(F.min(F.struct("doc_id", "sketches")).alias("x"))
-                       .select("copy", F.col("x.doc_id").alias("id"), F.col("x.sketches").alias("sketches")))
+    texts = stored(known.select("doc_id", named_id().alias("id"), F.unhex(F.md5("text")).alias("copy"), sketches(word_ids(F.col("text"))).alias("sketches")))
+    originals = stored(texts.groupBy("copy").agg(F.min(F.struct(F.col("doc_id").isNull(), "id", "sketches")).alias("x"))
+                       .select("copy", F.col("x.id").alias("id"), F.col("x.sketches").alias("sketches")))
     sketched = originals.select("id", F.posexplode("sketches").alias("table", "sketch"))
     shared = sketched.groupBy("table", "sketch").agg(F.count("id").alias("n")).where("n > 1")
     members = stored(sketched.join(shared, ["table", "sketch"]))
@@ -236,7 +243,7 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, seed: int = 0) -> Dat
     pairs = stored(members.join(hubs, ["table", "sketch"]).where("id <> hub").select("id", "hub").distinct())
     named = pairs.select("id").union(pairs.select("hub")).distinct()
     # Texts are shuffled by id at every size; broadcasting few ids would only change the plan as they grow.
-    words = stored(known.select(F.col("doc_id").alias("id"), "text").join(named.hint("merge"), "id")
+    words = stored(known.select(named_id().alias("id"), "text").join(named.hint("merge"), "id").dropDuplicates(["id"])
                    .select("id", word_ids(F.col("text")).alias("words")))
     links = (pairs.join(words, "id").withColumnRenamed("words", "left")
              .join(words.select(F.col("id").alias("hub"), F.col("words").alias("right")), "hub")
@@ -248,11 +255,12 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, seed: int = 0) -> Dat
     classes = (first.join(further.withColumnRenamed("node", "class_id"), "class_id", "left")
                .select("copy", F.coalesce("component", "class_id").alias("class_id")))
     return (texts.select("doc_id", "copy").join(classes, "copy").select("doc_id", "class_id")
-            .unionByName(docs.where("text is null").select("doc_id", F.col("doc_id").alias("class_id"))))
+            .unionByName(docs.where("text is null").select("doc_id", named_id().alias("class_id"))))
 
 
 def one_of_each(docs: DataFrame, least: float = 0.8, seed: int = 0) -> DataFrame:
     """``docs`` with one document of each class: the one with the smallest id, and one row of it."""
-    kept = duplicate_classes(docs, least, seed).where("doc_id = class_id").select(F.col("doc_id").alias("kept_id"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("key"))
+    classes = duplicate_classes(docs.select(named_id().alias("doc_id"), "text"), least, seed)
+    kept = classes.where("doc_id = class_id").select(F.col("doc_id").alias("kept_id"))
+    rows = docs.select(F.struct("*").alias("doc"), named_id().alias("key"))
     return rows.join(kept.hint("merge"), F.col("key") == F.col("kept_id"), "left_semi").dropDuplicates(["key"]).select("doc.*")

@@ -133,6 +133,18 @@ def test_family_without_its_original_is_one_class(spark, monkeypatch, block):
     assert [got[i] for i in range(300)] == want
 
 
+def test_one_document_of_each_class_stays_without_ids(spark):
+    near = words(11, 300)
+    rows = [(None, "copied"), (7, "copied"), (5, "copied"), (None, "alone"), (None, "twice"), (None, "twice"), (None, None), (8, None),
+            (None, " ".join(near)), (9, " ".join(near[:150] + ["changed"] + near[151:]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = duplicate_classes(table).collect()
+    assert len(got) == len(rows) and all(r.class_id is not None for r in got)
+    assert sorted(r.class_id for r in got if r.class_id < 2**62) == [5, 5, 5, 8, 9, 9] and len({r.class_id for r in got}) == 6
+    kept = sorted(map(tuple, one_of_each(table).collect()), key=str)
+    assert kept == sorted([(5, "copied"), (None, "alone"), (None, "twice"), (None, None), (8, None), rows[9]], key=str)
+
+
 def test_targets_and_splits():
     got = targets({"a": 100, "b": 1000, "c": 1000}, {"a": 3, "b": 1, "c": 2})
     assert got == pytest.approx({"a": 200, "b": 2950 / 3, "c": 5900 / 3})
