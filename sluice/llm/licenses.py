@@ -32,8 +32,10 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, least: flo
     Each pair of consecutive words is hashed and joined to the places where the
     templates hold that pair; the words themselves confirm a hit.  Hits of one
     template on one diagonal (place in the text minus place in the template)
-    belong to one copy of it.  Diagonals at most ``drift`` words apart that
-    follow each other are merged, since a few words may be added or missing.
+    belong to one copy of it.  Unbroken runs of hits on diagonals at most
+    ``drift`` words apart are merged while each goes on in the template where
+    the one before it in the text stopped, since a few words may be added or
+    missing.
     A notice counts if the hits cover ``least`` of its pairs; a phrase only if
     its words stand there exactly.
 
@@ -64,14 +66,22 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, least: flo
             .withColumn("hash", F.xxhash64("w1", "w2"))
             .join(F.broadcast(pairs), (F.col("hash") == F.col("key")) & (F.col("w1") == F.col("one")) & (F.col("w2") == F.col("two")), "left")
             .where("template is not null or coalesce(pos, 0) = 0"))
-    diagonals = (hits.groupBy("row", "template", (F.col("pos") - F.col("at")).alias("diagonal"))
-                 .agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.count("at").alias("votes"),
-                      F.min("at").alias("from"), F.max("at").alias("to"))
-                 .join(F.broadcast(about), "template", "left"))
-    # Neighbouring diagonals of a notice are one copy while each goes on where the one before it stopped.
-    order = Window.partitionBy("row", "template").orderBy("diagonal")
-    new = F.coalesce(F.col("base") | (F.col("diagonal") - F.lag("diagonal").over(order) > drift) | (F.col("from") <= F.lag("to").over(order)), F.lit(True))
-    copies = (diagonals.withColumn("new", new.cast("int")).withColumn("copy", F.sum("new").over(order))
+    # Diagonals close to each other form a band; in it, each unbroken run of hits is one row.
+    order = Window.partitionBy("row", "template").orderBy("diagonal", "at")
+    step = F.col("diagonal") - F.lag("diagonal").over(order)
+    follows = (step == 0) & (F.col("at") == F.lag("at").over(order) + 1)
+    runs = (hits.withColumn("diagonal", F.col("pos") - F.col("at"))
+            .withColumn("new_band", F.coalesce(step > drift, F.lit(True)).cast("int"))
+            .withColumn("new_run", F.coalesce(~follows, F.lit(True)).cast("int"))
+            .withColumn("band", F.sum("new_band").over(order)).withColumn("run", F.sum("new_run").over(order))
+            .groupBy("row", "template", "band", "run")
+            .agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("diagonal").alias("diagonal"),
+                 F.count("at").alias("votes"), F.min("at").alias("from"), F.max("at").alias("to"))
+            .join(F.broadcast(about), "template", "left"))
+    # The runs of a band are one copy of a notice while each goes on where the one before it stopped.
+    order = Window.partitionBy("row", "template").orderBy("band", F.col("diagonal") + F.col("from"), "from")
+    new = F.coalesce(F.col("base") | (F.col("band") != F.lag("band").over(order)) | (F.col("from") <= F.lag("to").over(order)), F.lit(True))
+    copies = (runs.withColumn("new", new.cast("int")).withColumn("copy", F.sum("new").over(order))
               .groupBy("row", "template", "copy")
               .agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
                    F.first("base").alias("base"), F.min("diagonal").alias("start"), (F.sum("votes") / F.first("pairs")).alias("cover")))

@@ -251,3 +251,12 @@ def test_license_phrases_and_notices(spark, docs, empty):
     assert [got[i].n_words for i in (2, 3, 4, 5)] == [2, 0, 0, 1] and got[2].n_base == 0 and got[3].first_word is None
     assert got[6].labels == "all-rights-reserved,apache"
     assert find_licenses(docs).count() == docs.count() and find_licenses(empty).count() == 0
+
+
+def test_license_notice_with_missing_words(spark):
+    mit = ("Permission is hereby granted, {}to any person obtaining a copy of this software and associated documentation "
+           "files (the \"Software\"), to deal in the {}Software without restriction")
+    texts = [mit.format("", ""), mit.format("", "whole new "), mit.format("", "") + ". " + mit.format("free of charge, ", "")]
+    got = {r.doc_id: r for r in find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i].labels for i in range(3)] == ["mit-text"] * 3
+    assert got[0].score == pytest.approx(24 / 28) and got[1].score == pytest.approx(23 / 28) and got[2].score == 1
