@@ -21,7 +21,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove the lines that ten or more sources repeat, but for their first copy."""
+    """Remove the lines that ten or more sources repeat (long ones: three or more), but for their first copy."""
     return (remove_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 

@@ -33,7 +33,7 @@ def ranks_path() -> str:
 
 
 def cross_site_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that ten or more sources repeat."""
+    """Every document without the lines that ten or more sources repeat, or three or more if they are long."""
     return remove_boilerplate(documents(spark, folder)).select("doc_id", "text", "lines_removed")
 
 

@@ -66,6 +66,14 @@ def test_site_threshold_is_exact(spark, sites, removed):
     assert got.agg(F.sum("lines_removed")).first()[0] == removed
 
 
+def test_long_lines_go_from_few_sites(spark):
+    line = "Sign up for our weekly letter and never miss an offer again"
+    for sites, removed in ((2, 0), (3, 2), (9, 8)):
+        rows = [(i, f"{line}\nshort {i % 2}", f"s{i}") for i in range(sites)]
+        got = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+        assert got.agg(F.sum("lines_removed")).first()[0] == removed
+
+
 def test_secrets_by_format_and_novelty(spark, docs, empty):
     # Invented credentials.
     key = "q7Zt0bWv93KxLm2RpA8s"
