@@ -59,6 +59,20 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
+def surroundings(text: str, start: int, end: int, around: int) -> tuple[str, str]:
+    """The text before and after a string, with blanks for other copies of it, which would explain it.
+
+    In ``name=value`` a copy of the value counts, if it is long enough to be a string of its own.
+    """
+    string = text[start:end]
+    value = max(string.split("="), key=len)
+    copied = value if STRING.fullmatch(value) else string
+    # Wider by one copy, so that none is cut in half where the surroundings end.
+    wide = around + len(copied)
+    before, after = (part.replace(copied, " " * len(copied)) for part in (text[max(0, start - wide):start], text[end:end + wide]))
+    return before[-around:], after[:around]
+
+
 def novel_spans(text: str, novelty: Novelty, least: float, reach: int, around: int) -> list[tuple[int, int, int]]:
     """Strings near a sensitive word whose marginal compressed size is high, as (start, kind, end)."""
     found, done = [], 0
@@ -68,9 +82,10 @@ def novel_spans(text: str, novelty: Novelty, least: float, reach: int, around: i
                 break
             done = m.end()
             # Keys mix digits and letters; prose and identifiers seldom do.
-            if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and \
-                    novelty(text[max(0, m.start() - around):m.start()], m[0], text[m.end():m.end() + around]) >= least:
-                found.append((m.start(), 3, m.end()))
+            if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]):
+                before, after = surroundings(text, m.start(), m.end(), around)
+                if novelty(before, m[0], after) >= least:
+                    found.append((m.start(), 3, m.end()))
     return found
 
 

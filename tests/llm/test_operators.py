@@ -20,7 +20,7 @@ from sluice.llm.near_text import aligned_similarity, duplicate_classes, one_of_e
 from sluice.llm.near_vectors import near_vectors
 from sluice.llm.nearest import nearest
 from sluice.llm.packing import pack
-from sluice.llm.secrets import find_secrets
+from sluice.llm.secrets import Novelty, find_secrets, novel_spans
 from sluice.llm.sharding import interleave
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, total string"
@@ -86,6 +86,15 @@ def test_secrets_by_format_and_novelty(spark, docs, empty):
     assert find_secrets(docs).count() == docs.count() and find_secrets(empty).count() == 0
 
 
+def test_secrets_that_repeat():
+    # Invented credentials.
+    key = "q7Zt0bWv93KxLm2RpA8sTn5c"
+    found = lambda text: [text[start:end] for start, _, end in novel_spans(text, Novelty(), 0.5, 40, 256)]
+    call = f"curl -H 'Authorization: Bearer {key}' https://example.org/items\n"
+    assert found(call) == [key] and found(call * 2) == [key] * 2 and found(call * 9) == [key] * 9
+    assert found(f"token={key} and the token {key}") == [f"token={key}", key]
+
+
 def test_alignment_matches_longest_common_subsequence():
     draw = random.Random(1)
     for _ in range(60):
