@@ -21,6 +21,8 @@ NAMED = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: Words that make what follows them sensitive, and strings that could be a secret.
 SENSITIVE = re.compile(r"passw|secret|token|api[ _-]?key|credential|private[ _-]?key|access[ _-]?key|bearer|AKIA", re.I | re.A)
 STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: A single small letter between capitals, or capitals in a row after a small letter: one name seldom has two of these.
+UNEVEN = re.compile(r"(?<=[A-Z])[a-z](?=[A-Z])|(?<=[a-z])[A-Z]{2,}")
 #: Identifiers and phrases of ordinary code and configuration, which prime the compressor.
 IDENTIFIERS = """
 access_token refresh_token client_secret client_id api_key apikey password passwd username user_name email address
@@ -73,6 +75,12 @@ def surroundings(text: str, start: int, end: int, around: int) -> tuple[str, str
     return before[-around:], after[:around]
 
 
+def may_be_key(string: str) -> bool:
+    """Keys mix digits and letters, or small letters and capitals without order; prose and identifiers seldom do."""
+    letters = re.search("[A-Za-z]", string)
+    return bool(letters and re.search("[0-9]", string)) or len(UNEVEN.findall(string)) >= 2
+
+
 def novel_spans(text: str, novelty: Novelty, least: float, reach: int, around: int) -> list[tuple[int, int, int]]:
     """Strings near a sensitive word whose marginal compressed size is high, as (start, kind, end)."""
     found, done = [], 0
@@ -81,8 +89,7 @@ def novel_spans(text: str, novelty: Novelty, least: float, reach: int, around: i
             if m.start() > word.end() + reach:
                 break
             done = m.end()
-            # Keys mix digits and letters; prose and identifiers seldom do.
-            if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]):
+            if may_be_key(m[0]):
                 before, after = surroundings(text, m.start(), m.end(), around)
                 if novelty(before, m[0], after) >= least:
                     found.append((m.start(), 3, m.end()))

@@ -86,13 +86,15 @@ def test_secrets_by_format_and_novelty(spark, docs, empty):
     assert find_secrets(docs).count() == docs.count() and find_secrets(empty).count() == 0
 
 
-def test_secrets_that_repeat():
+def test_secrets_that_repeat_or_hold_letters_only():
     # Invented credentials.
-    key = "q7Zt0bWv93KxLm2RpA8sTn5c"
+    key, letters = "q7Zt0bWv93KxLm2RpA8sTn5c", "qZtRbWvKUxLmGRpAhsTn"
     found = lambda text: [text[start:end] for start, _, end in novel_spans(text, Novelty(), 0.5, 40, 256)]
     call = f"curl -H 'Authorization: Bearer {key}' https://example.org/items\n"
     assert found(call) == [key] and found(call * 2) == [key] * 2 and found(call * 9) == [key] * 9
     assert found(f"token={key} and the token {key}") == [f"token={key}", key]
+    assert found(f"Bearer {letters}") == [letters]
+    assert found("the token authenticationProviderFactory or AUTHENTICATION_PROVIDER_URL") == []
 
 
 def test_alignment_matches_longest_common_subsequence():
