@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Labelled documents per language, and (language, word) counts, that a model is fitted on at most.
@@ -106,8 +106,10 @@ def fit(labelled: DataFrame) -> Model:
     """Fit a model on ``text`` and ``lang`` of labelled documents.
 
     About ``DOCUMENTS`` documents of each language are drawn by a hash of their
-    text, and their ``WORD_COUNTS`` most frequent words are kept, so the model
-    is of bounded size however many documents there are.
+    text, and ``WORD_COUNTS`` of their words are kept, so the model is of
+    bounded size however many documents there are.  Each language has an equal
+    share of these for its most frequent words; what some leave unused goes to
+    the most frequent other words.
     """
     labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().orderBy(F.desc("count")).limit(1_000).collect()}
@@ -115,7 +117,9 @@ def fit(labelled: DataFrame) -> Model:
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, DOCUMENTS / n)]) if sizes else F.lit(None)
     words = (labelled.where(drawn < share[F.col("lang")]) if sizes else labelled).select(
         "lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word"))
-    top = words.groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(WORD_COUNTS)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = (words.groupBy("lang", "word").count().withColumn("extra", rank > WORD_COUNTS // max(len(sizes), 1))
+           .orderBy("extra", F.desc("count"), "lang", "word").limit(WORD_COUNTS).drop("extra"))
     return Model([tuple(row) for row in top.collect()])
 
 

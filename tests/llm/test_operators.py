@@ -223,6 +223,15 @@ def test_language_held_out(spark, docs, empty):
     assert {r.lang_pred for r in language.identify(docs, language.fit(empty)).collect()} == {"und"}
 
 
+def test_language_with_few_documents_keeps_its_words(spark, monkeypatch):
+    monkeypatch.setattr(language, "WORD_COUNTS", 40)
+    common = words(12, 60)
+    rows = [(" ".join(common), "en")] * 50 + [("der hund und die katze", "de")] * 3
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == ["de", "en"] and len(model.words) == 40
+    assert model.predictor()("Hund und Katze")[0] == "de"
+
+
 def vectors(spark):
     draw = np.random.default_rng(5)
     x = draw.normal(size=(300, 32))
