@@ -14,17 +14,21 @@ before it.  Joining that prefix back and combining it with the slice-local
 value yields the exact running value.
 
 Only associative running values are offered: sum, max, min, the first row's
-value and the previous row's value. 
+value and the previous row's value.
+
+A scan over the whole table, without a key, sorts it into ranges of the order
+instead (:func:`range_slices`) and then goes on in the same way.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.session import work_dir
+from sluice.session import stored, work_dir
 
 # Rows a single (key, bucket) slice may hold before the ordering axis is cut
 # into more buckets.  Sized so one slice sorts comfortably in one task; a
@@ -70,13 +74,10 @@ def bucket_hot_keys(
     ordering column).  A key with more than ``rows_per_bucket`` rows is cut at
     approximate quantiles of ``basis``, so its slices hold about that many rows
     however unevenly the values lie; rows with equal values stay together.
-    Every other key is one slice.  ``keys=[]`` cuts the whole table.
+    Every other key is one slice.
     ``rows_per_bucket`` defaults to the session setting
     ``spark.sluice.scan.rowsPerBucket``, else 2,000,000.
     """
-    if not keys:
-        cut, sliced = bucket_hot_keys(df.withColumn("__whole", F.lit(0)), ["__whole"], basis, rows_per_bucket, bucket_col)
-        return cut.drop("__whole"), sliced
     target = _rows_per_bucket(df, rows_per_bucket)
     b = basis.cast("double")
     # The hot-key tables are small; writing them once means each aggregate
@@ -99,6 +100,20 @@ def bucket_hot_keys(
     return joined.withColumn(bucket_col, bucket.cast("long")).drop("__cuts"), True
 
 
+def range_slices(df: DataFrame, order: list[Column | str], rows_per_bucket: int | None = None,
+                 bucket_col: str = BUCKET) -> DataFrame:
+    """``df`` cut into consecutive ranges of ``order``, numbered upwards in ``bucket_col``.
+
+    Spark deals the rows to one partition per range; they are written there
+    once, each with its partition's number, so a row costs the same however
+    many slices there are.  Slices hold about ``rows_per_bucket`` rows; a small
+    table gets one for each shuffle partition.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(math.ceil(df.count() / _rows_per_bucket(df, rows_per_bucket)), least)
+    return stored(df.repartitionByRange(slices, *order).withColumn(bucket_col, F.spark_partition_id().cast("long")), "slices")
+
+
 @dataclass(frozen=True)
 class Running:
     """One running value: ``kind`` is ``sum``, ``max``, ``min``, ``first`` or ``prev``.
@@ -124,7 +139,8 @@ def keyed_running(
 
     ``df`` must carry ``bucket_col`` from :func:`bucket_hot_keys`.  ``order``
     must be unique within a key for ``prev`` and for exclusive frames to be
-    well defined.  A null key is a key; ``keys=[]`` scans the whole table.
+    well defined.  A null key is a key; ``keys=[]`` scans the whole table, cut by
+    :func:`range_slices`.
     """
     slice_keys = [*keys, bucket_col]
     local_w = Window.partitionBy(*slice_keys).orderBy(*order)
@@ -196,7 +212,10 @@ def running_over(
     rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Running values per key: plain windows per key when no key needs
-    cutting, otherwise :func:`bucket_hot_keys` then :func:`keyed_running`."""
+    cutting, otherwise :func:`bucket_hot_keys` then :func:`keyed_running`.
+    ``keys=[]`` scans the whole table, in ranges of ``order``."""
+    if not keys:
+        return keyed_running(range_slices(df, order, rows_per_bucket), [], order, specs).drop(BUCKET)
     bucketed, sliced = bucket_hot_keys(df, keys, basis, rows_per_bucket)
     if not sliced:
         return keyed_running_whole(df, keys, order, specs)
@@ -206,7 +225,7 @@ def running_over(
 def keyed_running_whole(df: DataFrame, keys: list[str], order: list[Column | str], specs: list[Running]) -> DataFrame:
     """Running values with one window per key, for inputs small enough that a
     key fits one task (the single-bucket case of :func:`running_over`)."""
-    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*order)
     incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = w.rowsBetween(Window.unboundedPreceding, -1)
     agg_fn = {"sum": F.sum, "max": F.max, "min": F.min}

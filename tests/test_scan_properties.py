@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sluice.operators.scan import Running, running_over
+from sluice.operators.scan import Running, range_slices, running_over
 from sluice.operators.windows import sessions
 
 ROWS = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 50), st.one_of(st.none(), st.integers(-5, 9))),
@@ -75,3 +77,23 @@ def test_sessions_match_brute_force(spark, raw, rows_per_bucket):
                 cur[2] += 1
         want.append((k, *cur))
     assert got == sorted(tuple(w) for w in want)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [7, 60, None])
+def test_a_scan_without_keys_matches_brute_force_for_any_number_of_slices(spark, rows_per_bucket):
+    draw = random.Random(3)
+    rows = [("all", order, draw.choice([None, *range(-5, 90)])) for order in draw.sample(range(5000), 400)]
+    specs = [Running("n", "sum", F.lit(1).cast("long")), Running("mx", "max", F.col("v")),
+             Running("mx_before", "max", F.col("v"), inclusive=False), Running("prev", "prev", F.col("v")),
+             Running("first", "first", F.col("v"))]
+    df = spark.createDataFrame(rows, "k string, o long, v int")
+    got = running_over(df, [], ["o"], F.col("o"), specs, rows_per_bucket)
+    assert {r.o: (r.n, r.mx, r.mx_before, r.prev, r.first) for r in got.collect()} == brute(rows)
+    assert running_over(df.limit(0), [], ["o"], F.col("o"), specs, rows_per_bucket).count() == 0
+
+
+def test_slices_of_a_whole_table_are_consecutive_ranges(spark):
+    got = range_slices(spark.range(1000).select((F.col("id") * 7919 % 1000).alias("o")), ["o"], 50).groupBy("__bucket").agg(
+        F.min("o").alias("low"), F.max("o").alias("high"), F.count("o").alias("n")).orderBy("__bucket").collect()
+    assert len(got) > 10 and sum(r.n for r in got) == 1000 and max(r.n for r in got) < 200
+    assert all(a.high < b.low for a, b in zip(got, got[1:]))
