@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.session import fresh_dir
+from sluice import session
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared working folder and return it read back.
-
-    Later steps then start from files that every executor can read, so neither
-    a second use nor a lost executor repeats the work behind them.
-    """
-    path = fresh_dir(df.sparkSession, "llm")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` once to the shared working folder and return it read back."""
+    return session.stored(df, "llm")
 
 
 def slices(df: DataFrame) -> int:

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import language
+from sluice.llm import language, quality
+from sluice.llm.collocations import collocations
 from sluice.llm.licenses import find_licenses
 from sluice.llm.line_dedup import remove_boilerplate
 from sluice.llm.mixing import mixture
@@ -15,6 +16,7 @@ from sluice.llm.near_text import duplicate_classes
 from sluice.llm.near_vectors import near_vectors
 from sluice.llm.nearest import nearest
 from sluice.llm.packing import pack
+from sluice.llm.resampling import resample
 from sluice.llm.secrets import find_secrets
 from sluice.llm.sharding import interleave
 
@@ -85,3 +87,19 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest of all embeddings for every fiftieth one."""
     return nearest(embeddings(spark, folder), F.col("vec_id") % 50 == 0)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document and whether its quality is good enough to keep it, learned from the labelled ones."""
+    docs = documents(spark, folder)
+    return quality.judge(docs, quality.fit(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language whose words attract each other most."""
+    return collocations(documents(spark, folder))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by how much its words resemble the benchmark, and the tenth that is drawn by it."""
+    return resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
