@@ -27,14 +27,14 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from sluice.operators import lateness, words
-from sluice.plans import feeds, payments, sensors, shop, sinks, streams
+from sluice.plans import feeds, history, payments, sensors, shop, sinks, streams
 from sluice.session import build_session
 from sluice.sinks.files import write_table
 from sluice.sources import delimited
 from sluice.sources.tables import read_table
 from sluice.sources.text import scan_text
 
-PLAN_MODULES = [feeds, payments, sensors, shop, sinks, streams]
+PLAN_MODULES = [feeds, history, payments, sensors, shop, sinks, streams]
 
 
 def _plans() -> dict[str, Callable]:

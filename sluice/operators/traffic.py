@@ -157,3 +157,20 @@ def billable_clicks(feed: DataFrame, limit: int = 100) -> DataFrame:
     numbered = running_over(clicks, ["user_id", "ad_id", "day"], ["seq"], F.col("seq"), [Running("n", "sum", F.lit(1).cast("long"))])
     return numbered.groupBy("day", "user_id", "ad_id", "province").agg(
         F.count("n").alias("clicks"), F.count_if(F.col("n") <= limit).alias("billable"))
+
+
+def next_items(df: DataFrame, k: int = 10, within_s: int = 1800, behavior: str = "pv") -> DataFrame:
+    """``item_id, item_rank, next_item_id, users``: the ``k`` items that most users viewed right after each one.
+
+    A user's two neighbouring views of different items, at most ``within_s``
+    seconds apart, are a step.  A user counts once for each step, however often
+    they take it.
+    """
+    views = df.where(F.col("behavior") == behavior).select("user_id", "item_id", "ts").distinct()
+    rows = running_over(views, ["user_id"], ["ts", "item_id"], F.col("ts"), [Running("last", "prev", F.struct("ts", "item_id"))])
+    steps = rows.where((F.col("ts") - F.col("last.ts") <= within_s) & (F.col("item_id") != F.col("last.item_id"))).select(
+        "user_id", F.col("last.item_id").alias("item_id"), F.col("item_id").alias("next_item_id")).distinct()
+    users = steps.groupBy("item_id", "next_item_id").agg(F.count("user_id").alias("users"))
+    best = Window.partitionBy("item_id").orderBy(F.desc("users"), "next_item_id")
+    return users.withColumn("item_rank", F.row_number().over(best)).where(F.col("item_rank") <= k).select(
+        "item_id", "item_rank", "next_item_id", "users")

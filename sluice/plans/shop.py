@@ -257,3 +257,18 @@ WITH c AS (SELECT user_id, ad_id, province, city, ts, min(click_seq) AS seq FROM
                   row_number() OVER (PARTITION BY user_id, ad_id, ts // 86400 ORDER BY seq) AS n FROM c)
 SELECT day, province, ad_id, count(*) AS clicks, count(*) FILTER (WHERE n <= 100) AS billable FROM n GROUP BY day, province, ad_id
 """
+
+
+def next_item_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each item the ``k`` items that most users viewed right after it, within half an hour."""
+    return traffic.next_items(read_table(spark, folder, "user_behavior"), k)
+
+
+NEXT_ITEM_SUGGESTIONS_SQL = """
+WITH v AS (SELECT DISTINCT user_id, item_id, ts FROM user_behavior WHERE behavior = 'pv'),
+     p AS (SELECT user_id, item_id AS next_item_id, ts - lag(ts) OVER w AS gap, lag(item_id) OVER w AS item_id FROM v
+           WINDOW w AS (PARTITION BY user_id ORDER BY ts, item_id)),
+     c AS (SELECT item_id, next_item_id, count(DISTINCT user_id) AS users FROM p WHERE gap <= 1800 AND item_id <> next_item_id GROUP BY ALL),
+     r AS (SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY users DESC, next_item_id) AS INTEGER) AS item_rank, next_item_id, users FROM c)
+SELECT * FROM r WHERE item_rank <= 10
+"""

@@ -271,3 +271,29 @@ WITH s AS (SELECT seq, sensor_id, ts, row_number() OVER w AS n,
            FROM sensor_readings WHERE vc IS NOT NULL WINDOW w AS (PARTITION BY sensor_id ORDER BY seq))
 SELECT seq, sensor_id, ts, vc_sum, prev_sum FROM s WHERE n >= 10 AND n % 2 = 0 AND abs(vc_sum - prev_sum) >= 50
 """
+
+
+def clicker_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's first-time ad clickers click again on later days.
+
+    A stream keeps the days on which each user clicked.  Cohorts are read from
+    these, so a click that arrives days late moves its user to the right one.
+    """
+    out = fresh_dir(spark, "click-days")
+    clicks = stream_table(spark, folder, "click_feed")
+    _await(jobs.windowed_counts(clicks, ["user_id"], F.timestamp_seconds("ts"), "1 day", out, fresh_dir(spark, "ckpt-click-days")))
+    days = T.StructType.fromDDL("window_start timestamp, user_id bigint, cnt bigint")
+    seen = latest_rows(spark, out, days, ["window_start", "user_id"]).select("user_id", F.to_date("window_start").alias("day"))
+    first = seen.groupBy("user_id").agg(F.min("day").alias("cohort_day"))
+    users = seen.join(first, "user_id").groupBy("cohort_day", "day").agg(F.count("user_id").alias("users"))
+    size = users.where("day = cohort_day").select("cohort_day", F.col("users").alias("cohort_users"))
+    return users.join(size, "cohort_day").select("cohort_day", "day", F.datediff("day", "cohort_day").alias("days_after"), "cohort_users", "users")
+
+
+CLICKER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS day FROM click_feed),
+     f AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS cohort_day FROM d),
+     c AS (SELECT cohort_day, count(DISTINCT user_id) AS cohort_users FROM f GROUP BY cohort_day)
+SELECT cohort_day, day, CAST(day - cohort_day AS INTEGER) AS days_after, any_value(cohort_users) AS cohort_users, count(*) AS users
+FROM f JOIN c USING (cohort_day) GROUP BY cohort_day, day
+"""

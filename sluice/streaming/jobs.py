@@ -31,7 +31,7 @@ def windowed_values(stream: DataFrame, keys: list[str], time: Column, size: str,
         timed = timed.withWatermark("__time", retention)
     found = timed.groupBy(F.window("__time", size, slide).alias("__w"), *keys).agg(*[v.alias(name) for name, v in values.items()])
     shaped = found.select(F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), *keys, *values)
-    return start(shaped.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)), checkpoint, trigger)
+    return start(shaped.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir, ["window_start", *keys])), checkpoint, trigger)
 
 
 def windowed_counts(stream: DataFrame, keys: list[str], time: Column, size: str, out_dir: str, checkpoint: str,
@@ -44,16 +44,17 @@ def windowed_counts(stream: DataFrame, keys: list[str], time: Column, size: str,
 def first_times(stream: DataFrame, key: str, time: str, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep each key's smallest ``time``, however late it arrives; updates go to a change log."""
     first = stream.groupBy(key).agg(F.min(time).alias(time))
-    return start(first.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)), checkpoint, trigger)
+    return start(first.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir, [key])), checkpoint, trigger)
 
 
-def word_totals(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def word_totals(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, every: int = 100) -> StreamingQuery:
     """Running word totals over a stream of text lines, as a change log of
     updated counts.  Progress and counts live in the checkpoint; the default
-    trigger records them about every 5 seconds on an unbounded source."""
+    trigger records them about every 5 seconds on an unbounded source, and
+    after ``every`` batches the log is compacted."""
     words = lines.select(F.explode(split_keep_leading(F.col("value"))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
+    writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir, ["word"], every))
     return start(writer, checkpoint, trigger or {"processingTime": "5 seconds"})
 
 
@@ -105,7 +106,7 @@ def clean_feed(lines: DataFrame, out_dir: str, quarantine_dir: str, checkpoint:
     else:
         best = valid.groupBy("sensor_id", "ts", "vc").agg(F.min("line_id").alias("line_id"))
     writer = best.select("line_id", "sensor_id", "ts", "vc").writeStream.outputMode("update").foreachBatch(
-        changelog_writer(out_dir))
+        changelog_writer(out_dir, ["sensor_id", "ts", "vc"]))
     clean = start(writer, f"{checkpoint}/clean", trigger)
     bad = parsed.where(F.col("__r").isNull()).select("line_id", "value")
     quarantine = start(bad.writeStream.format("parquet").option("path", quarantine_dir),
@@ -146,7 +147,9 @@ def payment_sides(orders: DataFrame, receipts: DataFrame, out_dir: str, checkpoi
     else:
         timed = rows.withColumn("at", F.timestamp_seconds("first_ts")).withWatermark("at", disorder)
         best = earliest_sides(timed, F.window("at", f"{max(bound_s, 1)} seconds"))
-    return start(best.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)), checkpoint, trigger)
+    # With a bound an id may have several rows, which no column tells apart.
+    writer = changelog_writer(out_dir, ["tx_id"] if bound_s is None else None)
+    return start(best.writeStream.outputMode("update").foreachBatch(writer), checkpoint, trigger)
 
 
 def event_time_counts(stream: DataFrame, keys: list[str], event_s: str, size: str, delay: str, out_dir: str,
@@ -176,20 +179,37 @@ def controlled_readings(stream: DataFrame, read_controls, out_dir: str, checkpoi
     return start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def session_counts(stream: DataFrame, keys: list[str], time: Column, gap: str, delay: str, out_dir: str,
+def session_counts(stream: DataFrame, keys: list[str], time: Column | None, gap: str, delay: str, out_dir: str,
                    checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Count rows per key and session of ``time`` closed by ``gap`` of silence.
+    """Count rows per key and session closed by ``gap`` of silence.
 
-    A session is appended once the watermark (trailing the latest time by
+    A session is appended once the watermark (trailing the latest ``time`` by
     ``delay``) passes its end; rows behind the watermark are dropped.  Sessions
     whose end the watermark has not reached stay open until later rows arrive.
+
+    With ``time=None`` rows count when they arrive and sessions close by the
+    clock: a tick joins the stream every second and moves the watermark, so a
+    key that falls silent gives its session though no further row comes.  This
+    needs a trigger that goes on, by default one a second.
     """
-    timed = stream.withColumn("__time", time).withWatermark("__time", delay)
-    counts = timed.groupBy(F.session_window("__time", gap).alias("__w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
+    timed = stream.withColumn("__time", F.current_timestamp() if time is None else time).withColumn("__row", F.lit(True))
+    if time is None:
+        ticks = stream.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+        timed = timed.unionByName(ticks.select(F.col("timestamp").alias("__time")), allowMissingColumns=True)
+        trigger = trigger or {"processingTime": "1 second"}
+    # Ticks are counted apart and left out only by their count: a filter on their rows would keep them from the watermark.
+    counts = (timed.withWatermark("__time", delay).groupBy(F.session_window("__time", gap).alias("__w"), "__row", *keys)
+              .agg(F.count("__row").alias("cnt")).where("cnt > 0"))
     shaped = counts.select(*keys, F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), "cnt")
     return append_to_files(shaped, out_dir, checkpoint, trigger)
 
 
+def word_sessions(lines: DataFrame, gap: str, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Count each word of a live feed per session of arrivals that ``gap`` without the word closes, by the clock."""
+    words = lines.select(F.explode(split_keep_leading(F.col("value"))).alias("word"))
+    return session_counts(words, ["word"], None, gap, "0 seconds", out_dir, checkpoint, trigger)
+
+
 def drop_copies(stream: DataFrame, event_s: str, retention: str, out_dir: str, checkpoint: str,
                 columns: list[str] | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct row once, dropping later copies.

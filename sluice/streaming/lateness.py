@@ -1,8 +1,8 @@
 """Allowed lateness on a live stream, with late rows kept as a side output.
 
 Spark's windowed aggregates silently drop rows behind the watermark.  Here a
-per-key stateful function (``applyInPandasWithState`` without timeouts, so
-late rows still reach it) keeps the counts of the key's open windows and, for
+per-key stateful function (``applyInPandasWithState`` without event-time
+timeouts, so late rows still reach it) keeps the counts of the key's open windows and, for
 every row, emits one tagged result:
 
 * ``on_time``: the watermark has not passed the row's window end; the
@@ -13,7 +13,7 @@ every row, emits one tagged result:
   output and not counted.
 
 A window's state is dropped once the watermark is past its end plus the
-allowed lateness.  Spark moves the watermark between micro-batches, so within
+allowed lateness.  State of a sensor that falls silent can expire by the clock.  Spark moves the watermark between micro-batches, so within
 one batch rows are judged against the watermark the batch started with.
 """
 
@@ -40,7 +40,7 @@ _STATE = T.StructType([T.StructField("windows", T.ArrayType(T.LongType())),
                        T.StructField("counts", T.ArrayType(T.LongType()))])
 
 
-def _classify(window_s: int, lateness_s: int):
+def _classify(window_s: int, lateness_s: int, look_again_s: int | None):
     def run(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         counts: dict[int, int] = {}
         if state.exists:
@@ -63,7 +63,12 @@ def _classify(window_s: int, lateness_s: int):
                 out.append((key[0], seq, ts, ws, status, counts[ws]))
         if wm is not None:
             counts = {w: c for w, c in counts.items() if w + window_s + lateness_s > wm}
-        state.update((list(counts), list(counts.values())))
+        if counts:
+            state.update((list(counts), list(counts.values())))
+            if look_again_s:
+                state.setTimeoutDuration(look_again_s * 1000)
+        elif state.exists:
+            state.remove()
         if out:
             yield pd.DataFrame(out, columns=EMISSIONS.fieldNames())
 
@@ -71,13 +76,18 @@ def _classify(window_s: int, lateness_s: int):
 
 
 def allowed_lateness_stream(readings: DataFrame, out_dir: str, checkpoint: str, window_s: int = 5,
-                            delay_s: int = 3, lateness_s: int = 3, trigger: dict | None = None) -> StreamingQuery:
+                            delay_s: int = 3, lateness_s: int = 3, trigger: dict | None = None,
+                            look_again_s: int | None = None) -> StreamingQuery:
     """Tag and count every reading of a stream as described above; emissions
     are appended to Parquet at ``out_dir``.  Final counts are the largest
-    ``cnt`` per window; too-late rows are those tagged ``too_late``."""
+    ``cnt`` per window; too-late rows are those tagged ``too_late``.  With
+    ``look_again_s``, state of sensors without new readings is checked after so
+    many seconds and expires; this needs a trigger that goes on, since such a
+    stream never runs out of work."""
     timed = readings.withColumn("__event", F.timestamp_seconds("ts")).withWatermark("__event", f"{delay_s} seconds")
     tagged = timed.groupBy("sensor_id").applyInPandasWithState(
-        _classify(window_s, lateness_s), EMISSIONS, _STATE, "append", GroupStateTimeout.NoTimeout)
+        _classify(window_s, lateness_s, look_again_s), EMISSIONS, _STATE, "append",
+        GroupStateTimeout.ProcessingTimeTimeout if look_again_s else GroupStateTimeout.NoTimeout)
     return start(tagged.writeStream.format("parquet").option("path", out_dir), checkpoint, trigger)
 
 

@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.plans import feeds, payments, sensors, shop, sinks, streams
+from sluice.plans import feeds, history, payments, sensors, shop, sinks, streams
 from tests.compare import as_bag, diff, duck
 
-MODULES = [feeds, payments, sensors, shop, sinks, streams]
+MODULES = [feeds, history, payments, sensors, shop, sinks, streams]
 
 
 def _pairs():
@@ -41,7 +41,8 @@ SLICED = ["running_max", "running_max_by", "running_count", "running_reduce", "j
           "count_window_tumbling", "top_values", "lateness_audit", "allowed_lateness", "late_rows",
           "lateness_by_sensor", "watermark_in_order", "watermark_bounded", "session_event_time",
           "session_dynamic_gap", "session_ingest_time", "user_sessions", "word_count_running", "page_views_running",
-          "unique_visitors_running", "sensor_silence", "rising_alarm", "rising_alarm_restart"]
+          "unique_visitors_running", "sensor_silence", "rising_alarm", "rising_alarm_restart",
+          "high_water_episodes", "sensor_history_archive", "next_item_suggestions"]
 
 
 @pytest.mark.parametrize("plan,sql", [p for p in PAIRS if p.id in SLICED])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from sluice.sources.tables import SCHEMAS, read_table, stream_table
 from sluice.sources.text import text_stream
 from sluice.streaming import jobs
 from sluice.streaming.count_windows import count_windows, level_shifts
-from sluice.streaming.runs import latest_rows
+from sluice.streaming.runs import latest_rows, replaced_folders
 from tests.compare import as_bag
 
 
@@ -320,3 +321,69 @@ def test_count_windows_survive_restart(spark, data_dir):
     assert as_bag(windows.select("sensor_id", "row_no", "vc_sum").collect()) == as_bag(want.collect())
     want = streams.level_shift_alert(spark, f"{data_dir}/sf0.001")
     assert as_bag(level_shifts(windows).collect()) == as_bag(want.collect())
+
+
+def _lines(spark, folder: str, *lines: str) -> None:
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.mode("append").text(folder)
+
+
+def test_silent_words_give_their_sessions_by_the_clock(spark):
+    d = _scratch()
+    _lines(spark, f"{d}/in", "a b a", "a")
+    q = jobs.word_sessions(text_stream(spark, f"{d}/in"), "2 seconds", f"{d}/out", f"{d}/ck")
+    found, deadline = [], time.time() + 90
+    while time.time() < deadline and len(found) < 2:
+        time.sleep(1)
+        if os.path.exists(f"{d}/out/_spark_metadata"):
+            found = spark.read.schema("word string, window_start timestamp, window_end timestamp, cnt long").parquet(f"{d}/out").collect()
+    q.stop()
+    assert sorted((r.word, r.cnt) for r in found) == [("a", 3), ("b", 1)]
+    assert all(r.window_end - r.window_start == datetime.timedelta(seconds=2) for r in found)
+
+
+def test_compacted_log_survives_restarts_and_crashes(spark):
+    d = _scratch()
+    total = lambda: {r.word: r.cnt for r in latest_rows(spark, f"{d}/out", streams.WORD_COUNTS, ["word"]).collect()}
+    run = lambda: jobs.word_totals(text_stream(spark, f"{d}/in", max_files_per_trigger=1), f"{d}/out", f"{d}/ck", {"availableNow": True}, 3).awaitTermination()
+    for i in range(7):
+        _lines(spark, f"{d}/in", "a", f"w{i}")
+    run()
+    want = {"a": 7} | {f"w{i}": 1 for i in range(7)}
+    batches = lambda: {name for name in os.listdir(f"{d}/out") if name.startswith("batch_id=")}
+    assert total() == want and batches() == {f"batch_id={i}" for i in (3, 4, 5, 6)}
+    assert {path.rsplit("/", 1)[1] for path in replaced_folders(spark, f"{d}/out")} >= {f"batch_id={i}" for i in (3, 4, 5)}
+    # A snapshot that a crash cut short has no mark and does not count.
+    spark.createDataFrame([("a", 99, 9)], "word string, cnt long, batch_id long").write.parquet(f"{d}/out/_snapshots/upto=8")
+    os.remove(f"{d}/out/_snapshots/upto=8/_SUCCESS")
+    assert total() == want
+    for _ in range(2):
+        _lines(spark, f"{d}/in", "a")
+    run()
+    assert total() == want | {"a": 9} and os.path.exists(f"{d}/out/_snapshots/upto=8/_SUCCESS")
+
+
+def test_state_of_silent_sensors_expires_and_late_rows_still_come_out(spark):
+    from sluice.streaming import lateness as live
+
+    d = _scratch()
+    rows = lambda name, *readings: spark.createDataFrame(
+        [(seq, sensor, ts, 1, None) for seq, sensor, ts in readings], SCHEMAS["sensor_readings"]).coalesce(1).write.parquet(f"{d}/in/{name}")
+    rows("a", (1, "silent", 1), (2, "busy", 1))
+    stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).parquet(f"{d}/in/*")
+    q = live.allowed_lateness_stream(stream, f"{d}/out", f"{d}/ck", trigger={"processingTime": "1 second"}, look_again_s=1)
+
+    def until(done) -> None:
+        deadline = time.time() + 90
+        while not done():
+            assert time.time() < deadline and q.exception() is None
+            time.sleep(0.5)
+
+    kept = lambda: q.lastProgress.stateOperators[0].numRowsTotal if q.lastProgress and q.lastProgress.stateOperators else None
+    until(lambda: kept() == 2)
+    rows("b", (3, "busy", 1000))
+    until(lambda: kept() == 1)
+    rows("c", (4, "silent", 2))
+    emitted = lambda: {r.seq: r.status for r in spark.read.schema(live.EMISSIONS).parquet(f"{d}/out").collect()}
+    until(lambda: 4 in emitted())
+    q.stop()
+    assert emitted() == {1: "on_time", 2: "on_time", 3: "on_time", 4: "too_late"} and kept() == 1
