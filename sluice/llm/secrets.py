@@ -20,7 +20,8 @@ NAMED = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 #: Words that make what follows them sensitive, and strings that could be a secret.
 SENSITIVE = re.compile(r"passw|secret|token|api[ _-]?key|credential|private[ _-]?key|access[ _-]?key|bearer|AKIA", re.I | re.A)
-STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 #: A single small letter between capitals, or capitals in a row after a small letter: one name seldom has two of these.
 UNEVEN = re.compile(r"(?<=[A-Z])[a-z](?=[A-Z])|(?<=[a-z])[A-Z]{2,}")
 #: Identifiers and phrases of ordinary code and configuration, which prime the compressor.
@@ -61,8 +62,8 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-def surroundings(text: str, start: int, end: int, around: int) -> tuple[str, str]:
-    """The text before and after a string, with blanks for other copies of it, which would explain it.
+def surroundings(text: str, start: int, end: int, around: int) -> tuple[str, str, str]:
+    """The text before a string, the string and the text after it, with blanks for other copies of it, which would explain it.
 
     In ``name=value`` a copy of the value counts, if it is long enough to be a string of its own.
     """
@@ -72,7 +73,7 @@ def surroundings(text: str, start: int, end: int, around: int) -> tuple[str, str
     # Wider by one copy, so that none is cut in half where the surroundings end.
     wide = around + len(copied)
     before, after = (part.replace(copied, " " * len(copied)) for part in (text[max(0, start - wide):start], text[end:end + wide]))
-    return before[-around:], after[:around]
+    return before[-around:], string, after[:around]
 
 
 def may_be_key(string: str) -> bool:
@@ -82,17 +83,25 @@ def may_be_key(string: str) -> bool:
 
 
 def novel_spans(text: str, novelty: Novelty, least: float, reach: int, around: int) -> list[tuple[int, int, int]]:
-    """Strings near a sensitive word whose marginal compressed size is high, as (start, kind, end)."""
-    found, done = [], 0
-    for word in SENSITIVE.finditer(text):
-        for m in STRING.finditer(text, max(done, word.start())):
-            if m.start() > word.end() + reach:
-                break
-            done = m.end()
-            if may_be_key(m[0]):
-                before, after = surroundings(text, m.start(), m.end(), around)
-                if novelty(before, m[0], after) >= least:
-                    found.append((m.start(), 3, m.end()))
+    """Strings near a sensitive word whose marginal compressed size is high, as (start, kind, end).
+
+    A string that a sensitive word is part of starts with that word.  Words and
+    strings are each found once and then walked side by side.
+    """
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    strings = [m.span() for m in STRING.finditer(text)] if words else []
+    found, done, i = [], 0, 0
+    for start, end in words:
+        low = max(done, start)
+        while i < len(strings):
+            first, last = max(strings[i][0], low), strings[i][1]
+            if last - first >= SHORTEST:
+                if first > end + reach:
+                    break
+                done = last
+                if may_be_key(text[first:last]) and novelty(*surroundings(text, first, last, around)) >= least:
+                    found.append((first, 3, last))
+            i += 1
     return found
 
 
@@ -110,7 +119,8 @@ def find_secrets(docs: DataFrame, least: float = 0.5, reach: int = 40, around: i
     Returns ``doc_id``, the number of each kind (``n_assign, n_access, n_hex,
     n_novel``), ``base_sha256`` (hash of the known formats' spans) and
     ``spans``: ``kind:start:end`` in code points, by start and kind, joined by
-    commas.  A null text counts as empty.
+    commas.  A null text counts as empty; repeated rows are each scanned, and an
+    empty table gives none.
     """
     @F.pandas_udf("n_assign long, n_access long, n_hex long, n_novel long, base_sha256 string, spans string")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
