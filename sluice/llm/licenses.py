@@ -15,7 +15,15 @@ NOTICES = {
     "documentation files the software to deal in the software without restriction": "mit-text",
     "licensed under the apache license version 2 0": "apache-2.0",
     "you may not use this file except in compliance with the license you may obtain a copy of the license at": "apache-2.0",
+    "this work is licensed under the gnu general public license version 2": "gpl-2.0",
     "this work is licensed under the gnu general public license version 3": "gpl-3.0",
+    "gnu general public license as published by the free software foundation either version 2 of the license": "gpl-2.0",
+    "gnu general public license as published by the free software foundation either version 3 of the license": "gpl-3.0",
+    "gnu lesser general public license as published by the free software foundation": "lgpl",
+    "gnu affero general public license as published by the free software foundation": "agpl",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "to the extent possible under law the author has waived all copyright and related or neighboring rights": "cc0",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
     "license as published by the free software foundation": "gpl-text",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the "
@@ -36,8 +44,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, least: flo
     ``drift`` words apart are merged while each goes on in the template where
     the one before it in the text stopped, since a few words may be added or
     missing.
-    A notice counts if the hits cover ``least`` of its pairs; a phrase only if
-    its words stand there exactly.
+    A notice counts if the hits cover ``least`` of its pairs, among them all
+    that tell licences apart: pairs with a number and the one after "gnu".  A
+    phrase counts only if its words stand there exactly.
 
     Words are runs of ASCII letters and digits and of all other characters
     beyond ASCII, with ASCII letters in lower case.
@@ -46,15 +55,16 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, least: flo
     ``first_word, last_word`` (the first and last of these, in words from 0,
     or null), ``base_labels, labels`` (sorted, joined by commas; ``labels`` has
     those of the notices too) and ``score``, the best cover of a notice or
-    phrase.  A null text counts as empty.
+    phrase.  A null text counts as empty; repeated rows each get theirs.
     """
     spark = docs.sparkSession
     templates = [(i, phrase.split(), label, i < len(PHRASES)) for i, (phrase, label) in enumerate([*PHRASES.items(), *notices.items()])]
-    pairs = spark.createDataFrame([(i, at, *pair) for i, words, _, _ in templates for at, pair in enumerate(zip(words, words[1:]))],
-                                  "template int, at int, one string, two string")
+    decides = lambda pair: int(pair[0] == "gnu" or any(word.isdigit() for word in pair))
+    pairs = spark.createDataFrame([(i, at, *pair, decides(pair)) for i, words, _, _ in templates for at, pair in enumerate(zip(words, words[1:]))],
+                                  "template int, at int, one string, two string, decides int")
     pairs = pairs.withColumn("key", F.xxhash64("one", "two"))
-    about = spark.createDataFrame([(i, len(words) - 1, label, base) for i, words, label, base in templates],
-                                  "template int, pairs int, label string, base boolean")
+    about = spark.createDataFrame([(i, len(words) - 1, sum(map(decides, zip(words, words[1:]))), label, base) for i, words, label, base in templates],
+                                  "template int, pairs int, deciding int, label string, base boolean")
 
     lower = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
@@ -76,7 +86,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, least: flo
             .withColumn("band", F.sum("new_band").over(order)).withColumn("run", F.sum("new_run").over(order))
             .groupBy("row", "template", "band", "run")
             .agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("diagonal").alias("diagonal"),
-                 F.count("at").alias("votes"), F.min("at").alias("from"), F.max("at").alias("to"))
+                 F.count("at").alias("votes"), F.min("at").alias("from"), F.max("at").alias("to"),
+                 F.sum("decides").alias("decided"))
             .join(F.broadcast(about), "template", "left"))
     # The runs of a band are one copy of a notice while each goes on where the one before it stopped.
     order = Window.partitionBy("row", "template").orderBy("band", F.col("diagonal") + F.col("from"), "from")
@@ -84,9 +95,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, least: flo
     copies = (runs.withColumn("new", new.cast("int")).withColumn("copy", F.sum("new").over(order))
               .groupBy("row", "template", "copy")
               .agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
-                   F.first("base").alias("base"), F.min("diagonal").alias("start"), (F.sum("votes") / F.first("pairs")).alias("cover")))
+                   F.first("base").alias("base"), (F.sum("decided") == F.first("deciding")).alias("decided"), F.min("diagonal").alias("start"), (F.sum("votes") / F.first("pairs")).alias("cover")))
     phrase = F.col("base") & (F.col("cover") == 1)
-    sure = phrase | ~F.col("base") & (F.col("cover") >= least)
+    sure = phrase | ~F.col("base") & F.col("decided") & (F.col("cover") >= least)
     joined = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     return (copies.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.count_if(phrase).alias("n_base"),
