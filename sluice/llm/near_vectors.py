@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.frames import components, stored
-from sluice.llm.vectors import matrix, usable
+from sluice.llm.vectors import matrix, one_each
 
 #: Hash tables, projections in each, and the width of a projection's cells.
 TABLES, PROJECTIONS, WIDTH = 12, 6, 2.0
@@ -27,10 +27,19 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, seed: int = 0) -> Data
     blocks is compared in a task of its own.  With the default tables a pair
     right at 0.98 is missed once in about 70,000, closer ones less often.
 
+    Equal vectors of one label go through this as one, with their number.
+
     Returns ``vec_id, n_links, component_id, kept`` for each row.  Vectors that
-    are null, zero, not finite or without a label link with nothing.
+    are null, zero, not finite or without a label link with nothing, and
+    neither do rows without an id.  Rows that repeat an id count as one, with
+    the smallest of their vectors, and share its result.
     """
-    known = stored(vectors.where(usable("embedding") & F.col("label").isNotNull()).select("vec_id", "label", "embedding"))
+    # Two hashes with different seeds stand for a vector where equal ones meet.
+    same = ["label", "h1", "h2"]
+    every = stored(one_each(vectors.where("label is not null"), "label").withColumns(
+        {"h1": F.xxhash64(F.lit(1), "embedding"), "h2": F.xxhash64(F.lit(2), "embedding")}))
+    known = stored(every.groupBy(*same).agg(F.min(F.struct("vec_id", "embedding")).alias("row"), F.count("vec_id").alias("n"))
+                   .select(*same, "row.*", "n"))
     first = known.select(F.size("embedding")).first()
     if first is None:
         links = None
@@ -47,20 +56,20 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, seed: int = 0) -> Data
                 cells = np.floor((x @ lines + shifts) / WIDTH).astype(np.int64).reshape(len(x), TABLES, PROJECTIONS)
                 keys = ((cells * mixers).sum(axis=2) >> 16).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["vec_id"], batch["label"], batch["embedding"],
+                    [batch["vec_id"], batch["label"], batch["embedding"], batch["n"],
                      pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * TABLES, keys.ravel())],
-                    names=["vec_id", "label", "embedding", "keys"])
+                    names=["vec_id", "label", "embedding", "n", "keys"])
 
         kinds = dict(known.dtypes)
-        hashed = stored(known.mapInArrow(keyed, f"vec_id {kinds['vec_id']}, label {kinds['label']}, "
-                                                f"embedding {kinds['embedding']}, keys array<int>"))
+        hashed = stored(known.select("vec_id", "label", "embedding", "n").mapInArrow(keyed, f"vec_id {kinds['vec_id']}, label {kinds['label']}, "
+                                                f"embedding {kinds['embedding']}, n long, keys array<int>"))
         cells = hashed.select("label", F.posexplode("keys").alias("table", "key"))
-        sizes = cells.groupBy("label", "table", "key").agg(F.ceil(F.count("key") / BLOCK).cast("int").alias("blocks"), F.count("key").alias("n")).where("n > 1").drop("n")
+        sizes = cells.groupBy("label", "table", "key").agg(F.ceil(F.count("key") / BLOCK).cast("int").alias("blocks"), F.count("key").alias("size")).where("size > 1").drop("size")
         # Each vector joins its own block with every other block of its bucket.
         own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
         rows = (hashed.select("*", F.posexplode("keys").alias("table", "key")).join(sizes, ["label", "table", "key"])
                 .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .select("vec_id", "embedding", "keys", "label", "table", "key", "own",
+                .select("vec_id", "embedding", "n", "keys", "label", "table", "key", "own",
                         F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
         def linked(group: pa.Table) -> pa.Table:
@@ -77,6 +86,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, seed: int = 0) -> Data
             if low == high:
                 np.fill_diagonal(near, False)
             a, b = ids[left], ids[right]
+            others = near.astype(np.float64)
+            n_left, n_right = others @ group["n"].to_numpy()[right], group["n"].to_numpy()[left] @ others
             # Tie each vector to the smallest one that it reaches within these blocks; no pair leaves them.
             root_a, root_b = a.copy(), b.copy()
             big = np.iinfo(np.int64).max
@@ -88,7 +99,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, seed: int = 0) -> Data
                 if (new_a == root_a).all() and (new_b == root_b).all():
                     break
                 root_a, root_b = new_a, new_b
-            parts = [(a, near.sum(axis=1), root_a)] + ([] if low == high else [(b, near.sum(axis=0), root_b)])
+            parts = [(a, n_left, root_a)] + ([] if low == high else [(b, n_right, root_b)])
             out = [np.concatenate(c) for c in zip(*parts)]
             some = out[1] > 0
             return pa.table({"vec_id": out[0][some], "n": out[1][some].astype(np.int64), "root": out[2][some]})
@@ -96,10 +107,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, seed: int = 0) -> Data
         links = stored(rows.groupBy("label", "table", "key", "low", "high")
                        .applyInArrow(linked, "vec_id bigint, n bigint, root bigint"))
     if links is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    counts = links.groupBy("vec_id").agg(F.sum("n").alias("n"))
-    found = components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    both = counts.join(found.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-    return (vectors.select("vec_id").join(both, "vec_id", "left")
+        found = every.select("vec_id", F.lit(0).cast("long").alias("n"), F.col("vec_id").alias("component"))
+    else:
+        counts = links.groupBy("vec_id").agg(F.sum("n").alias("linked"))
+        ties = components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "vec_id")
+        first = known.select("vec_id", *same, "n").join(counts, "vec_id", "left").join(ties, "vec_id", "left").select(
+            *same, (F.coalesce("linked", F.lit(0)) + F.col("n") - 1).alias("n"), F.coalesce("component", "vec_id").alias("component"))
+        found = every.select("vec_id", *same).join(first, same).select("vec_id", "n", "component")
+    return (vectors.select("vec_id").join(found, "vec_id", "left")
             .select("vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.frames import stored
-from sluice.llm.vectors import matrix, usable
+from sluice.llm.vectors import matrix, one_each
 
 #: Vectors from which the codes are learned, and bits in a substring of a code.
 SAMPLE, BITS = 10_000, 8
@@ -69,10 +69,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, radius: float = 0.4
 
     Returns ``query_id, rank`` (from 1), ``vec_id, score``; ties go to the
     smaller ``vec_id``.  A query is no neighbour of its own.  Vectors that are
-    null, zero or not finite take no part.
+    null, zero or not finite take no part, nor do rows without an id.  Rows that
+    repeat an id count as one, with the smallest of their vectors.
     """
-    known = stored(vectors.where(usable("embedding"))
-                   .select("vec_id", "embedding", F.coalesce(queries, F.lit(False)).alias("asks")))
+    known = stored(one_each(vectors, F.coalesce(queries, F.lit(False)).alias("asks")))
     counts = known.agg(F.count("vec_id"), F.count_if("asks")).first()
     out = "query_id bigint, vec_id bigint, score double"
     if not counts[1]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,12 @@ def usable(column: str) -> Column:
                              f" and exists({column}, x -> x <> 0)"), F.lit(False))
 
 
+def one_each(vectors: DataFrame, *columns: str | Column) -> DataFrame:
+    """``vec_id``, ``embedding`` and ``columns`` of one row for each id: the one with the smallest vector.  Rows without an id or a direction go."""
+    row = F.min(F.struct("embedding", *columns)).alias("row")
+    return vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).groupBy("vec_id").agg(row).select("vec_id", "row.*")
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A list column without nulls as a matrix of doubles, one row per vector."""
     if isinstance(column, pa.ChunkedArray):
