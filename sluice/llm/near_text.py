@@ -67,71 +67,77 @@ def order_sketches(words: np.ndarray, salts: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Share of shingles that a banded alignment of two texts matches: matched / (all - matched).
+def first_ones(grams: np.ndarray) -> np.ndarray:
+    """Shingles without their repeats, in the order in which they first stand."""
+    return grams[told_apart(grams) == grams]
 
-    Matches keep the order of both texts.  The band is as wide as ``least``
-    allows texts of these lengths to drift; a result below ``least`` may be
-    too low.
+
+def alike(common: int, a: np.ndarray, b: np.ndarray, least: float) -> bool:
+    """Whether ``common`` shingles are ``least`` or more of those that ``a`` and ``b`` hold together."""
+    return common >= least * (len(a) + len(b) - common) and common > 0
+
+
+def aligned(a: np.ndarray, b: np.ndarray, least: float) -> bool:
+    """Whether a banded alignment of two lists of different shingles matches ``least`` or more of them: matched / (all - matched).
+
+    Matches keep the order of both lists.  The band is as wide as ``least``
+    allows lists of these lengths to drift.
     """
-    a, b = shingles(a), shingles(b)
-    if min(len(a), len(b)) < least * max(len(a), len(b)) or not len(a):
-        return 0.0
     n = min(len(a), len(b))
+    if n < least * max(len(a), len(b)) or not n:
+        return False
     same = a[:n] == b[:n]
     head = n if same.all() else int(same.argmin())
     same = a[::-1][:n - head] == b[::-1][:n - head]
     tail = n - head if same.all() else int(same.argmin())
     band = int((len(a) + len(b)) * (1 - least) / (1 + least)) + 1
-    a, b, whole = a[head:len(a) - tail].tolist(), b[head:len(b) - tail].tolist(), len(a) + len(b)
-    places: dict[int, int] = {}
-    for i, gram in enumerate(a):
-        places[gram] = places.get(gram, 0) | 1 << i
+    inner_a, inner_b = a[head:len(a) - tail].tolist(), b[head:len(b) - tail].tolist()
+    places = {gram: i for i, gram in enumerate(inner_a)}
     # Bit i of `open_` is 0 once the i-th shingle of a adds to the longest common subsequence.  Only the bits
     # inside the band are kept: those below are settled, those above untouched.
     width = (1 << 2 * band + 1) - 1
     open_, low, matched = width, 0, head + tail
-    for j, gram in enumerate(b):
+    for j, gram in enumerate(inner_b):
         start = max(0, j - band)
         if start > low:
             matched += (start - low) - (open_ & (1 << start - low) - 1).bit_count()
             open_ = (open_ >> start - low | width << 2 * band + 1 - (start - low)) & width
             low = start
-        if hit := places.get(gram, 0) >> low & width & open_:
+        at = places.get(gram, -1) - low
+        if 0 <= at <= 2 * band and (hit := 1 << at & open_):
             open_ = (open_ + hit | open_ - hit) & width
-    matched += 2 * band + 1 - open_.bit_count()
-    return matched / (whole - matched)
+    return alike(matched + 2 * band + 1 - open_.bit_count(), a, b, least)
+
 
+def near(a: np.ndarray, b: np.ndarray, least: float) -> bool:
+    """Whether two texts, given by their words, are near copies.
 
-def distinct_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Share of the distinct shingles of two texts that both hold; 0 if ``least`` excludes texts of these lengths."""
+    They must be of similar length, and the alignment of their shingles, each
+    where it first stands, must match: an edit inside a passage that a text
+    repeats counts once.
+    """
     a, b = shingles(a), shingles(b)
-    if min(len(a), len(b)) < least * max(len(a), len(b)) or not len(a):
-        return 0.0
-    a, b = np.unique(a), np.unique(b)
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return common / (len(a) + len(b) - common)
+    if min(len(a), len(b)) < least * max(len(a), len(b)):
+        return False
+    a, b = first_ones(a), first_ones(b)
+    return alike(len(np.intersect1d(a, b, assume_unique=True)), a, b, least) and aligned(a, b, least)
 
 
 def links_between(group: pa.Table, least: float) -> pa.Table:
     """Links that join different classes among the texts of one pair of blocks, as pairs of classes.
 
     Texts meet where they share the sketch of this table and none of an
-    earlier one, unless earlier links have joined them already.  All their
-    shared shingles are counted; only texts that repeat some need an alignment
-    besides, if the count allows it to reach ``least``.
+    earlier one, unless earlier links have joined them already.  Their common
+    shingles are counted first; those that have enough are aligned.
     """
     table, low, high = (group[c][0].as_py() for c in ("table", "low", "high"))
     own, classes = group["own"].to_numpy(), group["class_id"].to_numpy()
     sketches = group["sketches"].combine_chunks().flatten().to_numpy().reshape(len(own), SKETCHES)
-    words = [w.values.to_numpy() for w in group["words"]]
-    grams = [shingles(w) for w in words]
-    labelled = [told_apart(g) for g in grams]
+    grams = [shingles(w.values.to_numpy()) for w in group["words"]]
     sizes = np.array([len(g) for g in grams])
-    values, flat = np.unique(np.concatenate(labelled), return_inverse=True)
-    places = np.split(flat, np.cumsum(sizes)[:-1])
-    firsts = [at[x == g] for at, x, g in zip(places, labelled, grams)]
-    alike = lambda common, a, b: common / (len(a) + len(b) - common) >= least
+    firsts = [first_ones(g) for g in grams]
+    values, flat = np.unique(np.concatenate(firsts), return_inverse=True)
+    places = np.split(flat, np.cumsum([len(f) for f in firsts])[:-1])
     held = np.zeros(len(values), dtype=bool)
     roots, found = classes.copy(), []
     for i in np.flatnonzero(own == low):
@@ -145,12 +151,7 @@ def links_between(group: pa.Table, least: float) -> pa.Table:
             continue
         held[places[i]] = True
         for j in others:
-            if roots[i] == roots[j]:
-                continue
-            repeats = len(firsts[i]) < sizes[i] or len(firsts[j]) < sizes[j]
-            if alike(np.count_nonzero(held[firsts[j]]), firsts[i], firsts[j]) or \
-                    repeats and alike(np.count_nonzero(held[places[j]]), places[i], places[j]) and \
-                    aligned_similarity(words[i], words[j], least) >= least:
+            if roots[i] != roots[j] and alike(np.count_nonzero(held[places[j]]), places[i], places[j], least) and aligned(firsts[i], firsts[j], least):
                 found.append((classes[i], classes[j]))
                 roots[roots == roots[j]] = roots[i]
         held[places[i]] = False
@@ -206,10 +207,11 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, seed: int = 0) -> Dat
     still in different classes are compared, in blocks, so that families
     without such a hub are joined too.
 
-    A pair links when a banded alignment matches at least ``least`` of its
-    five-word shingles.  An edit that stands in every repeat of a passage would
-    count many times there, so a pair of similar length also links when it
-    shares ``least`` of its distinct shingles.  Links chain.
+    A pair links when its texts are of similar length and a banded alignment
+    matches at least ``least`` of their five-word shingles, in order, each where
+    it first stands.  An edit that stands in every repeat of a passage so counts
+    once, while the same passages in another order are another text.  Links
+    chain.
 
     Returns ``doc_id, class_id`` (the smallest id of the class) for each row.
     A null text is a class of its own; equal empty texts are copies.  Rows that
@@ -226,8 +228,7 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, seed: int = 0) -> Dat
     @F.pandas_udf("boolean")
     def similar(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in pairs:
-            yield pd.Series([distinct_similarity(a, b, least) >= least or aligned_similarity(a, b, least) >= least
-                             for a, b in zip(left, right)], dtype=bool)
+            yield pd.Series([near(a, b, least) for a, b in zip(left, right)], dtype=bool)
 
     known = docs.where("text is not null")
     texts = stored(known.select("doc_id", named_id().alias("id"), F.unhex(F.md5("text")).alias("copy"), sketches(word_ids(F.col("text"))).alias("sketches")))

@@ -16,7 +16,7 @@ from sluice.llm import language, near_text
 from sluice.llm.licenses import find_licenses
 from sluice.llm.line_dedup import remove_boilerplate
 from sluice.llm.mixing import mixed_documents, mixture, split_blocks, targets
-from sluice.llm.near_text import aligned_similarity, duplicate_classes, one_of_each, shingles
+from sluice.llm.near_text import duplicate_classes, near, one_of_each, shingles
 from sluice.llm.near_vectors import near_vectors
 from sluice.llm.nearest import nearest
 from sluice.llm.packing import pack
@@ -97,25 +97,57 @@ def test_secrets_that_repeat_or_hold_letters_only():
     assert found("the token authenticationProviderFactory or AUTHENTICATION_PROVIDER_URL") == []
 
 
+def similarity(x: list, y: list) -> float:
+    """Share of shingles, each where it first stands, in the longest common subsequence of two texts."""
+    x, y = list(dict.fromkeys(x)), list(dict.fromkeys(y))
+    best = [0] * (len(y) + 1)
+    for g in x:
+        row = [0]
+        for j, h in enumerate(y):
+            row.append(best[j] + 1 if g == h else max(best[j + 1], row[j]))
+        best = row
+    return best[-1] / (len(x) + len(y) - best[-1]) if x or y else 0
+
+
+def test_secrets_in_a_long_text_of_sensitive_words():
+    # Invented credentials, after a megabyte without any string that is long enough.
+    key = "q7Zt0bWv93KxLm2RpA8sTn5c"
+    text = "token " * 170_000 + key
+    assert novel_spans(text, Novelty(), 0.5, 40, 256) == [(len(text) - len(key), 3, len(text))]
+
+
+def test_known_formats_equal_a_plain_search(spark):
+    draw, rows = random.Random(6), []
+    # Invented text in which known formats stand by chance.
+    some = ["password", "API_key", "token", "Secret", ":", "=", " ", "'", "\"", "AKIA", "B7", "0a9f", "deadbeef", "é", "x", "/+.", "\n", "1234"]
+    for i in range(400):
+        rows.append((i, "".join(draw.choices(some, k=draw.randrange(60)))))
+    got = {r.doc_id: r for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    forms = [(r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
+             (r"(AKIA[A-Z0-9]+)", 18), (r"([0-9a-f]+)", 16)]
+    for i, text in rows:
+        spans = sorted((m.start(), k, m.end()) for k, (form, least) in enumerate(forms) for m in re.finditer(form, text) if len(m[1]) >= least)
+        line = ",".join(f"{('assign', 'access', 'hex')[k]}:{a}:{b}" for a, k, b in spans)
+        assert got[i].base_sha256 == hashlib.sha256(line.encode()).hexdigest()
+    assert sum(r.n_assign + r.n_access + r.n_hex for r in got.values()) > 50
+
+
 def test_alignment_matches_longest_common_subsequence():
     draw = random.Random(1)
-    for _ in range(60):
-        a = [draw.randrange(1000) for _ in range(draw.randrange(5, 60))]
+    for case in range(200):
+        a = [draw.randrange(12 if case % 2 else 1000) for _ in range(draw.randrange(5, 60))]
         b = [w for w in a if draw.random() > 0.03]
+        if case % 5 == 0:
+            b = b[len(b) // 2:] + b[:len(b) // 2]
         x, y = shingles(np.array(a)).tolist(), shingles(np.array(b)).tolist()
-        best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-        for i, g in enumerate(x):
-            for j, h in enumerate(y):
-                best[i + 1][j + 1] = best[i][j] + 1 if g == h else max(best[i][j + 1], best[i + 1][j])
-        want = best[-1][-1] / (len(x) + len(y) - best[-1][-1]) if x or y else 0
-        got = aligned_similarity(np.array(a), np.array(b), 0.8)
-        assert got == pytest.approx(want) if want >= 0.8 else got < 0.8
+        want = min(len(x), len(y)) >= 0.8 * max(len(x), len(y)) and similarity(x, y) >= 0.8
+        assert near(np.array(a), np.array(b), 0.8) == want
 
 
 def test_copies_and_near_copies_share_a_class(spark, docs, empty):
     base = words(500, 300)
     rows = [(1, " ".join(base))] + [(i, " ".join(base[:i * 20] + ["changed"] + base[i * 20 + 1:])) for i in range(2, 12)]
-    rows += [(20, " ".join(reversed(base))), (21, " ".join(words(7, 300)))]
+    rows += [(20, " ".join(base[150:] + base[:150])), (21, " ".join(words(7, 300)))]
     got = dict(duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert {got[i] for i in range(1, 12)} == {1} and got[20] == 20 and got[21] == 21
     # An edit in each repeat of a passage counts once: beside 25 other words it is small, beside none it is not.
@@ -140,11 +172,12 @@ def test_family_without_its_original_is_one_class(spark, monkeypatch, block):
         for at in draw.sample(range(300), 4):
             text[at] = f"edit{i}x{at}"
         texts.append(text)
-    grams = [set(shingles(np.array([hash(w) % 2**32 for w in text])).tolist()) for text in texts]
+    grams = [shingles(np.array([hash(w) % 2**32 for w in text])).tolist() for text in texts]
+    sets = [*map(set, grams)]
     want = list(range(300))
     for i in range(300):
         for j in range(i):
-            if want[i] != want[j] and len(grams[i] & grams[j]) >= 0.8 * len(grams[i] | grams[j]):
+            if want[i] != want[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and similarity(grams[i], grams[j]) >= 0.8:
                 low, high = sorted((want[i], want[j]))
                 want = [low if x == high else x for x in want]
     rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
@@ -224,11 +257,11 @@ def test_language_held_out(spark, docs, empty):
 
 
 def test_language_with_few_documents_keeps_its_words(spark, monkeypatch):
-    monkeypatch.setattr(language, "WORD_COUNTS", 40)
+    monkeypatch.setattr(language, "WORDS", 40)
     common = words(12, 60)
     rows = [(" ".join(common), "en")] * 50 + [("der hund und die katze", "de")] * 3
     model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
-    assert model.languages == ["de", "en"] and len(model.words) == 40
+    assert model.languages == ["de", "en"] and len(model.words) == 45
     assert model.predictor()("Hund und Katze")[0] == "de"
 
 
@@ -251,6 +284,25 @@ def test_near_vectors_match_all_pairs(spark):
     assert near_vectors(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    # Ids 1, 2 and 9 hold one vector, 3 another near it; id 1 stands twice, id 9 twice with different vectors, and two rows have no id.
+    a, b, far = [1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [-5.0, 0.0, 1.0]
+    table = spark.createDataFrame([(1, a, 7), (1, a, 7), (2, a, 7), (3, b, 7), (9, a, 7), (9, [2.0, 0.0, 0.0], 7), (None, a, 7), (None, a, 7), (4, far, 7)], VECTORS)
+    got = near_vectors(table).collect()
+    assert sorted(tuple(r) for r in got if r.vec_id) == [(1, 3, 1, True)] * 2 + [
+        (2, 3, 1, False), (3, 3, 1, False), (4, 0, 4, True), (9, 3, 1, False), (9, 3, 1, False)]
+    assert [tuple(r) for r in got if r.vec_id is None] == [(None, 0, None, True)] * 2
+    found = nearest(table, F.col("vec_id") == 1, 5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [2, 9, 3, 4] and {r.query_id for r in found} == {1}
+
+
+def test_many_equal_vectors_are_one(spark):
+    n = 100_000
+    table = spark.range(n).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.lit(0.5)).cast("array<float>").alias("embedding"), F.lit(1).alias("label"))
+    got = near_vectors(table).agg(F.min("n_links"), F.max("n_links"), F.max("component_id"), F.count("vec_id")).first()
+    assert tuple(got) == (n - 1, n - 1, 0, n)
+
+
 def test_nearest_recall_and_scores(spark):
     rows, table = vectors(spark)
     ids = [i for i, _, _ in rows if i < 900 or i in (903, 904)]
@@ -288,3 +340,38 @@ def test_license_notice_with_missing_words(spark):
     got = {r.doc_id: r for r in find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert [got[i].labels for i in range(3)] == ["mit-text"] * 3
     assert got[0].score == pytest.approx(24 / 28) and got[1].score == pytest.approx(23 / 28) and got[2].score == 1
+
+
+def test_license_versions_and_kinds_are_told_apart(spark):
+    foundation = "License as published by the Free Software Foundation"
+    texts = {"This work is licensed under the GNU General Public License version 2": "gpl,gpl-2.0",
+             "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
+             "This work is licensed under the GNU General Public License": "gpl",
+             f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public {foundation}": "gpl,lgpl",
+             f"under the terms of the GNU Affero General Public {foundation}, either version 3 of the License": "agpl,gpl",
+             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0"}
+    got = dict(find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).select("doc_id", "labels").collect())
+    assert [got[i] for i in range(len(texts))] == [*texts.values()]
+
+
+def test_license_phrases_equal_a_plain_search(spark):
+    draw = random.Random(8)
+    some = ["mit", "license", "License", "apache", "GENERAL", "public", "é", "-", ",", "general public license", "MIT license"]
+    rows = [(i, " ".join(draw.choices(some, k=draw.randrange(40)))) for i in range(300)]
+    got = {r.doc_id: r for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [at for phrase in ("mit license", "apache license", "general public license") for at in range(len(found))
+                  if found[at:at + len(phrase.split())] == phrase.split()]
+        assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word) == (
+            len(found), len(places), min(places, default=None), max(places, default=None))
+
+
+@pytest.mark.parametrize("count", [2, 12, 200])
+def test_texts_with_known_parts_stay_however_many_languages(spark, count):
+    # Made-up languages, each with its own letters.
+    rows = [("".join(chr(0x4E00 + 40 * i + j) for j in range(30)) + " ok", f"l{i}") for i in range(count) for _ in range(3)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    predict = model.predictor()
+    assert len(model.languages) == count and predict("ok")[2] == 1 and predict("\u0416\u0416\u0416 \u0411")[2] == 0
+    assert predict(rows[3][0][:5])[::2] == ("l1", 1)
