@@ -15,9 +15,9 @@ from sluice.llm.queries import documents, ranks_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no known language: those without a letter, or without a word or n-gram of one."""
+    """Drop documents in no known language: those without a letter, or without any word or n-gram of one."""
     found = language.identify(docs.select(F.struct("*").alias("doc_id"), "text"), language.fit(docs))
-    return found.where("lang_pred <> 'und' and score >= 0.3").select("doc_id.*")
+    return found.where("lang_pred <> 'und' and n_known > 0").select("doc_id.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
