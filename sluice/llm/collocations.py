@@ -16,8 +16,9 @@ from sluice.llm.spans import portions, words_of
 BLANKS, PARTING = b" \t", b".,;:!?\n\x0b\x0c\r"
 #: Bytes of text whose words are counted together before the counts are sent on.
 COUNTED = 16 << 20
-#: Parts of one prefix's counter, by a hash of the next word: a frequent prefix is merged in so many tasks.
-PARTS = 4096
+#: A frequent prefix's counter is cut by a hash of the next word, into parts that each get about one in ``SHARE`` of all
+#: words, and into ``PARTS`` at most.
+SHARE, PARTS = 100_000, 4096
 #: Slots in the filter of frequent phrases: of all others, about one in ``FILTER / phrases`` passes it and is counted in vain.
 FILTER = 1 << 27
 #: Slots of the filter that share one number.
@@ -39,13 +40,25 @@ def filter_of(phrases: DataFrame) -> np.ndarray:
     return out
 
 
-def stripes(length: int, frequent: np.ndarray | None):
+def parts_of(phrases: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the phrases whose counters are cut, in order, and the number of parts of each.
+
+    At most ``SHARE`` phrases of one length can be so frequent.
+    """
+    parts = F.least(F.ceil(F.col("n") * SHARE / words), F.lit(PARTS)).cast("long")
+    cut = (phrases.where(F.col("phrase") != "").select(slot(F.col("lang"), F.col("phrase")).alias("slot"), parts.alias("parts")).where("parts > 1")
+           .groupBy("slot").agg(F.max("parts").alias("parts")).orderBy("slot").toArrow())
+    return cut["slot"].to_numpy(), cut["parts"].to_numpy()
+
+
+def stripes(length: int, frequent: np.ndarray | None, cut: tuple[np.ndarray, np.ndarray] | None):
     """Function from documents to their counters of next words, one for each prefix of ``length - 1`` words.
 
     A phrase of ``length`` words is counted only if ``frequent`` may hold what
     is left without its last and without its first word, since it cannot be
-    more frequent than these.  The empty prefix also counts all words, under
-    the empty word.
+    more frequent than these.  ``cut`` says into how many parts the counters of
+    frequent prefixes go.  The empty prefix also counts all words, under the
+    empty word.
     """
     def checksums(texts: pa.Array) -> np.ndarray:
         return np.array([*map(zlib.crc32, texts.cast(pa.large_binary()).to_pylist())], dtype=np.int64)
@@ -71,7 +84,13 @@ def stripes(length: int, frequent: np.ndarray | None):
             _, examples, prefixes = np.unique(prefixes * size + ids[last - back], return_index=True, return_inverse=True)
         if length == 1:
             examples = np.array([np.argmax(prefixes == lang) for lang in range(len(names))], dtype=np.int64)
-        keys, n = np.unique((prefixes * PARTS + sums[ids[last]] % PARTS) * size + ids[last], return_counts=True)
+            parts = np.full(len(names), PARTS)
+        else:
+            slots, parts = at[last[examples] - 1], np.ones(len(examples), dtype=np.int64)
+            which = np.searchsorted(cut[0], slots)
+            hit = np.flatnonzero(np.isin(slots, cut[0]))
+            parts[hit] = cut[1][which[hit]]
+        keys, n = np.unique((prefixes * PARTS + sums[ids[last]] % parts[prefixes]) * size + ids[last], return_counts=True)
         rest, nexts = np.divmod(keys, size)
         starts = np.flatnonzero(np.diff(rest, prepend=-1))
         prefix, part = np.divmod(rest[starts], PARTS)
@@ -105,17 +124,19 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     are then merged element by element.  The row with the empty phrase holds
     the number of all words of its language.
     """
-    found, frequent = None, None
+    found, frequent, cut = None, None, None
     for length in range(1, longest + 1):
         kind = "lang string, part int, prefix string, next array<string>, n array<long>"
-        counted = docs.mapInArrow(stripes(length, frequent), kind).repartition("lang", "prefix", "part")
+        counted = docs.mapInArrow(stripes(length, frequent, cut), kind).repartition("lang", "prefix", "part")
         merged = (counted.select("lang", "prefix", "part", F.explode(F.arrays_zip("next", "n")).alias("x"))
                   .groupBy("lang", "prefix", "part", F.col("x.next").alias("next")).agg(F.sum("x.n").alias("n")))
         phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
         phrases = stored(merged.where((F.col("n") >= least) | (F.col("next") == ""))
                          .select("lang", phrase.alias("phrase"), F.lit(length).alias("length"), "n"))
-        frequent = filter_of(phrases) if length < longest else None
         found = phrases if found is None else found.unionByName(phrases)
+        if length < longest:
+            words = found.where("phrase = ''").agg(F.sum("n")).first()[0] or 1
+            frequent, cut = filter_of(phrases), parts_of(phrases, words)
     return found
 
 
