@@ -19,6 +19,8 @@ COUNTED = 16 << 20
 #: A frequent prefix's counter is cut by a hash of the next word, into parts that each get about one in ``SHARE`` of all
 #: words, and into ``PARTS`` at most.
 SHARE, PARTS = 100_000, 4096
+#: Parts in which the candidates of one language are ranked first.
+RANKED = 1000
 #: Slots in the filter of frequent phrases: of all others, about one in ``FILTER / phrases`` passes it and is counted in vain.
 FILTER = 1 << 27
 #: Slots of the filter that share one number.
@@ -169,7 +171,9 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
     inner = F.explode(F.array(some(F.lit(1), F.size("words") - 1), some(F.lit(2), F.size("words") - 1)))
     longer = candidates.where("length > 2").select("lang", inner.alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("most"))
     kept = lowest.join(longer, ["lang", "phrase"], "left").where(f"most is null or 100 * most < {covered} * a")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
+    # The best of each part of a language first, so that its last ranking is of bounded size.
+    best = lambda *group: F.row_number().over(Window.partitionBy("lang", *group).orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("long")
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED))
+    ranked = kept.withColumn("rank", best(part)).where(F.col("rank") <= top).withColumn("rank", best()).where(F.col("rank") <= top)
     total = phrases.where("phrase = ''").select("lang", F.col("n"))
     return ranked.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
