@@ -21,6 +21,7 @@ from sluice.session import fresh_dir
 from sluice.sources.tables import SCHEMAS, stream_table
 from sluice.streaming import jobs
 from sluice.streaming.count_windows import count_windows, level_shifts
+from sluice.streaming.reminders import cart_reminders, waiting_reminders
 from sluice.streaming.runs import latest_rows, read_changelog
 
 HOURLY_CLICKS = T.StructType([
@@ -297,3 +298,26 @@ WITH d AS (SELECT DISTINCT user_id, CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS
 SELECT cohort_day, day, CAST(day - cohort_day AS INTEGER) AS days_after, any_value(cohort_users) AS cohort_users, count(*) AS users
 FROM f JOIN c USING (cohort_day) GROUP BY cohort_day, day
 """
+
+
+def abandoned_cart_reminders(spark: SparkSession, folder: str, wait_s: int = 3600) -> DataFrame:
+    """Reminders of items that a user put in the cart but neither bought nor
+    put there again within ``wait_s`` seconds.
+
+    The behaviour log is read as a stream.  Those that fall due after its last
+    row are given too.
+    """
+    out, state = fresh_dir(spark, "cart-reminders"), fresh_dir(spark, "waiting-carts")
+    _await(cart_reminders(stream_table(spark, folder, "user_behavior"), out, state, fresh_dir(spark, "ckpt-cart-reminders"), wait_s))
+    schema = T.StructType.fromDDL("user_id bigint, item_id bigint, cart_ts bigint, remind_ts bigint")
+    sent = read_changelog(spark, out, schema).select(*schema.fieldNames())
+    return sent.unionByName(waiting_reminders(spark, state, wait_s))
+
+
+ABANDONED_CART_REMINDERS_SQL = """
+WITH c AS (SELECT DISTINCT user_id, item_id, ts FROM user_behavior WHERE behavior = 'cart')
+SELECT user_id, item_id, ts AS cart_ts, ts + 3600 AS remind_ts FROM c
+WHERE NOT EXISTS (SELECT 1 FROM user_behavior b
+                  WHERE b.user_id = c.user_id AND b.item_id = c.item_id AND b.ts BETWEEN c.ts AND c.ts + 3600
+                        AND (b.behavior = 'buy' OR (b.behavior = 'cart' AND b.ts > c.ts)))
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators.running import running_count
-from sluice.streaming.runs import start
+from sluice.streaming.runs import CarriedState, start
 
 #: A sensor's last readings with their numbers.
 TAIL = "sensor_id string, seq bigint, ts bigint, vc int, n bigint"
@@ -49,15 +49,14 @@ def count_windows(readings: DataFrame, sums: dict[str, tuple[int, int]], slide:
 
     Batches must arrive in ``seq`` order; inside a batch rows may stand in any
     order.  Each batch's windows go to ``out_dir/batch_id=N`` and every
-    sensor's last readings to ``tail_dir/batch_id=N``: at most as many rows a
-    sensor as the longest window holds.  Only the two latest of these folders
-    are ever needed again.
+    sensor's last readings to ``tail_dir``: at most as many rows a sensor as
+    the longest window holds.
     """
     size = max(skip + take for skip, take in sums.values())
+    tails = CarriedState(tail_dir, TAIL)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tail = spark.read.schema(TAIL).parquet(f"{tail_dir}/batch_id={batch_id - 1}") if batch_id else spark.createDataFrame([], TAIL)
+        tail = tails.before(batch.sparkSession, batch_id)
         before = tail.groupBy(F.col("sensor_id").alias("id")).agg(F.max("n").alias("before"))
         counted = running_count(batch.select("sensor_id", "seq", "ts", "vc"), out="k")
         numbered = counted.join(before, F.col("sensor_id").eqNullSafe(F.col("id")), "left").select(
@@ -65,8 +64,7 @@ def count_windows(readings: DataFrame, sums: dict[str, tuple[int, int]], slide:
         rows = numbered.unionByName(tail.withColumn("new", F.lit(False))).persist()
         windows_of_rows(rows, sums, slide).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
         latest = Window.partitionBy("sensor_id").orderBy(F.desc("n"))
-        (rows.withColumn("age", F.row_number().over(latest)).where(F.col("age") <= size)
-         .select(*tail.columns).write.mode("overwrite").parquet(f"{tail_dir}/batch_id={batch_id}"))
+        tails.leave(rows.withColumn("age", F.row_number().over(latest)).where(F.col("age") <= size).select(*tail.columns), batch_id)
         rows.unpersist()
 
     return start(readings.writeStream.foreachBatch(write), checkpoint, trigger)

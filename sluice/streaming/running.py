@@ -1,88 +1,78 @@
-"""Per-key running values on a stream, kept in value state.
-
-For every reading, in ``seq`` order within each micro-batch and across
-batches, the processor emits the sensor's running count, running maximum
-level, the first reading's ``ts``, the previous level and the three highest
-levels so far.  From these rows a stream job selects what it needs: a running
-counter, rolling maxima, jump alerts (``|vc - prev_vc| >= 10``) or top-k
-lists.  State per sensor is a handful of numbers, never its history; the
-rows of one sensor within one micro-batch are sorted together, so the
-source's per-trigger limit (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``)
-bounds the memory a busy sensor needs.
+"""Per-key running values on a stream, carried from one micro-batch to the next.
+
+For every reading, in ``seq`` order, the job writes the sensor's running count,
+running maximum level, the ``ts`` of its first level, the previous level and the
+highest levels so far.  From these rows a consumer selects what it needs: a
+running counter, rolling maxima, jump alerts or top-k lists.
+
+What a sensor's next reading needs from earlier batches is one row of such
+values.  Each batch is an ordinary distributed job: its rows are scanned as in
+:mod:`sluice.operators.scan`, where a sensor with a large share of them is cut
+into slices, and then joined with the sensors' carried rows.
 """
 
 from __future__ import annotations
 
-import heapq
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from sluice.streaming.jobs import append_to_files
+from sluice.operators.scan import Running, bucket_hot_keys, join_on, keyed_running, keyed_running_whole
+from sluice.streaming.runs import CarriedState, start
 
-RUNNING = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("sensor_id", T.StringType()),
-    T.StructField("ts", T.LongType()), T.StructField("vc", T.IntegerType()),
-    T.StructField("n", T.LongType()), T.StructField("max_vc", T.IntegerType()),
-    T.StructField("first_ts", T.LongType()), T.StructField("prev_vc", T.IntegerType()),
-    T.StructField("top3", T.ArrayType(T.IntegerType()))])
+RUNNING = T.StructType.fromDDL("seq bigint, sensor_id string, ts bigint, vc int, n bigint, max_vc int, first_ts bigint, "
+                               "prev_vc int, top3 array<int>")
 
-_STATE = T.StructType([
-    T.StructField("n", T.LongType()), T.StructField("max_vc", T.IntegerType()),
-    T.StructField("first_ts", T.LongType()), T.StructField("prev_vc", T.IntegerType()),
-    T.StructField("top", T.ArrayType(T.IntegerType()))])
+#: A sensor's values after its last reading.
+CARRIED = "sensor_id string, old_n bigint, old_max int, old_first bigint, old_vc int, old_top array<int>"
 
 
-class RunningReadings(StatefulProcessor):
-    """Running count, max, first ts, previous level and top-k per sensor.
+def running_values(readings: DataFrame, carried: DataFrame, k: int = 3) -> DataFrame:
+    """Running values (``RUNNING``) of new readings that follow the ``carried`` ones.
 
-    Readings without a level advance the count only; the level-based values
-    skip them, as the batch operators drop them.
+    Readings without a level advance the count only.  The ``k`` highest levels
+    are found as :func:`sluice.operators.running.top_values_running` does.
     """
-
-    def __init__(self, k: int = 3):
-        self.k = k
-
-    def init(self, handle) -> None:
-        self.state = handle.getValueState("running", _STATE)
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows)).sort_values("seq")
-        if self.state.exists():
-            n, max_vc, first_ts, prev_vc, top = self.state.get()
-            top = list(top or [])
-        else:
-            n, max_vc, first_ts, prev_vc, top = 0, None, None, None, []
-        out = []
-        for seq, ts, vc in zip(batch["seq"].tolist(), batch["ts"].tolist(), batch["vc"].tolist()):
-            n += 1
-            before = prev_vc
-            if vc is not None and vc == vc:
-                vc = int(vc)
-                first_ts = ts if first_ts is None else first_ts
-                max_vc = vc if max_vc is None else max(max_vc, vc)
-                top = heapq.nlargest(self.k, top + [vc])
-                prev_vc = vc
-            else:
-                vc = None
-            out.append((seq, key[0], ts, vc, n, max_vc, first_ts, before, list(top)))
-        self.state.update((n, max_vc, first_ts, prev_vc, top))
-        yield pd.DataFrame(out, columns=RUNNING.fieldNames())
-
-    def close(self) -> None:
-        pass
+    rows, sliced = bucket_hot_keys(readings.select("seq", "sensor_id", "ts", "vc", F.col("vc").alias("v0")), ["sensor_id"], F.col("seq"))
+    scan = keyed_running if sliced else keyed_running_whole
+    has_level = F.col("vc").isNotNull()
+    specs = [Running("k", "sum", F.lit(1).cast("long")),
+             Running("first", "min", F.when(has_level, F.struct("seq", "ts"))),
+             Running("prev", "max", F.when(has_level, F.struct("seq", "vc")), inclusive=False)]
+    for i in range(k):
+        level, before = F.col(f"v{i}"), F.col(f"before{i}")
+        rows = scan(rows, ["sensor_id"], ["seq"], [*specs, Running(f"top{i}", "max", level), Running(f"before{i}", "max", level, inclusive=False)])
+        rows = rows.withColumn(f"v{i + 1}", F.when(level.isNotNull() & before.isNotNull(), F.least(level, before)))
+        specs = []
+    tops = F.array_compact(F.concat(F.coalesce("old_top", F.array().cast("array<int>")), F.array(*[F.col(f"top{i}") for i in range(k)])))
+    return join_on(rows, carried, ["sensor_id"], "left").select(
+        "seq", "sensor_id", "ts", "vc", (F.col("k") + F.coalesce("old_n", F.lit(0))).alias("n"), F.greatest("old_max", "top0").alias("max_vc"),
+        F.coalesce("old_first", "first.ts").alias("first_ts"), F.coalesce("prev.vc", "old_vc").alias("prev_vc"),
+        F.slice(F.sort_array(tops, asc=False), 1, k).alias("top3"))
 
 
 def running_readings(readings: DataFrame, out_dir: str, checkpoint: str, k: int = 3,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Append one row of running values per reading (see the module doc)."""
-    rows = readings.select("seq", "sensor_id", "ts", "vc")
-    running = rows.groupBy("sensor_id").transformWithStateInPandas(
-        RunningReadings(k), RUNNING, "append", "None")
-    return append_to_files(running, out_dir, checkpoint, trigger)
+    """Write one row of running values per reading (see the module doc).
+
+    Batches must arrive in ``seq`` order; inside a batch rows may stand in any
+    order.  Each batch's rows go to ``out_dir/batch_id=N``, replaced whole on
+    replay, and every sensor's last values to ``out_dir/_carried``.
+    """
+    state = CarriedState(f"{out_dir}/_carried", CARRIED)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"{out_dir}/batch_id={batch_id}"
+        carried = state.before(spark, batch_id)
+        running_values(batch, carried, k).write.mode("overwrite").parquet(folder)
+        last = F.struct("n", "max_vc", "first_ts", F.coalesce("vc", "prev_vc"), "top3")
+        new = spark.read.schema(RUNNING).parquet(folder).groupBy("sensor_id").agg(F.max_by(last, "n").alias("last")).select("sensor_id", "last.*")
+        both = carried.union(new).groupBy("sensor_id")
+        values = F.struct(*carried.columns[1:])
+        state.leave(both.agg(F.max_by(values, "old_n").alias("last")).select("sensor_id", "last.*"), batch_id)
+
+    return start(readings.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def jump_alerts(running: DataFrame, threshold: int = 10) -> DataFrame:

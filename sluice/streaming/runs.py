@@ -123,6 +123,40 @@ def read_changelog(spark: SparkSession, out_dir: str, schema: T.StructType) -> D
     return log.unionByName(batches) if snapshots else batches
 
 
+class CarriedState:
+    """A small table that every micro-batch of a stream hands to the next.
+
+    Each batch writes its own folder from what the one before it left, so a
+    batch replayed after a failure reads the same rows again.  Folders that
+    this run made go once two later batches have theirs.
+    """
+
+    def __init__(self, folder: str, schema: str):
+        self.folder, self.schema = folder, schema
+        self.made: set[int] = set()
+
+    def _path(self, batch_id: int) -> str:
+        return f"{self.folder}/batch_id={batch_id}"
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What the batch before ``batch_id`` left; nothing for the first."""
+        return spark.read.schema(self.schema).parquet(self._path(batch_id - 1)) if batch_id else spark.createDataFrame([], self.schema)
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """What the last finished batch left."""
+        return self.before(spark, max(_numbered(spark, self.folder, "batch_id"), default=-1) + 1)
+
+    def leave(self, rows: DataFrame, batch_id: int) -> None:
+        """Write what batch ``batch_id`` leaves to the next one."""
+        spark = rows.sparkSession
+        if not _exists(spark, self._path(batch_id)):
+            self.made.add(batch_id)
+        rows.write.mode("overwrite").parquet(self._path(batch_id))
+        for old in [n for n in self.made if n < batch_id - 1]:
+            self.made.remove(old)
+            _remove(spark, self._path(old))
+
+
 def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys]
     return log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__r")).select(

@@ -8,6 +8,7 @@ import tempfile
 import time
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.operators import joins, running
 from sluice.plans import feeds, payments, streams
@@ -387,3 +388,60 @@ def test_state_of_silent_sensors_expires_and_late_rows_still_come_out(spark):
     until(lambda: 4 in emitted())
     q.stop()
     assert emitted() == {1: "on_time", 2: "on_time", 3: "on_time", 4: "too_late"} and kept() == 1
+
+
+def _behavior(spark, folder: str, *rows) -> None:
+    """Add made-up rows of one user: item, second and what was done."""
+    data = [(1, item, 0, done, ts) for item, ts, done in rows]
+    spark.createDataFrame(data, "user_id long, item_id long, category_id int, behavior string, ts long").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_cart_reminders_across_restarts(spark):
+    """Run after every few rows, the job sends each reminder once, when its time has passed."""
+    from sluice.streaming.reminders import cart_reminders, waiting_reminders
+
+    d = _scratch()
+    waves = [([(1, 100, "cart"), (2, 100, "buy"), (3, 100, "cart"), (4, 100, "cart")], set()),
+             ([(2, 100, "cart"), (4, 100, "buy"), (3, 110, "buy"), (5, 105, "cart")], set()),
+             ([(5, 115, "cart"), (6, 110, "pv"), (1, 110, "pv"), (1, 111, "pv")], {(1, 100)}),
+             ([(1, 100, "cart"), (7, 125, "pv")], {(1, 100)}),
+             ([(7, 126, "cart")], {(1, 100), (5, 115)})]
+    for rows, want in waves:
+        _behavior(spark, f"{d}/in", *rows)
+        stream = spark.readStream.schema(spark.read.parquet(f"{d}/in").schema).parquet(f"{d}/in")
+        cart_reminders(stream, f"{d}/out", f"{d}/state", f"{d}/ck", wait_s=10).awaitTermination()
+        got = [(r.item_id, r.cart_ts) for r in spark.read.parquet(f"{d}/out").collect()]
+        assert sorted(got) == sorted(want)
+    assert [tuple(r) for r in waiting_reminders(spark, f"{d}/state", 10).collect()] == [(1, 7, 126, 136)]
+
+
+def test_cart_reminders_come_by_the_clock(spark):
+    from sluice.streaming.reminders import cart_reminders
+
+    d = _scratch()
+    now = int(time.time())
+    _behavior(spark, f"{d}/in", (1, now, "cart"), (2, now, "cart"), (2, now + 1, "buy"))
+    stream = spark.readStream.schema(spark.read.parquet(f"{d}/in").schema).parquet(f"{d}/in")
+    q = cart_reminders(stream, f"{d}/out", f"{d}/state", f"{d}/ck", wait_s=3, disorder_s=60, by_clock=True, trigger={"processingTime": "1 second"})
+    sent, deadline = [], time.time() + 150
+    while time.time() < deadline and not sent:
+        time.sleep(1)
+        assert q.exception() is None
+        sent = latest_rows(spark, f"{d}/out", T.StructType.fromDDL("user_id long, item_id long, cart_ts long, remind_ts long"),
+                           ["user_id", "item_id", "cart_ts"]).collect() if os.path.exists(f"{d}/out/batch_id=0/_SUCCESS") else []
+    q.stop()
+    assert [tuple(r) for r in sent] == [(1, 1, now, now + 3)]
+
+
+def test_running_values_of_a_hot_sensor_are_sliced(spark, data_dir):
+    """Cut into slices, over several batches, the running values stay those of one pass."""
+    from sluice.streaming import running as live
+
+    spark.conf.set("spark.sluice.scan.rowsPerBucket", "100")
+    try:
+        test_running_values_stream_equals_batch(spark, data_dir)
+    finally:
+        spark.conf.unset("spark.sluice.scan.rowsPerBucket")
+    hot = spark.range(1000).selectExpr("id as seq", "'s1' as sensor_id", "id as ts", "cast(id % 7 as int) as vc")
+    rows = live.running_values(hot, spark.createDataFrame([("s1", 5, 9, 3, 8, [9, 1])], live.CARRIED)).orderBy("seq").collect()
+    assert [tuple(r)[3:] for r in (rows[0], rows[-1])] == [(0, 6, 9, 3, 8, [9, 1, 0]), (5, 1005, 9, 3, 4, [9, 6, 6])]
