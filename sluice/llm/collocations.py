@@ -15,7 +15,7 @@ from sluice.llm.spans import portions, words_of
 
 BLANKS, PARTING = b" \t", b".,;:!?\n\x0b\x0c\r"
 #: Bytes of text whose words are counted together before the counts are sent on.
-COUNTED = 16 << 20
+COUNTED = 8 << 20
 #: A frequent prefix's counter is cut by a hash of the next word, into parts that each get about one in ``SHARE`` of all
 #: words, and into ``PARTS`` at most.
 SHARE, PARTS = 100_000, 4096
