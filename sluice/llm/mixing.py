@@ -57,7 +57,8 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] | dict = (3, 1, 2), shar
     to end in a seeded random order, ``limit`` times over; the stretch up to
     its target is taken and cut into blocks, which :func:`split_blocks` deals
     to the ``shards`` outputs.  A document belongs where its middle lies, so a
-    source misses its target by half a document at most.
+    source misses its target by half a document at most.  The order hashes id
+    and text, so rows that share an id or have none are spread like all others.
 
     Words are counted once, into a stored table; only the columns in ``keep``
     are stored and shuffled, so a plan that needs no texts moves none.
@@ -72,7 +73,7 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] | dict = (3, 1, 2), shar
     text = F.coalesce("text", F.lit(""))
     rows = stored(docs.select(
         F.struct(*keep).alias("doc"), "doc_id", F.coalesce(F.concat(F.lit("source "), "source"), F.lit("none")).alias("stratum"),
-        F.regexp_count(text, F.lit(WORDS)).cast("long").alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("mixed"))
+        F.regexp_count(text, F.lit(WORDS)).cast("long").alias("size"), F.xxhash64(F.lit(seed), "doc_id", text).alias("mixed"))
         .withColumn("slice", F.pmod("mixed", F.lit(n))))
     sizes = {r[0]: r[1] for r in rows.groupBy("stratum").agg(F.sum("size")).collect()}
     order = sorted(sizes, key=lambda s: (s == "none", s))

@@ -212,6 +212,11 @@ def test_mixture_meets_its_targets(spark, docs, empty):
         assert abs(r.taken - r.target) <= r.most / 2 + 1
     again = sorted(map(str, mixture(docs).collect()))
     assert again == sorted(map(str, mixture(docs.repartition(5)).collect()))
+    # Texts made up for the test, of equal length and without ids or with one id for all.
+    for doc_id in (None, 7):
+        alike = spark.createDataFrame([(doc_id, f"text number {i}", "s") for i in range(300)], "doc_id long, text string, source string")
+        first, second = (sorted(map(str, mixture(rows).collect())) for rows in (alike, alike.orderBy("text").repartition(5)))
+        assert first == second
     assert mixed_documents(docs).columns == [*docs.columns, "output"]
     assert mixture(empty).count() == 0
 
