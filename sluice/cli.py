@@ -28,7 +28,7 @@ from pyspark.sql import SparkSession
 
 from sluice.operators import lateness, words
 from sluice.plans import feeds, history, payments, sensors, shop, sinks, streams
-from sluice.session import build_session
+from sluice.session import build_session, working_tables
 from sluice.sinks.files import write_table
 from sluice.sources import delimited
 from sluice.sources.tables import read_table
@@ -117,7 +117,8 @@ def main(argv: list[str] | None = None) -> None:
     if not (args.tables and args.out):
         parser.error("--tables and --out are required")
     spark = build_session(args.master)
-    run(spark, args.job, args.tables, args.out)
+    with working_tables(spark):
+        run(spark, args.job, args.tables, args.out)
 
 
 if __name__ == "__main__":

@@ -230,7 +230,9 @@ def write_click_bill(feed: DataFrame, bill_dir: str, over_dir: str, limit: int =
     beyond ``limit`` clicks on one ad in a day to ``over_dir``, both partitioned by day.
 
     Only the days in ``feed`` are replaced.  To correct a past day after clicks
-    arrived late, pass all clicks of that day again.
+    arrived late, pass all clicks of that day again.  Days without users beyond
+    the limit hold one row with a null user in ``over_dir``; read the table
+    with :func:`users_over_click_limit`, which leaves it out.
     """
     work_dir(feed.sparkSession)
     per_user = traffic.billable_clicks(feed, limit).checkpoint()
@@ -242,6 +244,12 @@ def write_click_bill(feed: DataFrame, bill_dir: str, over_dir: str, limit: int =
         table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder)
 
 
+def users_over_click_limit(spark: SparkSession, over_dir: str) -> DataFrame:
+    """``day, user_id, ad_id, clicks`` of the users beyond the click limit, as :func:`write_click_bill` left them."""
+    return (spark.read.schema("user_id bigint, ad_id bigint, clicks bigint, day date").parquet(over_dir)
+            .where("user_id is not null").select("day", "user_id", "ad_id", "clicks"))
+
+
 def billable_ad_clicks_daily(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
     """Clicks and billable clicks per day, province and ad: re-sent clicks and a
     user's clicks beyond ``limit`` on one ad in a day are not billed."""

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Folders that :func:`fresh_dir` named inside the innermost :func:`working_tables` block.
+_named: ContextVar[list[str] | None] = ContextVar("named", default=None)
+
 
 def build_session(master: str | None = None, app_name: str = "sluice", conf: dict | None = None) -> SparkSession:
     """Return a session with the settings the operators expect.
@@ -65,7 +71,35 @@ def work_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused sub-folder of the working folder, named for its purpose."""
-    return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    if (named := _named.get()) is not None:
+        named.append(path)
+    return path
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and ``path`` as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders that the jobs of a ``with`` block made once it ends.
+
+    Many jobs return a DataFrame that still reads such folders, so write or
+    collect every result inside the block.  Folders go whether or not the block
+    fails.  Those of blocks around this one, of other threads and of other runs stay.
+    """
+    named: list[str] = []
+    token = _named.set(named)
+    try:
+        yield
+    finally:
+        _named.reset(token)
+        for path in named:
+            files, hpath = file_system(spark, path)
+            files.delete(hpath, True)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sluice.session import file_system
+
 #: Folder of a change log's snapshots; Spark's readers skip names that start so.
 SNAPSHOTS = "_snapshots"
 
@@ -61,18 +63,13 @@ def changelog_writer(out_dir: str, keys: list[str] | None = None, every: int = 1
     return write
 
 
-def _file_system(spark: SparkSession, path: str):
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
-    files, hpath = _file_system(spark, path)
+    files, hpath = file_system(spark, path)
     return files.exists(hpath)
 
 
 def _remove(spark: SparkSession, path: str) -> None:
-    files, hpath = _file_system(spark, path)
+    files, hpath = file_system(spark, path)
     files.delete(hpath, True)
 
 
@@ -80,7 +77,7 @@ def _numbered(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
     """Sub-folders ``prefix=N`` that Spark finished writing, by ``N``."""
     if not _exists(spark, folder):
         return {}
-    files, hpath = _file_system(spark, folder)
+    files, hpath = file_system(spark, folder)
     named = {str(f.getPath().getName()): str(f.getPath()) for f in files.listStatus(hpath) if f.isDirectory()}
     return {int(name.split("=")[1]): path for name, path in named.items() if name.startswith(f"{prefix}=") and _exists(spark, f"{path}/_SUCCESS")}
 

@@ -247,7 +247,7 @@ def test_null_keys_survive_slicing(spark):
 
 
 def test_click_bill_corrects_a_day_and_leaves_others(spark, tmp_path):
-    from sluice.plans.shop import write_click_bill
+    from sluice.plans.shop import users_over_click_limit, write_click_bill
 
     # Made-up clicks: user 1 goes beyond a limit of 2 on the first day; one click is sent twice.
     schema = "click_seq long, user_id long, ad_id long, province string, city string, ts long"
@@ -256,6 +256,6 @@ def test_click_bill_corrects_a_day_and_leaves_others(spark, tmp_path):
     read = lambda: sorted((str(r.day), r.province or "", r.clicks, r.billable) for r in spark.read.parquet(bill).collect())
     write_click_bill(spark.createDataFrame(clicks, schema), bill, over, limit=2)
     assert read() == [("1970-01-01", "", 1, 1), ("1970-01-01", "p", 1, 1), ("1970-01-01", "q", 1, 0), ("1970-01-02", "p", 1, 1)]
-    assert [(r.user_id, r.clicks) for r in spark.read.parquet(over).where("user_id is not null").collect()] == [(1, 3)]
+    assert [(str(r.day), r.user_id, r.ad_id, r.clicks) for r in users_over_click_limit(spark, over).collect()] == [("1970-01-01", 1, 7, 3)]
     write_click_bill(spark.createDataFrame([*clicks[4:], (6, 3, 7, "p", "c", 90_001)], schema), bill, over, limit=2)
     assert read()[-1] == ("1970-01-02", "p", 2, 2) and len(read()) == 4
