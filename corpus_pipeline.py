@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import language
-from sluice.llm.frames import stored
 from sluice.llm.line_dedup import remove_boilerplate
 from sluice.llm.mixing import mixed_documents
 from sluice.llm.near_text import one_of_each
 from sluice.llm.packing import pack
 from sluice.llm.queries import documents, ranks_path
+from sluice.session import fresh_dir, working_tables
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +50,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``, writing each result before the next stage reads it."""
+    """Apply all stages to the documents of ``folder``, writing each result before the next stage reads it.
+
+    A stage's own working tables are removed once its result is written, so the
+    disk holds those of one stage at a time.
+    """
     docs = documents(spark, folder)
     for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder))
+        kept = fresh_dir(spark, "stage")
+        with working_tables(spark):
+            result = stage(spark, docs, folder)
+            result.write.parquet(kept)
+        docs = spark.read.schema(result.schema).parquet(kept)
     return STAGES[-1][1](spark, docs, folder)
