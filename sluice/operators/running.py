@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.scan import Running, bucket_hot_keys, keyed_running, keyed_running_whole, running_over
+from sluice.operators.scan import BUCKET, Running, bucket_hot_keys, join_on, keyed_running_whole, running_over
 
 
 def running_count(df: DataFrame, key: str = "sensor_id", order: str = "seq", out: str = "n",
@@ -125,25 +125,52 @@ def top_values_final(df: DataFrame, k: int = 3, key: str = "sensor_id", value: s
     return top.groupBy(key).agg(F.sort_array(F.collect_list(value), asc=False).alias(out))
 
 
-def top_values_running(df: DataFrame, k: int = 3, key: str = "sensor_id", order: str = "seq",
-                       value: str = "vc", out: str = "top3",
-                       rows_per_bucket: int | None = None) -> DataFrame:
-    """After each row, the key's ``k`` largest values so far, descending.
+def _highest(rows: DataFrame, keys: list[str], order: list[str], value: str, names: list[str]) -> DataFrame:
+    """Add ``names``: the largest ``value`` so far, the second largest, and so on.
 
     The largest value is a running maximum.  Whatever it does not keep, the
     smaller of the new value and the maximum before it, is passed down, and the
     running maximum of that is the second largest; and so on.
     """
-    rows, sliced = bucket_hot_keys(df.where(F.col(value).isNotNull()).select(order, key, F.col(value).alias("__v0")),
+    rows = rows.withColumn("__level", F.col(value))
+    level, before = F.col("__level"), F.col("__before")
+    for name in names:
+        rows = keyed_running_whole(rows, keys, order, [Running(name, "max", level),
+                                                       Running("__before", "max", level, inclusive=False)])
+        rows = rows.withColumn("__level", F.when(level.isNotNull() & before.isNotNull(), F.least(level, before)))
+    return rows.drop("__level", "__before")
+
+
+def with_highest(rows: DataFrame, sliced: bool, k: int, key: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the key's ``k`` largest values so far, descending, without nulls.
+
+    ``rows`` and ``sliced`` come from :func:`sluice.operators.scan.bucket_hot_keys`.
+    Every slice is scanned on its own, all ``k`` values in one sort.  The ``k``
+    largest values of the slices before it, a few rows per hot key, are merged in last.
+    """
+    tops = [f"__top{i}" for i in range(k)]
+    if not sliced:
+        return _highest(rows, [key], [order], value, tops).withColumn(out, F.array_compact(F.array(*tops))).drop(*tops)
+    slice_keys = [key, BUCKET]
+    descending = Window.partitionBy(*slice_keys).orderBy(F.col(value).desc())
+    best = (rows.where(F.col(BUCKET) > 0).select(*slice_keys, value)
+            .withColumn("__rank", F.row_number().over(descending)).where(F.col("__rank") <= k))
+    ends = _highest(best, [key], [BUCKET, "__rank"], value, tops).groupBy(*slice_keys).agg(
+        F.array(*[F.max(t) for t in tops]).alias("__end"))
+    earlier = ends.select(*slice_keys, F.lag("__end").over(Window.partitionBy(key).orderBy(BUCKET)).alias("__earlier"))
+    local = join_on(_highest(rows, slice_keys, [order], value, tops), F.broadcast(earlier), slice_keys, "left")
+    own = F.array(*tops)
+    both = F.sort_array(F.array_compact(F.concat(own, F.coalesce("__earlier", F.slice(own, 1, 0)))), asc=False)
+    return local.withColumn(out, F.slice(both, 1, k)).drop(*tops, "__earlier")
+
+
+def top_values_running(df: DataFrame, k: int = 3, key: str = "sensor_id", order: str = "seq",
+                       value: str = "vc", out: str = "top3",
+                       rows_per_bucket: int | None = None) -> DataFrame:
+    """After each row, the key's ``k`` largest values so far, descending."""
+    rows, sliced = bucket_hot_keys(df.where(F.col(value).isNotNull()).select(order, key, value),
                                    [key], F.col(order), rows_per_bucket)
-    scan = keyed_running if sliced else keyed_running_whole
-    for i in range(k):
-        level = F.col(f"__v{i}")
-        rows = scan(rows, [key], [order], [Running(f"__top{i}", "max", level),
-                                           Running(f"__before{i}", "max", level, inclusive=False)])
-        passed = F.when(F.col(f"__before{i}").isNotNull(), F.least(level, f"__before{i}"))
-        rows = rows.withColumn(f"__v{i + 1}", passed)
-    return rows.select(order, key, F.array_compact(F.array(*[F.col(f"__top{i}") for i in range(k)])).alias(out))
+    return with_highest(rows, sliced, k, key, order, value, out).select(order, key, out)
 
 
 def max_row_per_key(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "vc",

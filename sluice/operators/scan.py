@@ -11,7 +11,8 @@ so a hot key is spread over many tasks.  A small summary table with one row
 per non-empty (key, bucket) holds each slice's total; an exclusive prefix over
 the summary, ordered by bucket, gives what every slice inherits from the slices
 before it.  Joining that prefix back and combining it with the slice-local
-value yields the exact running value.
+value yields the exact running value.  Only hot keys have several slices, so
+that prefix has few rows and is sent to every task: the rows stay where they are.
 
 Only associative running values are offered: sum, max, min, the first row's
 value and the previous row's value.
@@ -74,7 +75,7 @@ def bucket_hot_keys(
     ordering column).  A key with more than ``rows_per_bucket`` rows is cut at
     approximate quantiles of ``basis``, so its slices hold about that many rows
     however unevenly the values lie; rows with equal values stay together.
-    Every other key is one slice.
+    Every other key is slice 0; a hot key's slices are numbered from 1.
     ``rows_per_bucket`` defaults to the session setting
     ``spark.sluice.scan.rowsPerBucket``, else 2,000,000.
     """
@@ -88,21 +89,21 @@ def bucket_hot_keys(
     most = hot.agg(F.max("__slices")).first()[0]
     if not most:
         return df.withColumn(bucket_col, F.lit(0).cast("long")), False
-    rows = join_on(df.select(*keys, b.alias("__b")), hot, keys, "inner")
+    rows = join_on(df.select(*keys, b.alias("__b")), F.broadcast(hot), keys, "inner")
     quantiles = F.percentile_approx("__b", [i / most for i in range(1, most)], max(10_000, 20 * most))
     # Keys with fewer slices than the hottest one take every so many of the cuts.
     own = F.transform(F.sequence(F.lit(1), F.col("__slices") - 1),
                       lambda j: F.get(F.col("__all"), (F.round(j * most / F.col("__slices")) - 1).cast("int")))
     cuts = (rows.groupBy(*keys, "__slices").agg(quantiles.alias("__all"))
             .select(*keys, F.array_distinct(own).alias("__cuts")).checkpoint())
-    joined = join_on(df, cuts, keys, "left")
-    bucket = F.when(F.col("__cuts").isNull(), F.lit(0)).when(b.isNull(), F.lit(-1)).otherwise(_cut(b, F.col("__cuts")))
+    joined = join_on(df, F.broadcast(cuts), keys, "left")
+    bucket = F.when(F.col("__cuts").isNull(), F.lit(0)).when(b.isNull(), F.lit(1)).otherwise(_cut(b, F.col("__cuts")) + 2)
     return joined.withColumn(bucket_col, bucket.cast("long")).drop("__cuts"), True
 
 
 def range_slices(df: DataFrame, order: list[Column | str], rows_per_bucket: int | None = None,
                  bucket_col: str = BUCKET) -> DataFrame:
-    """``df`` cut into consecutive ranges of ``order``, numbered upwards in ``bucket_col``.
+    """``df`` cut into consecutive ranges of ``order``, numbered from 1 in ``bucket_col``.
 
     Spark deals the rows to one partition per range; they are written there
     once, each with its partition's number, so a row costs the same however
@@ -111,7 +112,7 @@ def range_slices(df: DataFrame, order: list[Column | str], rows_per_bucket: int
     """
     least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = max(math.ceil(df.count() / _rows_per_bucket(df, rows_per_bucket)), least)
-    return stored(df.repartitionByRange(slices, *order).withColumn(bucket_col, F.spark_partition_id().cast("long")), "slices")
+    return stored(df.repartitionByRange(slices, *order).withColumn(bucket_col, F.spark_partition_id().cast("long") + 1), "slices")
 
 
 @dataclass(frozen=True)
@@ -168,7 +169,8 @@ def keyed_running(
             local = local.withColumn(lv, agg_fn[s.kind](s.value).over(frame))
             summary_aggs.append(agg_fn[s.kind](s.value).alias(tv))
 
-    summary = df.groupBy(*slice_keys).agg(*summary_aggs)
+    # Slice 0 is a whole key and inherits nothing.
+    summary = df.where(F.col(bucket_col) > 0).groupBy(*slice_keys).agg(*summary_aggs)
     prefix_w = Window.partitionBy(*keys).orderBy(bucket_col)
     before = prefix_w.rowsBetween(Window.unboundedPreceding, -1)
     has_before = "__has_before"
@@ -183,7 +185,7 @@ def keyed_running(
             prefix_cols.append(agg_fn[s.kind](tv).over(before).alias(pv))
     prefix = summary.select(*slice_keys, *prefix_cols)
 
-    out = join_on(local, prefix, slice_keys, "left")
+    out = join_on(local, F.broadcast(prefix), slice_keys, "left")
     for s in specs:
         lv, pv = F.col(f"__lv_{s.name}"), F.col(f"__pv_{s.name}")
         if s.kind == "prev":

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from sluice.operators.running import with_highest
 from sluice.operators.scan import Running, bucket_hot_keys, join_on, keyed_running, keyed_running_whole
 from sluice.streaming.runs import CarriedState, start
 
@@ -32,22 +33,17 @@ def running_values(readings: DataFrame, carried: DataFrame, k: int = 3) -> DataF
     """Running values (``RUNNING``) of new readings that follow the ``carried`` ones.
 
     Readings without a level advance the count only.  The ``k`` highest levels
-    are found as :func:`sluice.operators.running.top_values_running` does.
+    are found by :func:`sluice.operators.running.with_highest`.
     """
-    rows, sliced = bucket_hot_keys(readings.select("seq", "sensor_id", "ts", "vc", F.col("vc").alias("v0")), ["sensor_id"], F.col("seq"))
+    rows, sliced = bucket_hot_keys(readings.select("seq", "sensor_id", "ts", "vc"), ["sensor_id"], F.col("seq"))
+    rows = with_highest(rows, sliced, k, "sensor_id", "seq", "vc", "top")
     scan = keyed_running if sliced else keyed_running_whole
-    has_level = F.col("vc").isNotNull()
-    specs = [Running("k", "sum", F.lit(1).cast("long")),
-             Running("first", "min", F.when(has_level, F.struct("seq", "ts"))),
-             Running("prev", "max", F.when(has_level, F.struct("seq", "vc")), inclusive=False)]
-    for i in range(k):
-        level, before = F.col(f"v{i}"), F.col(f"before{i}")
-        rows = scan(rows, ["sensor_id"], ["seq"], [*specs, Running(f"top{i}", "max", level), Running(f"before{i}", "max", level, inclusive=False)])
-        rows = rows.withColumn(f"v{i + 1}", F.when(level.isNotNull() & before.isNotNull(), F.least(level, before)))
-        specs = []
-    tops = F.array_compact(F.concat(F.coalesce("old_top", F.array().cast("array<int>")), F.array(*[F.col(f"top{i}") for i in range(k)])))
+    level = F.when(F.col("vc").isNotNull(), F.struct("seq", "ts", "vc"))
+    rows = scan(rows, ["sensor_id"], ["seq"], [Running("k", "sum", F.lit(1).cast("long")), Running("first", "min", level),
+                                               Running("prev", "max", level, inclusive=False)])
+    tops = F.concat(F.coalesce("old_top", F.array().cast("array<int>")), "top")
     return join_on(rows, carried, ["sensor_id"], "left").select(
-        "seq", "sensor_id", "ts", "vc", (F.col("k") + F.coalesce("old_n", F.lit(0))).alias("n"), F.greatest("old_max", "top0").alias("max_vc"),
+        "seq", "sensor_id", "ts", "vc", (F.col("k") + F.coalesce("old_n", F.lit(0))).alias("n"), F.greatest("old_max", F.get("top", F.lit(0))).alias("max_vc"),
         F.coalesce("old_first", "first.ts").alias("first_ts"), F.coalesce("prev.vc", "old_vc").alias("prev_vc"),
         F.slice(F.sort_array(tops, asc=False), 1, k).alias("top3"))
 

@@ -73,6 +73,18 @@ def test_top_values_running(spark, rows_per_bucket):
     assert [r.top3 for r in final] == [[9, 9, 7]]
 
 
+def test_longer_top_lists_shuffle_a_hot_sensor_no_more_often(spark):
+    df = readings(spark, [(i, i * 7 % 11) for i in range(1, 40)])
+    plans = [running.top_values_running(df, k, rows_per_bucket=5)._jdf.queryExecution().executedPlan().toString() for k in (1, 4)]
+    assert plans[0].count("Exchange hashpartitioning") == plans[1].count("Exchange hashpartitioning") > 0
+
+
+def test_top_values_of_a_hot_sensor_reach_over_slices(spark):
+    levels = [(i, i * 37 % 101) for i in range(1, 61)]
+    got = {r.seq: r.top3 for r in running.top_values_running(readings(spark, levels), 3, rows_per_bucket=4).collect()}
+    assert got == {seq: sorted((v for s, v in levels if s <= seq), reverse=True)[:3] for seq, _ in levels}
+
+
 def _bounds(rows):
     return sorted((int(r.window_start.timestamp()), int(r.window_end.timestamp()), r.cnt) for r in rows)
 
