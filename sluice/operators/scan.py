@@ -101,6 +101,21 @@ def bucket_hot_keys(
     return joined.withColumn(bucket_col, bucket.cast("long")).drop("__cuts"), True
 
 
+def together(df: DataFrame, keys: list[str], rows_per_bucket: int | None = None) -> DataFrame:
+    """``df`` with all rows of equal ``keys`` in one partition, in partitions sized by rows.
+
+    Spark merges small partitions by their compressed bytes, which says little
+    about the memory that their rows take once they are grouped and sorted.  A
+    table of more than ``rows_per_bucket`` rows therefore gets at least one
+    partition for each such number of rows, and these are not merged.
+    """
+    target, rows = _rows_per_bucket(df, rows_per_bucket), df.count()
+    if rows <= target:
+        return df.repartition(*keys)
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(math.ceil(rows / target), least), *keys)
+
+
 def range_slices(df: DataFrame, order: list[Column | str], rows_per_bucket: int | None = None,
                  bucket_col: str = BUCKET) -> DataFrame:
     """``df`` cut into consecutive ranges of ``order``, numbered from 1 in ``bucket_col``.

@@ -79,6 +79,23 @@ def test_sessions_match_brute_force(spark, raw, rows_per_bucket):
     assert got == sorted(tuple(w) for w in want)
 
 
+@pytest.mark.parametrize("rows_per_bucket", [4, 1000])
+def test_bursts_of_any_gap_join_the_sessions_around_them(spark, rows_per_bucket):
+    rows = [("a", -7, 3), ("a", -5, 3), ("a", -1, 3), ("a", 1, 3), ("a", 6, 0), ("a", 6, 0), ("a", 7, 5), ("a", 9, 1),
+            ("a", 12, 5), ("a", 18, 5), ("b", 0, 3), ("b", 2, 3)]
+    got = sessions(spark.createDataFrame(rows, "k string, t long, gap long"), ["k"], F.col("t"), F.col("t") + F.col("gap"),
+                   {"cnt": F.lit(1).cast("long")}, rows_per_bucket)
+    assert sorted(tuple(r) for r in got.select("k", "session_start", "session_end", "cnt").collect()) == [
+        ("a", -7, -2, 2), ("a", -1, 4, 2), ("a", 6, 6, 2), ("a", 7, 17, 3), ("a", 18, 23, 1), ("b", 0, 5, 2)]
+
+
+def test_sessions_of_many_keys_are_found_in_partitions_sized_by_rows(spark):
+    df = spark.range(20_000).select((F.col("id") % 400).alias("k"), (F.col("id") * 10).alias("t"))
+    got = sessions(df, ["k"], F.col("t"), F.col("t") + 1, {"cnt": F.lit(1).cast("long")}, rows_per_bucket=1000)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= 2000
+
+
 @pytest.mark.parametrize("rows_per_bucket", [7, 60, None])
 def test_a_scan_without_keys_matches_brute_force_for_any_number_of_slices(spark, rows_per_bucket):
     draw = random.Random(3)
