top_items_sliding: leave out hopeless counts before the fan-out

Symptom: top_items_sliding spilled to disk while it added up and ranked the views of every item in every window.
Evidence: Over 26 million behaviour rows (4 tasks at a time, 1.8 GB) it spilled 2,507 MB to disk, nearly all after each slot's count had been copied into 12 windows; one task held 671 MB.
Fix: Counts of items that can't reach a window's first three are dropped before the copies are made; the rest goes to partitions that are not merged by compressed bytes.
Effect: at 1 GB of input CPU 898 -> 302 s, shuffle 1.33 -> 0.26 GB, spill 0.96 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 52 -> 10 s, peak JVM execution memory of a task 906 -> 201 MB; at 6 GB of input CPU 4128 -> 682 s, shuffle 7.87 -> 1.60 GB, spill 6.38 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 235 -> 17 s, peak JVM execution memory of a task 3322 -> 1141 MB; with hot keys, at 1 GB of input CPU 788 -> 243 s, shuffle 1.14 -> 0.22 GB, spill 0.81 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 43 -> 6 s, peak JVM execution memory of a task 940 -> 168 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.time import utc_date
-from sluice.operators.scan import Running, running_over
+from sluice.operators.scan import Running, join_on, running_over
 
 
 def page_views(df: DataFrame, behavior: str = "pv") -> DataFrame:
@@ -76,16 +76,30 @@ def top_items_sliding(df: DataFrame, k: int = 3, size_s: int = 3600, slide_s: in
     Views are first counted per item and slide-sized slot, then each slot count
     is added to the ``size_s / slide_s`` windows covering it, so the fan-out
     applies to counts, not to raw rows.
+
+    The ``k``-th highest count of a slot is a mark that ``k`` items reach in
+    every window covering the slot.  An item with fewer views in all these
+    windows together can't be ranked in any of them, so its count of that slot
+    is left out before the fan-out.
     """
     if size_s % slide_s:
         raise ValueError("size_s must be a multiple of slide_s")
     per_slot = df.where(F.col("behavior") == behavior).groupBy(
         (F.col("ts") - F.pmod(F.col("ts"), F.lit(slide_s))).alias("__slot"), "item_id").agg(
         F.count(F.lit(1)).alias("__n"))
+    in_slot = Window.partitionBy("__slot").orderBy(F.col("__n").desc())
+    marks = per_slot.withColumn("__r", F.row_number().over(in_slot)).where(F.col("__r") == k).select(
+        "__slot", F.col("__n").alias("__mark"))
+    around = Window.partitionBy("item_id").orderBy("__slot").rangeBetween(slide_s - size_s, size_s - slide_s)
+    # One row per slot, so the marks stay small however many views there are.
+    likely = join_on(per_slot.withColumn("__near", F.sum("__n").over(around)), F.broadcast(marks), ["__slot"], "left").where(
+        F.col("__mark").isNull() | (F.col("__near") >= F.col("__mark")))
     offsets = F.sequence(F.lit(0), F.lit(size_s // slide_s - 1))
-    windows = per_slot.withColumn("__off", F.explode(offsets)).withColumn(
+    windows = likely.withColumn("__off", F.explode(offsets)).withColumn(
         "__ws", F.col("__slot") - F.col("__off") * slide_s)
-    counts = windows.groupBy("__ws", "item_id").agg(F.sum("__n").alias("views"))
+    # A given number of partitions is not merged by compressed bytes, so each task adds up and ranks few counts.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = windows.repartition(parts, "__ws", "item_id").groupBy("__ws", "item_id").agg(F.sum("__n").alias("views"))
     w = Window.partitionBy("__ws").orderBy(F.col("views").desc(), F.col("item_id").asc())
     ranked = counts.withColumn("item_rank", F.row_number().over(w)).where(F.col("item_rank") <= k)
     return ranked.select(F.timestamp_seconds("__ws").alias("window_start"),

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import collections
 import datetime
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from sluice.functions.text import split_keep_leading
-from sluice.operators import alarms, joins, lateness, running, windows, words
+from sluice.operators import alarms, joins, lateness, running, traffic, windows, words
 from sluice.operators.routing import route_thresholds
 from sluice.sources.tables import CONTROL_EVENTS, SENSOR_READINGS
+from tests.compare import as_bag
 
 T0 = datetime.datetime(2026, 5, 4)
 
@@ -176,7 +179,6 @@ def test_apply_control_without_controls(spark):
 
 
 def test_running_views_and_visitors(spark):
-    from sluice.operators import traffic
     from sluice.sources.tables import USER_BEHAVIOR
 
     rows = [(1, 10, 1, "pv", 1), (2, 10, 1, "buy", 2), (1, 10, 1, "pv", 3), (3, 10, 1, "pv", 4), (4, 10, 1, "PV", 5)]
@@ -194,7 +196,6 @@ def test_window_sums_do_not_carry_over(spark):
 
 
 def test_views_on_empty_log_are_zero(spark):
-    from sluice.operators import traffic
     from sluice.sources.tables import USER_BEHAVIOR
 
     empty = spark.createDataFrame([], USER_BEHAVIOR)
@@ -271,3 +272,24 @@ def test_click_bill_corrects_a_day_and_leaves_others(spark, tmp_path):
     assert [(str(r.day), r.user_id, r.ad_id, r.clicks) for r in users_over_click_limit(spark, over).collect()] == [("1970-01-01", 1, 7, 3)]
     write_click_bill(spark.createDataFrame([*clicks[4:], (6, 3, 7, "p", "c", 90_001)], schema), bill, over, limit=2)
     assert read()[-1] == ("1970-01-02", "p", 2, 2) and len(read()) == 4
+
+
+def test_top_items_sliding_fans_out_only_likely_items(spark):
+    """Few popular items, many rare ones, and rows without an item or a time, against a count of every window."""
+    rng = random.Random(5)
+    rows = [(rng.choice([None, *[n for n in range(1, 8) for _ in range(40 // n)], *range(10, 60)]),
+             rng.choice([None, *range(-900, 6000, 7)])) for _ in range(3000)]
+    views = collections.Counter()
+    for item, ts in rows:
+        for off in range(3):
+            views[None if ts is None else ts // 300 * 300 - off * 300, item] += 1
+    want = []
+    for start in {start for start, _ in views}:
+        found = sorted((-n, item is not None, item or 0) for (s, item), n in views.items() if s == start)[:3]
+        want += [(start, rank, item if given else None, -n) for rank, (n, given, item) in enumerate(found, 1)]
+    df = spark.createDataFrame(rows, "item_id long, ts long").withColumn("behavior", F.lit("pv"))
+    top = traffic.top_items_sliding(df, 3, 900, 300)
+    got = top.select(F.unix_seconds("window_start"), "item_rank", "item_id", "views").collect()
+    assert as_bag(got) == as_bag(want)
+    plan = top._jdf.queryExecution().optimizedPlan().toString()
+    assert "__mark" in plan[plan.index("Generate explode"):]
