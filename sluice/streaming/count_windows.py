level_shift_alert: sort each reading once instead of copying it into five windows

Symptom: level_shift_alert spilled to disk while it summed the windows over each sensor's last readings.
Evidence: Over 12 million readings (4 tasks at a time, 1.8 GB) it spilled 199 MB. Every reading was copied into five windows that were then sorted and grouped, and joining the first batch with an empty table of earlier readings shuffled and sorted all rows once more.
Fix: The sums are taken in one pass over each sensor's readings in order, which also finds the last readings to keep for the next batch. Spark now knows that nothing is carried into the first batch and drops that join.
Effect: at 1 GB of input CPU 914 -> 673 s, shuffle 1.22 -> 1.30 GB, spill 0.17 -> 0.00 GB, read 2.38 -> 2.16 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 839 -> 268 MB; at 6 GB of input CPU 3560 -> 2106 s, shuffle 7.28 -> 7.76 GB, spill 1.21 -> 0.00 GB, read 14.47 -> 12.75 GB, longest task 42 -> 12 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 927 -> 666 s, shuffle 1.22 -> 1.30 GB, spill 0.22 -> 0.00 GB, read 2.39 -> 2.18 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 1040 -> 302 MB.

@@ -20,27 +20,33 @@ from sluice.streaming.runs import CarriedState, start
 TAIL = "sensor_id string, seq bigint, ts bigint, vc int, n bigint"
 
 
+#: Consecutive readings of one sensor that one task puts in order.
+STRETCH = 100_000
+
+
 def windows_of_rows(rows: DataFrame, sums: dict[str, tuple[int, int]], slide: int) -> DataFrame:
     """Sums over each sensor's last readings at every ``slide``-th new one.
 
     ``rows`` are numbered readings (``TAIL``) and ``new``.  A sum named in
     ``sums`` skips so many of the last readings and takes so many before them.
-    Each reading is copied into the few windows that hold it, so every window
-    is a small group of its own.
-
-    Returns ``sensor_id, row_no`` (the last reading's number), its ``seq`` and
-    ``ts``, ``first_ts`` (of the oldest reading in the window) and the sums.  A
-    sensor's first windows hold fewer readings; a sum over none is null.
+    A sensor's readings are cut into stretches, each with the few readings
+    before it that its first windows hold, so every reading is sorted once and
+    a busy sensor is spread over many tasks.
+
+    Returns ``rows`` with ``first_ts`` (of the oldest reading in the window that
+    ends with this one) and the sums.  ``ends`` marks the readings that end a
+    window; the others are among the last of their stretch, which ``late``
+    marks, and all further ones are left out.  A sensor's first windows hold
+    fewer readings; a sum over none is null.
     """
     size = max(skip + take for skip, take in sums.values())
-    ends = F.expr(f"filter(sequence(n, n + {size - 1}), e -> e % {slide} = 0)")
-    age = F.col("row_no") - F.col("n")
-    parts = [F.sum(F.when((age >= skip) & (age < skip + take), F.col("vc").cast("long"))).alias(name)
-             for name, (skip, take) in sums.items()]
-    last = F.max_by(F.struct("n", "seq", "ts", "new"), "n").alias("last")
-    windows = rows.withColumn("row_no", F.explode(ends)).groupBy("sensor_id", "row_no").agg(last, F.min_by("ts", "n").alias("first_ts"), *parts)
-    return (windows.where("last.n = row_no and last.new")
-            .select("sensor_id", "row_no", "last.seq", "last.ts", "first_ts", *sums))
+    own, last = (F.floor((F.col("n") + more) / STRETCH) for more in (0, size - 1))
+    in_order = Window.partitionBy("sensor_id", "stretch").orderBy("n")
+    parts = {name: F.sum(F.col("vc").cast("long")).over(in_order.rangeBetween(1 - skip - take, -skip)) for name, (skip, take) in sums.items()}
+    summed = rows.withColumn("stretch", F.explode(F.sequence(own, last))).withColumns(
+        {"first_ts": F.first("ts").over(in_order.rangeBetween(1 - size, 0)), **parts,
+         "late": F.lead("n", size).over(in_order).isNull(), "ends": F.col("new") & (F.col("n") % slide == 0)})
+    return summed.where((F.col("stretch") == own) & (F.col("ends") | F.col("late"))).drop("stretch")
 
 
 def count_windows(readings: DataFrame, sums: dict[str, tuple[int, int]], slide: int, out_dir: str, tail_dir: str,
@@ -61,10 +67,11 @@ def count_windows(readings: DataFrame, sums: dict[str, tuple[int, int]], slide:
         counted = running_count(batch.select("sensor_id", "seq", "ts", "vc"), out="k")
         numbered = counted.join(before, F.col("sensor_id").eqNullSafe(F.col("id")), "left").select(
             "sensor_id", "seq", "ts", "vc", (F.col("k") + F.coalesce("before", F.lit(0))).alias("n"), F.lit(True).alias("new"))
-        rows = numbered.unionByName(tail.withColumn("new", F.lit(False))).persist()
-        windows_of_rows(rows, sums, slide).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        rows = windows_of_rows(numbered.unionByName(tail.withColumn("new", F.lit(False))), sums, slide).persist()
+        rows.where("ends").select("sensor_id", F.col("n").alias("row_no"), "seq", "ts", "first_ts", *sums).write.mode("overwrite").parquet(
+            f"{out_dir}/batch_id={batch_id}")
         latest = Window.partitionBy("sensor_id").orderBy(F.desc("n"))
-        tails.leave(rows.withColumn("age", F.row_number().over(latest)).where(F.col("age") <= size).select(*tail.columns), batch_id)
+        tails.leave(rows.where("late").withColumn("age", F.row_number().over(latest)).where(F.col("age") <= size).select(*tail.columns), batch_id)
         rows.unpersist()
 
     return start(readings.writeStream.foreachBatch(write), checkpoint, trigger)

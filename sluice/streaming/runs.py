@@ -136,8 +136,14 @@ class CarriedState:
         return f"{self.folder}/batch_id={batch_id}"
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """What the batch before ``batch_id`` left; nothing for the first."""
-        return spark.read.schema(self.schema).parquet(self._path(batch_id - 1)) if batch_id else spark.createDataFrame([], self.schema)
+        """What the batch before ``batch_id`` left; nothing for the first.
+
+        A filter that lets nothing through tells Spark so: it then drops joins
+        with this table, and the shuffles that they would need.
+        """
+        if batch_id:
+            return spark.read.schema(self.schema).parquet(self._path(batch_id - 1))
+        return spark.createDataFrame([], self.schema).where("false")
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """What the last finished batch left."""

@@ -15,8 +15,8 @@ from sluice.plans import feeds, payments, streams
 from sluice.sources.tables import SCHEMAS, read_table, stream_table
 from sluice.sources.text import text_stream
 from sluice.streaming import jobs
-from sluice.streaming.count_windows import count_windows, level_shifts
-from sluice.streaming.runs import latest_rows, replaced_folders
+from sluice.streaming.count_windows import TAIL, count_windows, level_shifts, windows_of_rows
+from sluice.streaming.runs import CarriedState, latest_rows, replaced_folders
 from tests.compare import as_bag
 
 
@@ -324,6 +324,30 @@ def test_count_windows_survive_restart(spark, data_dir):
     assert as_bag(level_shifts(windows).collect()) == as_bag(want.collect())
 
 
+def test_windows_of_rows_sort_each_reading_once(spark, monkeypatch):
+    """Windows across the ends of short stretches, with missing sensors, levels and times, in one pass without grouping."""
+    monkeypatch.setattr("sluice.streaming.count_windows.STRETCH", 4)
+    levels = {"a": [3, None, 5, 8, 1, 9, 2, 7, 4, 6, 11], None: [2, 4], "b": [None, None, 1]}
+    rows = [(sensor, 100 * n, None if n == 3 else n, vc, n, n > 2) for sensor, own in levels.items() for n, vc in enumerate(own, 1)]
+    found = windows_of_rows(spark.createDataFrame(rows, f"{TAIL}, new boolean"), {"near": (0, 2), "far": (2, 3)}, 2)
+    total = lambda part: sum(v for v in part if v is not None) if any(v is not None for v in part) else None
+    want = []
+    for sensor, own in levels.items():
+        for n in range(4, len(own) + 1, 2):
+            first = max(1, n - 4)
+            want.append((sensor, n, None if first == 3 else first, total(own[n - 2:n]), total(own[max(0, n - 5):n - 2])))
+    assert as_bag(found.where("ends").select("sensor_id", "n", "first_ts", "near", "far").collect()) == as_bag(want)
+    late = {(r.sensor_id, r.n) for r in found.where("late").collect()}
+    assert late >= {(sensor, n) for sensor, own in levels.items() for n in range(max(1, len(own) - 4), len(own) + 1)}
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_first_batch_joins_nothing_carried(spark):
+    before = CarriedState("unused", "k long, n long").before(spark, 0)
+    joined = spark.range(3).join(before, F.col("id").eqNullSafe(F.col("k")), "left")
+    assert joined.count() == 3 and "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _lines(spark, folder: str, *lines: str) -> None:
     spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.mode("append").text(folder)
 
