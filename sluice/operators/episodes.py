@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.scan import Running, running_over
+from sluice.session import stored
 
 
 def episodes(levels: DataFrame, opens: Column, closes: Column) -> DataFrame:
@@ -13,19 +14,24 @@ def episodes(levels: DataFrame, opens: Column, closes: Column) -> DataFrame:
 
     Whether one is open depends only on the last reading that opens or closes
     one, so a running value decides it and a busy sensor is scanned in slices.
-    The closing reading gives ``end_ts`` (null while the episode is open) but
-    is no part of the episode.
+    There is at most one episode from one closing reading to the next, so their
+    number before a reading tells episodes apart.  The closing reading gives
+    ``end_ts`` (null while the episode is open) but is no part of the episode.
+
+    The scan reads ``levels`` more than once, so they are written to a working
+    table first: the work behind them is done once.
     """
     mark = F.when(opens, 1).when(closes, 0)
     turn = F.when(mark.isNotNull(), F.struct("ts", "seq", mark.alias("open")))
-    order = ["ts", "seq"]
-    rows = running_over(levels, ["sensor_id"], order, F.col("ts"), [Running("now", "max", turn), Running("before", "max", turn, inclusive=False)])
-    inside, was = (F.coalesce(F.col(f"{c}.open") == 1, F.lit(False)) for c in ("now", "before"))
-    rows = rows.select("sensor_id", "ts", "seq", "vc", inside.alias("inside"), was.alias("was")).where("inside or was")
-    numbered = running_over(rows, ["sensor_id"], order, F.col("ts"), [Running("episode", "sum", F.expr("inside and not was").cast("long"))])
-    when = lambda column: F.when(F.col("inside"), column)
-    return numbered.groupBy("sensor_id", "episode").agg(
-        F.min(when(F.struct("ts", "seq"))).alias("start"), F.max(F.when(~F.col("inside"), F.col("ts"))).alias("end_ts"),
-        F.count_if("inside").alias("n"), F.max(when(F.struct("vc", -F.col("ts")))).alias("peak")).select(
+    closing = F.coalesce(mark == 0, F.lit(False))
+    rows = running_over(stored(levels, "levels"), ["sensor_id"], ["ts", "seq"], F.col("ts"), [
+        Running("now", "max", turn), Running("before", "max", turn, inclusive=False),
+        Running("closed", "sum", F.when(closing, F.lit(1).cast("long")), inclusive=False)])
+    # What is left are the readings inside an episode and those that close one.
+    rows = rows.where("now.open = 1 or before.open = 1").select("sensor_id", "ts", "seq", "vc", "closed")
+    when = lambda column: F.when(~closing, column)
+    return rows.groupBy("sensor_id", "closed").agg(
+        F.min(when(F.struct("ts", "seq"))).alias("start"), F.max(F.when(closing, F.col("ts"))).alias("end_ts"),
+        F.count_if(~closing).alias("n"), F.max(when(F.struct("vc", -F.col("ts")))).alias("peak")).select(
         F.col("start.seq").alias("start_seq"), "sensor_id", F.col("start.ts").alias("start_ts"), "end_ts", "n",
         F.col("peak.vc").alias("peak_vc"), F.negative("peak.col2").alias("peak_ts"))
